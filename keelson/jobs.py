@@ -12,16 +12,79 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.operators import dedupe, raw as rawops, typing, validate
+from keelson.operators import dedupe, raw as rawops, reports, typing, validate
+from keelson.plans import replay
 from keelson.plans.store import VersionedStore
 from keelson.plans.sync import DEFAULT_SYNC_TIME, StreamTables, final_columns, type_and_dedupe
 from keelson.plans.workspace import new_workspace
 from keelson.session import configure
+from keelson.sources import landing, tables, tsv
 from keelson.spec import RAW_COLUMNS, StreamSpec, read_catalog
+from keelson.streaming import stream_sync as streaming
 
 USERS = "users"
 MEMBERSHIPS = "memberships"
 
+# SQL (DuckDB dialect) stating what some jobs return, over the tables
+# registered as views under their own names; used to test those jobs.
+RAW_ROWS_SQL = "SELECT _raw_id, _data, _extracted_at, _loaded_at FROM user_raw"
+
+PENDING_ROWS_SQL = RAW_ROWS_SQL + " WHERE _loaded_at IS NULL"
+
+PENDING_ROWS_AND_LOADED_DELETES_SQL = RAW_ROWS_SQL + """
+WHERE _loaded_at IS NULL
+   OR coalesce(json_type(json_extract(_data, '$._cdc_deleted_at')), 'NULL') <> 'NULL'"""
+
+STAMPED_RAW_SQL = """
+SELECT _raw_id, _data, _extracted_at,
+       coalesce(_loaded_at, TIMESTAMPTZ '2025-07-03 00:00:00+00') AS _loaded_at
+FROM user_raw"""
+
+RAW_TABLE_COUNTS_SQL = """
+SELECT 'user_raw' AS table_name, count(*) AS row_count,
+       count(*) FILTER (WHERE _loaded_at IS NULL) AS pending_rows,
+       count(DISTINCT _raw_id) AS distinct_raw_ids
+FROM user_raw
+UNION ALL
+SELECT 'membership_raw', count(*), count(*) FILTER (WHERE _loaded_at IS NULL),
+       count(DISTINCT _raw_id)
+FROM membership_raw
+UNION ALL
+SELECT 'user_landing', count(*), count(*) FILTER (WHERE _loaded_at IS NULL OR _loaded_at = ''),
+       count(DISTINCT _raw_id)
+FROM user_landing"""
+
+REPEATED_RAW_IDS_SQL = """
+SELECT 'users' AS stream_name, _raw_id, count(*) AS copies,
+       count(DISTINCT (_data, _extracted_at, _loaded_at)) = 1 AS all_equal
+FROM user_raw GROUP BY _raw_id HAVING count(*) > 1
+UNION ALL
+SELECT 'memberships', _raw_id, count(*),
+       count(DISTINCT (_data, _extracted_at, _loaded_at)) = 1
+FROM membership_raw GROUP BY _raw_id HAVING count(*) > 1"""
+
+PENDING_KEY_CHECK_SQL = """
+WITH users AS (
+  SELECT json_extract_string(_data, '$.id') AS id_text FROM user_raw WHERE _loaded_at IS NULL
+), memberships AS (
+  SELECT json_extract_string(_data, '$.user_id') AS uid_text,
+         json_extract_string(_data, '$.group_code') AS group_code
+  FROM membership_raw WHERE _loaded_at IS NULL
+), checked AS (
+  SELECT 'users' AS stream_name,
+         NOT coalesce(regexp_full_match(id_text, '-?[0-9]+') AND TRY_CAST(id_text AS BIGINT) IS NOT NULL,
+                      false) AS missing
+  FROM users
+  UNION ALL
+  SELECT 'memberships',
+         NOT coalesce(regexp_full_match(uid_text, '-?[0-9]+') AND TRY_CAST(uid_text AS BIGINT) IS NOT NULL,
+                      false) OR group_code IS NULL
+  FROM memberships
+)
+SELECT stream_name, count(*) AS pending_rows, count(*) FILTER (WHERE missing) AS missing_key_rows,
+       count(*) FILTER (WHERE missing) = 0 AS passed
+FROM checked GROUP BY stream_name"""
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -297,3 +360,276 @@ def memberships_sync(spark, tables_dir):
 def memberships_sync_raw(spark, tables_dir):
     """The memberships raw table as its sync publishes it."""
     return run_stream_sync(spark, tables_dir, MEMBERSHIPS).raw().select(*RAW_COLUMNS)
+
+
+# -- reports -------------------------------------------------------------
+
+def _winners_of(spark, tables_dir, name, **kw):
+    spec, raw = stream(spark, tables_dir, name)
+    return spec, raw, _winners(spec, raw, **kw)
+
+
+def deleted_keys(spark, tables_dir):
+    """Users keys removed by a delete, with the delete that won."""
+    spec, _, winners = _winners_of(spark, tables_dir, USERS, keep_marker=True)
+    return reports.deleted_keys(winners, spec)
+
+
+def recreated_keys(spark, tables_dir):
+    """Users keys brought back by a record newer than their delete."""
+    spec, raw = stream(spark, tables_dir, USERS)
+    if dedupe.has_conflicting_copies(raw):
+        raw = dedupe.drop_repeated_deliveries(raw)
+    return reports.recreated_keys(typing.type_records(raw, spec), spec)
+
+
+def late_records(spark, tables_dir):
+    """Pending users records that arrived after the version that beats them."""
+    spec, raw = stream(spark, tables_dir, USERS)
+    if dedupe.has_conflicting_copies(raw):
+        raw = dedupe.drop_repeated_deliveries(raw)
+    typed = typing.type_records(raw, spec, keep_raw=True)
+    return reports.late_records(typed, dedupe.dedupe_latest(typed, spec), spec)
+
+
+def null_cursor_winners(spark, tables_dir):
+    """Current users rows whose version has no usable cursor."""
+    spec, _, winners = _winners_of(spark, tables_dir, USERS, keep_text=True)
+    return reports.null_cursor_winners(dedupe.apply_cdc_deletes(winners), spec)
+
+
+def repeated_delivery_report(spark, tables_dir):
+    """Raw ids delivered more than once, per stream."""
+    configure(spark)
+    specs = read_catalog(spark, tables_dir)
+    parts = [reports.repeated_delivery_report(table(spark, tables_dir, s.raw_table), s.name)
+             for s in specs.values()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def type_error_report(spark, tables_dir):
+    """Per stream and declared column: current rows with a typing error, and NULL rows."""
+    configure(spark)
+    specs = read_catalog(spark, tables_dir)
+    parts = []
+    for s in specs.values():
+        raw = table(spark, tables_dir, s.raw_table)
+        parts.append(reports.type_error_report(dedupe.apply_cdc_deletes(_winners(s, raw)), s))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# -- landed files --------------------------------------------------------
+
+def normalize_payloads(spark, tables_dir):
+    """Landed users payloads parsed leniently into standard JSON."""
+    configure(spark)
+    return landing.normalize_payloads(table(spark, tables_dir, "user_landing"))
+
+
+def _landing(spark, tables_dir):
+    spec, _ = stream(spark, tables_dir, USERS)
+    return spec, table(spark, tables_dir, "user_landing")
+
+
+def users_bulk_load(spark, tables_dir):
+    """Accepted landed users lines as pending raw rows, appended to a raw table.
+
+    Rejected lines are written aside; the result is the appended rows as
+    a reader of the raw table sees them.
+    """
+    spec, landed = _landing(spark, tables_dir)
+    accepted, rejected = landing.bulk_load(landed, spec)
+    root = new_workspace(spark, "users_bulk_load")
+    rejected.write.mode("overwrite").parquet(f"{root}/quarantine")
+    appends = tables.RawAppends(spark, f"{root}/raw")
+    appends.append(accepted, "user_landing")
+    return appends.read()
+
+
+def landing_quarantine(spark, tables_dir):
+    """Landed users lines that cannot become raw records, with the reasons."""
+    spec, landed = _landing(spark, tables_dir)
+    return landing.bulk_load(landed, spec)[1]
+
+
+def validate_landing_keys(spark, tables_dir):
+    """The primary key check over every landed users line."""
+    spec, landed = _landing(spark, tables_dir)
+    return landing.validate_landing_keys(landed, spec)
+
+
+def users_bulk_load_and_sync(spark, tables_dir):
+    """Load the landed file into the users raw table, then run the full sync."""
+    spec, landed = _landing(spark, tables_dir)
+    raw = table(spark, tables_dir, spec.raw_table)
+    root = new_workspace(spark, "users_bulk_load_and_sync")
+    accepted, rejected = landing.bulk_load(landed, spec)
+    rejected.write.mode("overwrite").parquet(f"{root}/quarantine")
+    appends = tables.RawAppends(spark, f"{root}/appends")
+    appends.append(accepted, "user_landing")
+    target = StreamTables(VersionedStore(spark, f"{root}/users"), spec, raw)
+    target.sync({"user_landing": appends.read()}, loaded_at=DEFAULT_SYNC_TIME)
+    return target.final()
+
+
+# Extraction time given to payloads appended by ``append_raw``.
+APPEND_EXTRACTED_AT = "2025-07-02T12:00:00+00:00"
+
+
+def append_raw(spark, tables_dir):
+    """Accepted landed payloads wrapped as new pending raw records and appended."""
+    spec, landed = _landing(spark, tables_dir)
+    accepted, _ = landing.bulk_load(landed, spec)
+    appends = tables.RawAppends(spark, new_workspace(spark, "append_raw"))
+    appends.append(rawops.append_raw(accepted, APPEND_EXTRACTED_AT), "payloads")
+    return appends.read()
+
+
+# -- tables --------------------------------------------------------------
+
+def prepare_raw_table(spark, tables_dir):
+    """Prepare the users raw table where it lies: it exists, so it is kept as is."""
+    configure(spark)
+    spec = read_catalog(spark, tables_dir)[USERS]
+    return tables.prepare_raw_table(spark, f"{tables_dir.rstrip('/')}/{spec.raw_table}.parquet")
+
+
+def create_final_table(spark, tables_dir):
+    """Create each declared stream's empty final table; describe its columns."""
+    configure(spark)
+    specs = read_catalog(spark, tables_dir)
+    root = new_workspace(spark, "create_final_table")
+    rows = []
+    for s in specs.values():
+        schema = tables.create_final_table(spark, s, f"{root}/{s.name}_final")
+        rows += tables.describe_columns(s, schema)
+    return spark.createDataFrame(
+        rows, "stream_name string, column_order int, column_name string, spark_type string, "
+              "nullable boolean, comment string")
+
+
+def write_partitioned(spark, tables_dir):
+    """The users tables written partitioned by extraction day; the final table read back."""
+    spec, raw = stream(spark, tables_dir, USERS)
+    result = type_and_dedupe(raw, spec, DEFAULT_SYNC_TIME)
+    root = new_workspace(spark, "write_partitioned")
+    try:
+        tables.write_partitioned(result.final, f"{root}/final", [*spec.primary_key, "_extracted_at"])
+        tables.write_partitioned(result.raw, f"{root}/raw", ["_loaded_at"])
+    finally:
+        result.release()
+    schema = spark.read.parquet(f"{root}/final").drop("extracted_day").schema
+    return tables.read_partitioned(spark, f"{root}/final", schema)
+
+
+def export_raw_tsv(spark, tables_dir):
+    """The users raw table dumped as tab-separated files, read back with the same options."""
+    configure(spark)
+    path = f"{new_workspace(spark, 'export_raw_tsv')}/users_raw_tsv"
+    tsv.export_raw_tsv(table(spark, tables_dir, "user_raw"), path)
+    return tsv.load_raw_tsv(spark, path)[0]
+
+
+# -- replays and merges --------------------------------------------------
+
+def _daily(spark, tables_dir, name):
+    spec, raw = stream(spark, tables_dir, name)
+    target = StreamTables(VersionedStore(spark, new_workspace(spark, f"{name}_daily_syncs")), spec)
+    replay.daily_syncs(target, raw)
+    return target.final()
+
+
+def users_daily_syncs(spark, tables_dir):
+    """The users stream replayed as one sync per extraction day."""
+    return _daily(spark, tables_dir, USERS)
+
+
+def memberships_daily_syncs(spark, tables_dir):
+    """The memberships stream replayed as one sync per extraction day."""
+    return _daily(spark, tables_dir, MEMBERSHIPS)
+
+
+def users_counts_per_sync(spark, tables_dir):
+    """Users raw and final table sizes after each daily sync."""
+    spec, raw = stream(spark, tables_dir, USERS)
+    return replay.counts_per_sync(raw, spec)
+
+
+def users_publish_sync(spark, tables_dir):
+    """The users final table a reader sees once the sync has committed."""
+    target = run_stream_sync(spark, tables_dir, USERS, job="users_publish_sync")
+    reader = StreamTables(VersionedStore(spark, target.store.root), target.spec)
+    return reader.final()
+
+
+def sync_all_streams(spark, tables_dir):
+    """Sync every stream in the catalog; table sizes per stream.
+
+    A stream whose key check fails is reported with NULL sizes; the others
+    still sync.
+    """
+    configure(spark)
+    specs = read_catalog(spark, tables_dir)
+    root = new_workspace(spark, "sync_all_streams")
+    parts = []
+    for s in specs.values():
+        target = StreamTables(VersionedStore(spark, f"{root}/{s.name}"), s,
+                              table(spark, tables_dir, s.raw_table))
+        try:
+            target.sync(None, loaded_at=DEFAULT_SYNC_TIME)
+        except validate.MissingPrimaryKey:
+            parts.append(spark.createDataFrame(
+                [(s.name, None, None, None, None)],
+                "stream_name string, raw_rows bigint, final_rows bigint, tombstones bigint, "
+                "error_rows bigint"))
+            continue
+        raw_rows = target.raw().count()
+        fin = target.final().agg(F.count(F.lit(1)).alias("n"),
+                                 F.count_if(F.size("_meta.errors") > 0).alias("e")).first()
+        parts.append(spark.createDataFrame(
+            [(s.name, raw_rows, fin["n"], raw_rows - fin["n"], fin["e"])],
+            "stream_name string, raw_rows bigint, final_rows bigint, tombstones bigint, "
+            "error_rows bigint"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# -- streams -------------------------------------------------------------
+
+def _stream_sync(spark, tables_dir, name):
+    spec, _ = stream(spark, tables_dir, name)
+    root = new_workspace(spark, f"{name}_stream_sync")
+    target = StreamTables(VersionedStore(spark, f"{root}/tables"), spec)
+    source = streaming.read_raw_stream(spark, tables_dir, files=f"{spec.raw_table}.parquet")
+    streaming.stream_sync(source, target, f"{root}/checkpoint").awaitTermination()
+    return target.final()
+
+
+def users_stream_sync(spark, tables_dir):
+    """The users raw table read as a stream, synced per micro-batch."""
+    return _stream_sync(spark, tables_dir, USERS)
+
+
+def memberships_stream_sync(spark, tables_dir):
+    """The memberships raw table read as a stream, synced per micro-batch."""
+    return _stream_sync(spark, tables_dir, MEMBERSHIPS)
+
+
+def landing_stream_load(spark, tables_dir):
+    """The landed users file read as a stream: accepted lines appended to raw."""
+    spec, _ = stream(spark, tables_dir, USERS)
+    root = new_workspace(spark, "landing_stream_load")
+    source = streaming.read_raw_stream(spark, tables_dir, files="user_landing.parquet",
+                                       schema=streaming.LANDING_SCHEMA)
+    appends = tables.RawAppends(spark, f"{root}/raw")
+    streaming.stream_landing_load(source, spec, appends, f"{root}/quarantine",
+                                  f"{root}/checkpoint").awaitTermination()
+    return appends.read()

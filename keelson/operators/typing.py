@@ -67,13 +67,15 @@ def field_texts(raw: DataFrame, spec: StreamSpec, names: list[str], *,
 
 
 def type_records(raw: DataFrame, spec: StreamSpec, *, reparse: bool = False,
-                 keep_raw: bool = False, keep_text: bool = False) -> DataFrame:
+                 keep_raw: bool = False, keep_text: bool = False,
+                 keep_marker: bool = False) -> DataFrame:
     """The safe typed projection of raw records.
 
     Columns: the declared columns in order, ``_meta`` (``struct<errors>``),
     ``_is_delete``, ``_raw_id`` and ``_extracted_at``; with ``keep_raw`` also
     ``_data`` and ``_loaded_at``, with ``keep_text`` each column's text as
-    ``<name>__text``.  Bad values become NULL and add ``Problem with `c```
+    ``<name>__text``, with ``keep_marker`` the delete marker's JSON text as
+    ``_marker``.  Bad values become NULL and add ``Problem with `c```
     to the row's errors, in column order; absent and JSON null values are not
     errors.  A row is a delete when its payload carries the delete marker with
     any value other than JSON null.
@@ -90,6 +92,7 @@ def type_records(raw: DataFrame, spec: StreamSpec, *, reparse: bool = False,
         ],
         *[_text(i).alias(f"{c.name}__text") for i, c in enumerate(spec.columns)],
         _kind(n).isNotNull().alias("_is_delete"),
+        _text(n).alias("_marker"),
         *carry,
     )
     errors = F.array_compact(
@@ -103,6 +106,8 @@ def type_records(raw: DataFrame, spec: StreamSpec, *, reparse: bool = False,
            "_is_delete", *carry]
     if keep_text:
         out += [f"{c}__text" for c in spec.column_names]
+    if keep_marker:
+        out.append("_marker")
     return typed.select(*out)
 
 

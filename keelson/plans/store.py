@@ -51,13 +51,26 @@ class VersionedStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._commits: list[dict] | None = None
 
     def path(self, table: str, version: int) -> str:
         return f"{self.root}/{table}/{_v(version)}"
 
     # -- commits -----------------------------------------------------------
     def commits(self) -> list[dict]:
-        """Committed versions, oldest first.  There is one small row per sync."""
+        """Committed versions, oldest first.  There is one small row per sync.
+
+        The list is kept after the first read; with one writer per root only
+        this object's own commits can change it.
+        """
+        if self._commits is None:
+            self._commits = self._read_commits()
+        return list(self._commits)
+
+    def refresh(self) -> None:
+        self._commits = None
+
+    def _read_commits(self) -> list[dict]:
         try:
             df = (self.spark.read.schema(COMMIT_SCHEMA)
                   .option("recursiveFileLookup", "true").json(f"{self.root}/_commits"))
@@ -83,9 +96,13 @@ class VersionedStore:
         return any(c.get("batch_id") == batch_id for c in self.commits())
 
     # -- data --------------------------------------------------------------
+    def dropped(self, version: int | None = None) -> bool:
+        cs = [c for c in self.commits() if version is None or c["version"] == version]
+        return bool(cs) and json.loads(cs[-1]["info"] or "{}").get("dropped", False)
+
     def read(self, table: str, version: int | None = None) -> DataFrame | None:
         version = self.latest_version() if version is None else version
-        if version is None:
+        if version is None or self.dropped(version):
             return None
         return self.spark.read.parquet(self.path(table, version))
 
@@ -112,6 +129,9 @@ class VersionedStore:
         )
         (self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1)
          .write.mode("overwrite").json(f"{self.root}/_commits/{_v(version)}"))
+        self._commits = [c for c in self.commits() if c["version"] != version] + [
+            dict(zip(COMMIT_SCHEMA.names, row))]
+        self._commits.sort(key=lambda c: c["version"])
 
 
 def to_storage(final: DataFrame, spec: StreamSpec) -> DataFrame:

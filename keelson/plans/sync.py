@@ -41,7 +41,8 @@ from keelson.operators.raw import mark_loaded, select_pending
 from keelson.operators.typing import type_records
 from keelson.operators.validate import MissingPrimaryKey
 from keelson.plans.store import VersionedStore, from_storage, to_storage
-from keelson.spec import RAW_COLUMNS, StreamSpec
+from keelson.sources.tables import final_table_schema
+from keelson.spec import RAW_COLUMNS, RAW_SCHEMA, StreamSpec
 
 # The sync time used when a caller gives none in tests and examples.
 DEFAULT_SYNC_TIME = dt.datetime(2025, 7, 3, tzinfo=dt.timezone.utc)
@@ -102,7 +103,9 @@ class StreamTables:
 
     def raw(self, version: int | None = None) -> DataFrame | None:
         df = self.store.read("raw", version)
-        return self.base_raw if df is None else df
+        if df is None and self.store.latest_version() is None:
+            return self.base_raw
+        return df
 
     def final(self, version: int | None = None) -> DataFrame | None:
         df = self.store.read("final", version)
@@ -151,6 +154,23 @@ class StreamTables:
         finally:
             result.release()
 
+    def reset(self, *, drop: bool = False) -> int:
+        """Empty both tables (schemas kept), or drop them, as a new committed version.
+
+        Nothing is deleted: earlier versions stay on disk and readers of the
+        newest version see empty tables, or none after a drop.
+        """
+        latest = self.store.latest_version()
+        version = 1 if latest is None else latest + 1
+        if not drop:
+            spark = self.spark
+            self.store.write("final", version, spark.createDataFrame([], final_table_schema(self.spec)))
+            self.store.write("raw", version, spark.createDataFrame([], RAW_SCHEMA))
+        self.store.commit(version, stream=self.spec.name, inputs=self.store.consumed_inputs(),
+                          info={"dropped": drop, "reset": True})
+        self.base_raw = None
+        return version
+
 
 def resume_sync(tables: StreamTables, *, loaded_at=DEFAULT_SYNC_TIME) -> int | None:
     """Recover from a sync that stopped part way.
