@@ -58,18 +58,25 @@ def to_string(txt: Column) -> Column:
     return txt
 
 
-def _iso_timestamp(txt: Column, pattern: str, default_zone: str = "Z") -> Column:
-    date = F.regexp_extract(txt, pattern, 1)
-    time = F.regexp_extract(txt, pattern, 2)
-    zone = F.regexp_extract(txt, pattern, 3)
-    canonical = F.concat(
-        date,
-        F.lit("T"),
-        F.when(time == "", F.lit("00:00:00")).otherwise(time),
-        F.when(zone == "", F.lit(default_zone)).otherwise(zone),
+def _iso_timestamp(txt: Column, pattern: str) -> Column:
+    """Timestamp of text already known to match ``pattern`` (date first, zone last).
+
+    The pattern is checked once; the rest uses positions, which are fixed by
+    it: a date alone is 10 characters, and a zone is ``Z`` or ends with
+    ``+hh`` / ``+hh:mm``.  Zone-less text gets ``Z``, so every canonical
+    text carries its zone and the session time zone plays no part; the cast
+    rejects impossible dates and times.
+    """
+    zoned = (
+        (F.substring(txt, -1, 1) == "Z")
+        | F.substring(txt, -3, 1).isin("+", "-")
+        | F.substring(txt, -6, 1).isin("+", "-")
+    )
+    canonical = (
+        F.when(F.length(txt) == 10, F.concat(txt, F.lit("T00:00:00Z")))
+        .when(zoned, txt)
+        .otherwise(F.concat(txt, F.lit("Z")))
     )
-    # Every canonical text carries its zone, so the session time zone plays no
-    # part; the cast rejects impossible dates and times.
     return F.when(txt.rlike(pattern), canonical.try_cast("timestamp"))
 
 

@@ -23,15 +23,16 @@ fields are NULL.
 from __future__ import annotations
 
 import json
+import re
 import sys
 from collections.abc import Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 
 class _Number(str):
@@ -56,36 +57,41 @@ def _decoder() -> json.JSONDecoder:
     return _decoders[0]
 
 
+# Characters a JSON string cannot hold as they are.
+_NEEDS_ESCAPE = re.compile(r'["\\\x00-\x1f]')
+
+
+def _quote(s: str) -> str:
+    if _NEEDS_ESCAPE.search(s) is None:
+        return '"' + s + '"'
+    return json.dumps(s, ensure_ascii=False)
+
+
 def _dump(v) -> str:
-    if isinstance(v, _Number):
+    """Compact JSON text: keys in payload order, numbers as written."""
+    t = type(v)
+    if t is _Number:
         return str.__str__(v)
-    if isinstance(v, str):
-        return json.dumps(v, ensure_ascii=False)
+    if t is str:
+        return _quote(v)
+    if t is dict:
+        return "{" + ",".join(_quote(k) + ":" + _dump(x) for k, x in v.items()) + "}"
+    if t is list:
+        return "[" + ",".join(_dump(x) for x in v) + "]"
     if v is True:
         return "true"
     if v is False:
         return "false"
     if v is None:
         return "null"
-    if isinstance(v, dict):
-        return "{" + ",".join(
-            json.dumps(k, ensure_ascii=False) + ":" + _dump(x) for k, x in v.items()
-        ) + "}"
-    return "[" + ",".join(_dump(x) for x in v) + "]"
+    return json.dumps(v, ensure_ascii=False)
+
+
+_KINDS = {_Number: "n", str: "s", bool: "b", dict: "o", list: "a"}
 
 
 def _kind(v) -> str | None:
-    if v is None:
-        return None
-    if isinstance(v, _Number):
-        return "n"
-    if isinstance(v, str):
-        return "s"
-    if isinstance(v, bool):
-        return "b"
-    if isinstance(v, dict):
-        return "o"
-    return "a"
+    return None if v is None else _KINDS[type(v)]
 
 
 def parse_object(text: str | None):
@@ -99,22 +105,46 @@ def parse_object(text: str | None):
     return v if isinstance(v, dict) else None
 
 
+def read_batch(texts: list, fields: Sequence[tuple[str, bool]]):
+    """Read fields from a batch of payloads: (ok list, [values, kinds] per field)."""
+    decode = _decoder().decode
+    size = len(texts)
+    ok = [False] * size
+    values = [[None] * size for _ in fields]
+    kinds = [[None] * size for _ in fields]
+    plan = [(i, name, as_json) for i, (name, as_json) in enumerate(fields)]
+    for j, text in enumerate(texts):
+        if text is None:
+            continue
+        try:
+            obj = decode(text)
+        except (ValueError, RecursionError):
+            continue
+        if type(obj) is not dict:
+            continue
+        ok[j] = True
+        get = obj.get
+        for i, name, as_json in plan:
+            v = get(name)
+            if v is None:
+                continue
+            t = type(v)
+            if t is str:
+                values[i][j] = _quote(v) if as_json else v
+                kinds[i][j] = "s"
+            elif t is _Number:
+                values[i][j] = str.__str__(v)
+                kinds[i][j] = "n"
+            else:
+                values[i][j] = _dump(v)
+                kinds[i][j] = _KINDS[t]
+    return ok, values, kinds
+
+
 def read_fields_py(text: str | None, fields: Sequence[tuple[str, bool]]):
-    """Plain-Python form of the reader: (ok, [(value, kind), ...])."""
-    obj = parse_object(text)
-    if obj is None:
-        return False, [(None, None)] * len(fields)
-    out = []
-    for name, as_json in fields:
-        v = obj.get(name)
-        k = _kind(v)
-        if k is None:
-            out.append((None, None))
-        elif k == "s":
-            out.append((_dump(v) if as_json else v, k))
-        else:
-            out.append((_dump(v), k))
-    return True, out
+    """The reader on one payload: (ok, [(value, kind), ...])."""
+    ok, values, kinds = read_batch([text], fields)
+    return ok[0], [(v[0], k[0]) for v, k in zip(values, kinds)]
 
 
 def reader_schema(n: int) -> T.StructType:
@@ -125,25 +155,21 @@ def reader_schema(n: int) -> T.StructType:
 
 
 def field_reader(fields: Sequence[tuple[str, bool]]):
-    """A pandas UDF mapping payload text to ``struct<ok, v0, k0, v1, k1, ...>``."""
+    """An Arrow UDF mapping payload text to ``struct<ok, v0, k0, v1, k1, ...>``.
+
+    Batches arrive and leave as Arrow arrays, with no pandas conversion.
+    """
     fields = tuple((str(n), bool(j)) for n, j in fields)
     n = len(fields)
-
-    @pandas_udf(reader_schema(n))
-    def read_payload_fields(data: pd.Series) -> pd.DataFrame:
-        ok = []
-        cols: list[list] = [[] for _ in range(2 * n)]
-        for text in data:
-            good, vals = read_fields_py(text, fields)
-            ok.append(good)
-            for i, (v, k) in enumerate(vals):
-                cols[2 * i].append(v)
-                cols[2 * i + 1].append(k)
-        frame = {"ok": ok}
-        for i in range(n):
-            frame[f"v{i}"] = pd.Series(cols[2 * i], dtype=object)
-            frame[f"k{i}"] = pd.Series(cols[2 * i + 1], dtype=object)
-        return pd.DataFrame(frame)
+    names = ["ok"] + [f"{p}{i}" for i in range(n) for p in ("v", "k")]
+
+    @arrow_udf(reader_schema(n))
+    def read_payload_fields(data: pa.Array) -> pa.Array:
+        ok, values, kinds = read_batch(data.to_pylist(), fields)
+        arrays = [pa.array(ok, pa.bool_())]
+        for v, k in zip(values, kinds):
+            arrays += [pa.array(v, pa.string()), pa.array(k, pa.string())]
+        return pa.StructArray.from_arrays(arrays, names=names)
 
     return read_payload_fields
 

@@ -32,6 +32,20 @@ def _kind(i: int) -> Column:
     return F.col(f"{PARSED}.k{i}")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's cores before reading payloads.
+
+    Reading payloads is the CPU-heavy step.  Large inputs arrive in many file
+    splits and are left alone; an input with fewer partitions than the
+    session's default parallelism (a single small file, say) is
+    redistributed round-robin so every core takes a share.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def with_payload(raw: DataFrame, spec: StreamSpec, *, json_as_text: bool = True,
                  marker: bool = True) -> DataFrame:
     """Add the parsed payload struct: per declared column its text and kind.
@@ -43,7 +57,7 @@ def with_payload(raw: DataFrame, spec: StreamSpec, *, json_as_text: bool = True,
     fields = [(c.name, json_as_text and c.declared_type == "json") for c in spec.columns]
     if marker:
         fields.append((spec.delete_marker, True))
-    return raw.withColumn(PARSED, read_fields(F.col("_data"), fields))
+    return spread(raw).withColumn(PARSED, read_fields(F.col("_data"), fields))
 
 
 def extract_fields(raw: DataFrame, spec: StreamSpec) -> DataFrame:
@@ -59,7 +73,7 @@ def field_texts(raw: DataFrame, spec: StreamSpec, names: list[str], *,
                 json_as_text: bool = False, keep: tuple[str, ...] = ("_raw_id",)) -> DataFrame:
     """Text and kind of a few named fields: columns ``<name>_text``, ``<name>_kind``."""
     fields = [(n, json_as_text) for n in names]
-    parsed = raw.withColumn(PARSED, read_fields(F.col("_data"), fields))
+    parsed = spread(raw).withColumn(PARSED, read_fields(F.col("_data"), fields))
     cols = [F.col(k) for k in keep]
     for i, n in enumerate(names):
         cols += [_text(i).alias(f"{n}_text"), _kind(i).alias(f"{n}_kind")]

@@ -9,14 +9,14 @@ batch boundaries, and rerunning a sync on its own output changes nothing.
 
 Plan of one sync over ``raw`` (the kept winners plus the new records):
 
-1. a cheap check that no raw id is carried by differing rows; only if one
-   is are the copies collapsed, by a full shuffle on the raw id;
-2. one narrow pass that reads each payload once and types every column;
-3. one shuffle on the key: a two-phase ``max_by`` keeps each key's winner
+0. a cheap check that no raw id is carried by rows that differ (only ids and
+   row hashes are shuffled); only if one is are the copies collapsed;
+1. one narrow pass that reads each payload once and types every column;
+2. one shuffle on the key: a two-phase ``max_by`` keeps each key's winner
    with all its raw and typed columns, and counts pending rows per key;
-4. the NULL-key groups give the key check; it raises before anything is
+3. the NULL-key groups give the key check; it raises before anything is
    written;
-5. raw and final are both projections of the persisted winners, written into
+4. raw and final are both projections of the persisted winners, written into
    a new version and committed together.
 """
 
@@ -62,15 +62,20 @@ class SyncResult:
         self.winners.unpersist()
 
 
-def type_and_dedupe(raw: DataFrame, spec: StreamSpec, loaded_at=DEFAULT_SYNC_TIME, *,
-                    check_copies: bool = True) -> SyncResult:
+def type_and_dedupe(raw: DataFrame, spec: StreamSpec, loaded_at=DEFAULT_SYNC_TIME) -> SyncResult:
     """Compute one sync's raw and final tables (persisted winners, lazy outputs).
 
     Raises :class:`MissingPrimaryKey` when a pending row has no usable key.
     Call :meth:`SyncResult.release` once the outputs are written.
+
+    Copies of a raw record count once.  Identical copies need nothing: they
+    rank together and one of them wins.  When some raw id is carried by rows
+    that differ, the greatest row stays (see
+    :func:`keelson.operators.dedupe.drop_repeated_deliveries`); the check
+    shuffles only ids and row hashes, and the collapse runs only when needed.
     """
     raw = raw.select(*RAW_COLUMNS)
-    if check_copies and has_conflicting_copies(raw):
+    if has_conflicting_copies(raw):
         raw = drop_repeated_deliveries(raw)
     typed = type_records(raw, spec, keep_raw=True)
     ranked = rank_latest(typed, spec, count_pending=True).persist(StorageLevel.MEMORY_AND_DISK)

@@ -195,14 +195,27 @@ def order_key(r, cursor):
             r["_raw_id"].encode("utf-8"))
 
 
+def _row_key(r):
+    # Greatest row first: payload, then extraction time, then load time; None lowest.
+    return tuple((v is not None, v if v is not None else 0) if not isinstance(v, str)
+                 else (True, v.encode("utf-8")) for v in (r["_data"], r["_extracted_at"], r["_loaded_at"]))
+
+
+def one_copy(rows):
+    """One row per raw id: the greatest of its copies."""
+    best = {}
+    for r in rows:
+        k = r["_raw_id"]
+        if k not in best or _row_key(r) > _row_key(best[k]):
+            best[k] = r
+    return list(best.values())
+
+
 def winners(rows, spec, columns):
     """Per key the newest version among typed rows (copies of a raw id once)."""
     pk = tuple(spec["primary_key"])
-    seen, best = set(), {}
-    for r in rows:
-        if r["_raw_id"] in seen:
-            continue
-        seen.add(r["_raw_id"])
+    best = {}
+    for r in one_copy(rows):
         k = tuple(r[c] for c in pk)
         if any(x is None for x in k):
             continue
