@@ -47,14 +47,10 @@ def _reject_constant(name):
 # the function (pickled by value) means executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_decoders: list = []
-
-
 def _decoder() -> json.JSONDecoder:
-    if not _decoders:
-        _decoders.append(json.JSONDecoder(
-            parse_float=_Number, parse_int=_Number, parse_constant=_reject_constant))
-    return _decoders[0]
+    """A strict decoder keeping number tokens as written (made per batch: the
+    C scanner inside cannot travel with the pickled function)."""
+    return json.JSONDecoder(parse_float=_Number, parse_int=_Number, parse_constant=_reject_constant)
 
 
 # Characters a JSON string cannot hold as they are.

@@ -97,8 +97,18 @@ def stream(spark: SparkSession, tables_dir: str, name: str) -> tuple[StreamSpec,
     return spec, table(spark, tables_dir, spec.raw_table)
 
 
+def copies_agree(raw: DataFrame) -> DataFrame:
+    """The raw table with differing copies of a raw id collapsed to the greatest row.
+
+    Identical copies are left for later steps to drop on narrow projections;
+    the check shuffles only ids and row hashes.
+    """
+    raw = raw.select(*RAW_COLUMNS)
+    return dedupe.drop_repeated_deliveries(raw) if dedupe.has_conflicting_copies(raw) else raw
+
+
 def one_per_raw_id(df: DataFrame) -> DataFrame:
-    """Collapse copies sharing a raw id (after projecting to the few columns needed)."""
+    """One row per raw id of a projection of :func:`copies_agree` rows."""
     return df.dropDuplicates(["_raw_id"])
 
 
@@ -125,13 +135,13 @@ def extract_fields(spark, tables_dir):
 def collect_cast_errors(spark, tables_dir):
     """Per users record, the declared columns whose value failed its cast."""
     spec, raw = stream(spark, tables_dir, USERS)
-    return one_per_raw_id(typing.collect_cast_errors(typing.type_records(raw, spec)))
+    return one_per_raw_id(typing.collect_cast_errors(typing.type_records(copies_agree(raw), spec)))
 
 
 def build_row_meta(spark, tables_dir):
     """Per users record, the row metadata object as JSON text."""
     spec, raw = stream(spark, tables_dir, USERS)
-    return one_per_raw_id(typing.build_row_meta(typing.type_records(raw, spec)))
+    return one_per_raw_id(typing.build_row_meta(typing.type_records(copies_agree(raw), spec)))
 
 
 def _typed_field(raw: DataFrame, spec: StreamSpec, name: str, typed_name: str,
@@ -139,7 +149,7 @@ def _typed_field(raw: DataFrame, spec: StreamSpec, name: str, typed_name: str,
     col = spec.column(name)
     from keelson.functions.casts import cast_column
 
-    t = typing.field_texts(raw, spec, [name])
+    t = typing.field_texts(copies_agree(raw), spec, [name])
     value = cast_column(col.declared_type, F.col(f"{name}_text"), F.col(f"{name}_kind"),
                         decimal=decimal)
     out = t.select(
@@ -191,7 +201,7 @@ def type_number_columns(spark, tables_dir):
 def type_string_columns(spark, tables_dir):
     """The users first_name field as text, with its length in code points."""
     spec, raw = stream(spark, tables_dir, USERS)
-    t = typing.field_texts(raw, spec, ["first_name"])
+    t = typing.field_texts(copies_agree(raw), spec, ["first_name"])
     return one_per_raw_id(t.select(
         "_raw_id", F.col("first_name_text").alias("first_name"),
         F.char_length("first_name_text").alias("char_length"),
@@ -206,8 +216,7 @@ def type_timestamp_columns(spark, tables_dir):
     for name in (USERS, MEMBERSHIPS):
         spec, raw = stream(spark, tables_dir, name)
         fields = [c.name for c in spec.columns if c.declared_type == "timestamp"]
-        t = typing.field_texts(raw, spec, fields)
-        t = one_per_raw_id(t)
+        t = one_per_raw_id(typing.field_texts(copies_agree(raw), spec, fields))
         for f in fields:
             txt = F.col(f"{f}_text")
             parts.append(t.select(
@@ -225,7 +234,7 @@ def _json_fields(spark, tables_dir, reparse: bool):
     for name in (USERS, MEMBERSHIPS):
         spec, raw = stream(spark, tables_dir, name)
         field = next(c.name for c in spec.columns if c.declared_type == "json")
-        t = one_per_raw_id(typing.field_texts(raw, spec, [field], json_as_text=True))
+        t = one_per_raw_id(typing.field_texts(copies_agree(raw), spec, [field], json_as_text=True))
         txt, kind = F.col(f"{field}_text"), F.col(f"{field}_kind")
         value = F.when(kind.isin("o", "a"), txt) if reparse else txt
         cols = [F.lit(name).alias("stream_name"), "_raw_id", value.alias("value_json")]
@@ -277,9 +286,7 @@ def drop_repeated_deliveries(spark, tables_dir):
 # -- ranking -------------------------------------------------------------
 
 def _winners(spec: StreamSpec, raw: DataFrame, **kw) -> DataFrame:
-    if dedupe.has_conflicting_copies(raw.select(*RAW_COLUMNS)):
-        raw = dedupe.drop_repeated_deliveries(raw.select(*RAW_COLUMNS))
-    return dedupe.dedupe_latest(typing.type_records(raw, spec, **kw), spec)
+    return dedupe.dedupe_latest(typing.type_records(copies_agree(raw), spec, **kw), spec)
 
 
 def dedupe_latest(spark, tables_dir):
@@ -378,17 +385,13 @@ def deleted_keys(spark, tables_dir):
 def recreated_keys(spark, tables_dir):
     """Users keys brought back by a record newer than their delete."""
     spec, raw = stream(spark, tables_dir, USERS)
-    if dedupe.has_conflicting_copies(raw):
-        raw = dedupe.drop_repeated_deliveries(raw)
-    return reports.recreated_keys(typing.type_records(raw, spec), spec)
+    return reports.recreated_keys(typing.type_records(copies_agree(raw), spec), spec)
 
 
 def late_records(spark, tables_dir):
     """Pending users records that arrived after the version that beats them."""
     spec, raw = stream(spark, tables_dir, USERS)
-    if dedupe.has_conflicting_copies(raw):
-        raw = dedupe.drop_repeated_deliveries(raw)
-    typed = typing.type_records(raw, spec, keep_raw=True)
+    typed = typing.type_records(copies_agree(raw), spec, keep_raw=True)
     return reports.late_records(typed, dedupe.dedupe_latest(typed, spec), spec)
 
 

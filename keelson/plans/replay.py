@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.casts import utc_date
-from keelson.operators.dedupe import key_is_null, version_order
+from keelson.operators.dedupe import (
+    drop_repeated_deliveries,
+    has_conflicting_copies,
+    key_is_null,
+    version_order,
+)
 from keelson.operators.raw import select_loaded, select_pending
 from keelson.operators.typing import type_records
 from keelson.plans.sync import StreamTables
@@ -53,15 +58,19 @@ def counts_per_sync(raw: DataFrame, spec: StreamSpec) -> DataFrame:
     one row per day, however hot the key.
     """
     pk = list(spec.primary_key)
-    typed = type_records(raw.select(*RAW_COLUMNS), spec, keep_raw=True).where(~key_is_null(spec))
-    day = F.when(F.col("_loaded_at").isNull(), utc_date(F.col("_extracted_at")))
+    raw = raw.select(*RAW_COLUMNS)
+    ranked_raw = drop_repeated_deliveries(raw) if has_conflicting_copies(raw) else raw
+    typed = type_records(ranked_raw, spec, keep_raw=True).where(~key_is_null(spec))
+    # Loaded rows form the state before the first sync, dated before any day.
+    before = F.lit("0001-01-01").cast("date")
+    day = F.when(F.col("_loaded_at").isNull(), utc_date(F.col("_extracted_at"))).otherwise(before)
     per_day = (
         typed.withColumn("day", day)
         .groupBy(*pk, "day")
         .agg(F.max_by(F.col("_is_delete"), version_order(spec)).alias("del"),
              F.max(version_order(spec)).alias("best"))
     )
-    w = Window.partitionBy(*pk).orderBy(F.col("day").asc_nulls_first())
+    w = Window.partitionBy(*pk).orderBy("day")
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     state = per_day.select(
         *pk, "day",
@@ -78,17 +87,17 @@ def counts_per_sync(raw: DataFrame, spec: StreamSpec) -> DataFrame:
         select_pending(raw).groupBy(utc_date(F.col("_extracted_at")).alias("day"))
         .agg(F.count_distinct("_raw_id").alias("pending_rows"))
     )
-    # One row per day: a handful of rows, so a global running sum is cheap.
-    totals = Window.orderBy(F.col("day").asc_nulls_first()).rowsBetween(Window.unboundedPreceding,
-                                                                         Window.currentRow)
-    sized = changes.select(
+    # One row per day (a few hundred at most), so a global running sum is cheap.
+    days = (pending_ids.select("day").unionByName(changes.select("day")).distinct()
+            .join(changes, "day", "left").fillna(0, ["new_keys", "live_change"]))
+    totals = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sized = days.select(
         "day",
         F.sum("new_keys").over(totals).alias("raw_rows"),
         F.sum("live_change").over(totals).alias("final_rows"),
     )
     return (
-        sized.where(F.col("day").isNotNull())
-        .join(pending_ids, "day")
+        sized.join(pending_ids, "day")
         .select(
             F.col("day").alias("sync_day"),
             F.col("pending_rows").cast("bigint"),
@@ -96,4 +105,5 @@ def counts_per_sync(raw: DataFrame, spec: StreamSpec) -> DataFrame:
             F.col("final_rows").cast("bigint"),
             (F.col("raw_rows") - F.col("final_rows")).cast("bigint").alias("tombstones"),
         )
+        .orderBy("sync_day")
     )

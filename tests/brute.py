@@ -229,3 +229,35 @@ def sync(tables_dir, stream):
     spec, columns = catalog(tables_dir)[stream]
     rows = [type_row(r, columns, spec["delete_marker"]) for r in read(f"{tables_dir}/{spec['raw_table']}.parquet")]
     return winners(rows, spec, columns), rows, spec, columns
+
+
+LANDED_TS = re.compile(
+    r"([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,9})?(Z|[+-][0-9]{2}(?::[0-9]{2})?)?"
+)
+
+
+def t_landed(s):
+    if s is None:
+        return None
+    m = LANDED_TS.fullmatch(s)
+    if not m:
+        return None
+    y, mo, d, h, mi, se, fr, z = m.groups()
+    try:
+        t = dt.datetime(int(y), int(mo), int(d), int(h), int(mi), int(se),
+                        int((fr or ".0")[1:7].ljust(6, "0")), tzinfo=UTC)
+    except ValueError:
+        return None
+    if z and z != "Z":
+        sign = 1 if z[0] == "+" else -1
+        t = t - sign * dt.timedelta(hours=int(z[1:3]), minutes=int(z[4:6] or 0))
+    return t
+
+
+def landing_checks(row):
+    """(bad_payload, bad_key, bad_extracted_at, extracted_at) of a landed line."""
+    obj = loads(row["_data"])
+    bad_payload = obj is None
+    bad_key = (not bad_payload) and t_integer(text_of(obj, "id")) is None
+    ts = t_landed(row["_extracted_at"])
+    return bad_payload, bad_key, ts is None, ts
