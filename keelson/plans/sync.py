@@ -57,16 +57,35 @@ class SyncResult:
     raw: DataFrame
     final: DataFrame
     winners: DataFrame
+    state: DataFrame | None = None
 
     def release(self) -> None:
         self.winners.unpersist()
 
 
-def type_and_dedupe(raw: DataFrame, spec: StreamSpec, loaded_at=DEFAULT_SYNC_TIME) -> SyncResult:
+def typed_state_columns(spec: StreamSpec) -> list[str]:
+    """Columns of a published raw version: raw columns, then the typed winner.
+
+    Keeping each winner's typed values next to its raw record lets the next
+    sync rank new records against the kept state without reading its payloads
+    again.  Readers of the raw table select the four raw columns.
+    """
+    return [*RAW_COLUMNS, *spec.column_names, "_meta", "_is_delete"]
+
+
+def has_typed_state(df: DataFrame, spec: StreamSpec) -> bool:
+    return set(typed_state_columns(spec)) <= set(df.columns)
+
+
+def type_and_dedupe(raw: DataFrame, spec: StreamSpec, loaded_at=DEFAULT_SYNC_TIME, *,
+                    state: DataFrame | None = None) -> SyncResult:
     """Compute one sync's raw and final tables (persisted winners, lazy outputs).
 
-    Raises :class:`MissingPrimaryKey` when a pending row has no usable key.
-    Call :meth:`SyncResult.release` once the outputs are written.
+    ``raw`` holds records to type; ``state`` optionally holds records already
+    typed by an earlier sync (a published raw version), which are ranked
+    without reading their payloads again.  Raises :class:`MissingPrimaryKey`
+    when a pending row has no usable key.  Call :meth:`SyncResult.release`
+    once the outputs are written.
 
     Copies of a raw record count once.  Identical copies need nothing: they
     rank together and one of them wins.  When some raw id is carried by rows
@@ -75,18 +94,23 @@ def type_and_dedupe(raw: DataFrame, spec: StreamSpec, loaded_at=DEFAULT_SYNC_TIM
     shuffles only ids and row hashes, and the collapse runs only when needed.
     """
     raw = raw.select(*RAW_COLUMNS)
-    if has_conflicting_copies(raw):
-        raw = drop_repeated_deliveries(raw)
-    typed = type_records(raw, spec, keep_raw=True)
+    every = raw if state is None else raw.unionByName(state.select(*RAW_COLUMNS))
+    if has_conflicting_copies(every):
+        typed = type_records(drop_repeated_deliveries(every), spec, keep_raw=True)
+    else:
+        typed = type_records(raw, spec, keep_raw=True)
+        if state is not None:
+            typed = typed.unionByName(state.select(*typed.columns))
     ranked = rank_latest(typed, spec, count_pending=True).persist(StorageLevel.MEMORY_AND_DISK)
     missing = ranked.where(key_is_null(spec)).agg(F.sum("__pending").alias("n")).first()["n"]
     if missing:
         ranked.unpersist()
         raise MissingPrimaryKey(spec.name, int(missing))
     winners = ranked.where(~key_is_null(spec)).drop("__pending")
-    raw_out = mark_loaded(compact_raw(winners), loaded_at)
+    kept = mark_loaded(winners, loaded_at)
+    raw_out = compact_raw(kept)
     final_out = apply_cdc_deletes(winners).select(*final_columns(spec))
-    return SyncResult(raw_out, final_out, ranked)
+    return SyncResult(raw_out, final_out, ranked, kept.select(*typed_state_columns(spec)))
 
 
 class StreamTables:
@@ -107,6 +131,12 @@ class StreamTables:
         return self.store.spark
 
     def raw(self, version: int | None = None) -> DataFrame | None:
+        """The raw table readers see: the four raw columns."""
+        df = self.state(version)
+        return None if df is None else df.select(*RAW_COLUMNS)
+
+    def state(self, version: int | None = None) -> DataFrame | None:
+        """The published raw version with its typed columns (or the base raw table)."""
         df = self.store.read("raw", version)
         if df is None and self.store.latest_version() is None:
             return self.base_raw
@@ -122,7 +152,7 @@ class StreamTables:
         latest = self.store.latest_version()
         version = 1 if latest is None else latest + 1
         self.store.write("final", version, to_storage(result.final, self.spec))
-        self.store.write("raw", version, result.raw)
+        self.store.write("raw", version, result.raw if result.state is None else result.state)
         if before_commit is not None:
             before_commit(version)
         self.store.commit(version, stream=self.spec.name, loaded_at=loaded_at, inputs=inputs,
@@ -141,18 +171,23 @@ class StreamTables:
         """
         consumed = self.store.consumed_inputs()
         fresh = {k: v for k, v in (batches or {}).items() if k not in consumed}
-        current = self.raw()
-        parts = ([] if current is None else [current.select(*RAW_COLUMNS)]) + [
-            b.select(*RAW_COLUMNS) for b in fresh.values()
-        ]
-        if not parts:
+        current = self.state()
+        if current is None and not fresh:
             return None
-        raw = parts[0]
-        for p in parts[1:]:
-            raw = raw.unionByName(p)
         if not fresh and select_pending(current).isEmpty():
             return None
-        result = type_and_dedupe(raw, self.spec, loaded_at)
+        new = [b.select(*RAW_COLUMNS) for b in fresh.values()]
+        state = None
+        if current is not None and has_typed_state(current, self.spec):
+            state = current
+        elif current is not None:
+            new.append(current.select(*RAW_COLUMNS))
+        if not new:
+            new = [state.limit(0).select(*RAW_COLUMNS)]
+        raw = new[0]
+        for p in new[1:]:
+            raw = raw.unionByName(p)
+        result = type_and_dedupe(raw, self.spec, loaded_at, state=state)
         try:
             return self.publish(result, loaded_at=loaded_at, inputs=consumed | set(fresh),
                                 batch_id=batch_id, before_commit=before_commit)
