@@ -395,6 +395,12 @@ def late_records(spark, tables_dir):
     return reports.late_records(typed, dedupe.dedupe_latest(typed, spec), spec)
 
 
+def key_version_report(spark, tables_dir):
+    """Per users key: versions, deletes, extraction span and the winning record."""
+    spec, raw = stream(spark, tables_dir, USERS)
+    return reports.key_version_report(typing.type_records(copies_agree(raw), spec), spec)
+
+
 def null_cursor_winners(spark, tables_dir):
     """Current users rows whose version has no usable cursor."""
     spec, _, winners = _winners_of(spark, tables_dir, USERS, keep_text=True)

@@ -104,6 +104,21 @@ def apply_cdc_deletes(winners: DataFrame) -> DataFrame:
     return winners.where(~F.col("_is_delete")).drop("_is_delete")
 
 
+def tombstone_keys(winners: DataFrame, spec: StreamSpec) -> DataFrame:
+    """Keys whose winning record is a delete."""
+    return winners.where(F.col("_is_delete")).select(*spec.primary_key)
+
+
+def apply_cdc_deletes_by_keys(typed: DataFrame, deleted: DataFrame, spec: StreamSpec) -> DataFrame:
+    """Drop rows whose key is among ``deleted`` keys (an anti join on the key).
+
+    The general form of the delete step, for a typed table that carries no
+    delete flag: ``deleted`` must come from the compacted raw table (each
+    key's winner), or an old delete would remove a key created again later.
+    """
+    return typed.join(deleted, list(spec.primary_key), "left_anti")
+
+
 def merge_incremental(final: DataFrame, batch: DataFrame, spec: StreamSpec) -> DataFrame:
     """Upsert a typed batch into a final table, touching only the batch's keys.
 

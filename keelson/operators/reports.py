@@ -88,15 +88,23 @@ def null_cursor_winners(final: DataFrame, spec: StreamSpec) -> DataFrame:
 
 
 def repeated_delivery_report(raw: DataFrame, stream_name: str) -> DataFrame:
-    """Raw ids delivered more than once, with the number of copies and whether they agree."""
-    rest = [c for c in raw.columns if c != "_raw_id"]
-    row = F.struct(*rest)
+    """Raw ids delivered more than once, with the number of copies and whether they agree.
+
+    Only the id and two independent row hashes (64 and 32 bits) travel through
+    the shuffle, so the report costs a narrow pass even over a huge raw table;
+    copies agree when both hashes agree on all of them (differing rows would
+    have to collide in both).
+    """
+    rest = [F.col(c) for c in raw.columns if c != "_raw_id"]
+    hashed = raw.select("_raw_id", F.xxhash64(*rest).alias("h1"), F.hash(*rest).alias("h2"))
     return (
-        raw.groupBy("_raw_id")
-        .agg(F.count(F.lit(1)).alias("copies"), F.min(row).alias("lo"), F.max(row).alias("hi"))
+        hashed.groupBy("_raw_id")
+        .agg(F.count(F.lit(1)).alias("copies"),
+             F.min("h1").alias("lo1"), F.max("h1").alias("hi1"),
+             F.min("h2").alias("lo2"), F.max("h2").alias("hi2"))
         .where(F.col("copies") > 1)
         .select(F.lit(stream_name).alias("stream_name"), "_raw_id", "copies",
-                F.col("lo").eqNullSafe(F.col("hi")).alias("all_equal"))
+                ((F.col("lo1") == F.col("hi1")) & (F.col("lo2") == F.col("hi2"))).alias("all_equal"))
     )
 
 
@@ -121,3 +129,26 @@ def type_error_report(final: DataFrame, spec: StreamSpec) -> DataFrame:
     return counts.select(F.inline(rows)).select(
         F.lit(spec.name).alias("stream_name"), "column_name", "error_rows", "null_rows"
     )
+
+
+def key_version_report(typed: DataFrame, spec: StreamSpec) -> DataFrame:
+    """Per key: how many versions and deletes it has, its time span and its winner.
+
+    Keys with many versions are the hot keys a sync has to absorb; the report
+    is one two-phase aggregation, so it is cheap even when one key holds a
+    large share of all rows.
+    """
+    pk = list(spec.primary_key)
+    return (
+        typed.where(~key_is_null(spec))
+        .groupBy(*pk)
+        .agg(
+            F.count_distinct("_raw_id").alias("versions"),
+            F.count_distinct(F.when(F.col("_is_delete"), F.col("_raw_id"))).alias("deletes"),
+            F.min("_extracted_at").alias("first_extracted_at"),
+            F.max("_extracted_at").alias("last_extracted_at"),
+            F.max_by(F.struct("_raw_id", "_is_delete"), version_order(spec)).alias("w"),
+        )
+        .select(*pk, "versions", "deletes", "first_extracted_at", "last_extracted_at",
+                F.col("w._raw_id").alias("winner_raw_id"), F.col("w._is_delete").alias("winner_is_delete"))
+    )

@@ -48,6 +48,18 @@ def daily_syncs(tables: StreamTables, raw: DataFrame, days: list[dt.date] | None
     return versions
 
 
+def sync_batches(tables: StreamTables, batches: list[tuple[str, DataFrame]], *,
+                 loaded_at=None) -> list[int]:
+    """Fold syncs over named raw batches, in the given order, publishing after each."""
+    versions = []
+    for name, batch in batches:
+        kw = {} if loaded_at is None else {"loaded_at": loaded_at}
+        v = tables.sync({name: batch}, **kw)
+        if v is not None:
+            versions.append(v)
+    return versions
+
+
 def counts_per_sync(raw: DataFrame, spec: StreamSpec) -> DataFrame:
     """Raw and final row counts after each daily sync, without running the syncs.
 

@@ -206,3 +206,18 @@ def test_rerun_changes_nothing_and_batching_does_not_matter(spark, scratch):
         again = type_and_dedupe(t.raw(), USERS)
         assert sorted((r["id"], r["_raw_id"]) for r in again.final.collect()) == expected
         assert t.sync({}) is None
+
+
+def test_delete_step_as_a_join_matches_the_flag(spark):
+    from keelson.operators.dedupe import (apply_cdc_deletes, apply_cdc_deletes_by_keys, dedupe_latest,
+                                          tombstone_keys)
+    from keelson.operators.typing import type_records
+
+    recs = [record("a", user(1, 1, 0, 30), 1), record("b", user(1, 2, 0, delete=True), 2),
+            record("c", user(2, 1, 0, delete=True), 3), record("d", user(2, 2, 0, 40), 4),
+            record("e", user(3, 1, 0, 50), 5)]
+    winners = dedupe_latest(type_records(raw_df(spark, recs), USERS), USERS)
+    by_flag = sorted(r["_raw_id"] for r in apply_cdc_deletes(winners).collect())
+    by_join = sorted(r["_raw_id"] for r in apply_cdc_deletes_by_keys(
+        winners.drop("_is_delete"), tombstone_keys(winners, USERS), USERS).collect())
+    assert by_flag == by_join == ["d", "e"]
