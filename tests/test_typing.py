@@ -94,7 +94,7 @@ def test_lenient_normalize(spark):
 
 
 def test_bad_values_reach_final_with_errors(spark):
-    # The reference's five bad values, written with bare keys and normalised first.
+    # Five kinds of bad value a source sends, written with bare keys and normalised first.
     bare = ["{id: 101, age: 0.1}", "{id: 102, age: -1}", "{id: 103, age: 1234567890123456789012345678901234567890123}",
             "{id: 104, updated_at: '-2020-01-02T00:00:00Z'}", "{id: 105, address: 'foo'}"]
     df = spark.createDataFrame([(f"r{i}", b) for i, b in enumerate(bare)], "_raw_id string, bare string")
