@@ -7,17 +7,20 @@ delete), and the final table holds the typed winners that are not deletes.
 Given that total order the result depends neither on arrival order nor on
 batch boundaries, and rerunning a sync on its own output changes nothing.
 
-Plan of one sync over ``raw`` (the kept winners plus the new records):
+Plan of one sync over new records:
 
 0. a cheap check that no raw id is carried by rows that differ (only ids and
    row hashes are shuffled); only if one is are the copies collapsed;
-1. one narrow pass that reads each payload once and types every column;
+1. one narrow pass that reads each new payload once and types every column;
 2. one shuffle on the key: a two-phase ``max_by`` keeps each key's winner
    with all its raw and typed columns, and counts pending rows per key;
 3. the NULL-key groups give the key check; it raises before anything is
    written;
-4. raw and final are both projections of the persisted winners, written into
-   a new version and committed together.
+4. the kept winners of an earlier sync (stored typed, next to their raw
+   columns) are split by the new keys: untouched keys pass through, touched
+   keys are ranked once more against their new winner;
+5. raw and final are both projections of the result, written into a new
+   version and committed together.
 """
 
 from __future__ import annotations
@@ -32,6 +35,7 @@ from pyspark.sql import functions as F
 from keelson.operators.dedupe import (
     apply_cdc_deletes,
     compact_raw,
+    dedupe_latest,
     drop_repeated_deliveries,
     has_conflicting_copies,
     key_is_null,
@@ -73,19 +77,32 @@ def typed_state_columns(spec: StreamSpec) -> list[str]:
     return [*RAW_COLUMNS, *spec.column_names, "_meta", "_is_delete"]
 
 
+def winner_columns(spec: StreamSpec) -> list[str]:
+    return [*spec.column_names, "_meta", "_is_delete", "_raw_id", "_extracted_at"]
+
+
 def has_typed_state(df: DataFrame, spec: StreamSpec) -> bool:
     return set(typed_state_columns(spec)) <= set(df.columns)
 
 
+# Largest share of the kept keys a batch may touch for the sync to rank only
+# the touched keys; above it one shuffle over the whole state is cheaper.
+TOUCHED_SHARE = 0.05
+
+
 def type_and_dedupe(raw: DataFrame, spec: StreamSpec, loaded_at=DEFAULT_SYNC_TIME, *,
                     state: DataFrame | None = None) -> SyncResult:
     """Compute one sync's raw and final tables (persisted winners, lazy outputs).
 
-    ``raw`` holds records to type; ``state`` optionally holds records already
-    typed by an earlier sync (a published raw version), which are ranked
-    without reading their payloads again.  Raises :class:`MissingPrimaryKey`
-    when a pending row has no usable key.  Call :meth:`SyncResult.release`
-    once the outputs are written.
+    ``raw`` holds records to type; ``state`` optionally holds the typed
+    winners kept by an earlier sync (a published raw version), which are
+    never read through the payload reader again.  When the new records touch
+    a small share of the kept keys (measured, see ``TOUCHED_SHARE``), only
+    those keys are ranked again and the state is split by a join on them, so
+    untouched keys are not shuffled; otherwise state and new rows are ranked
+    together in one shuffle.  Raises :class:`MissingPrimaryKey` when a
+    pending row has no usable key.  Call :meth:`SyncResult.release` once the
+    outputs are written.
 
     Copies of a raw record count once.  Identical copies need nothing: they
     rank together and one of them wins.  When some raw id is carried by rows
@@ -96,21 +113,32 @@ def type_and_dedupe(raw: DataFrame, spec: StreamSpec, loaded_at=DEFAULT_SYNC_TIM
     raw = raw.select(*RAW_COLUMNS)
     every = raw if state is None else raw.unionByName(state.select(*RAW_COLUMNS))
     if has_conflicting_copies(every):
-        typed = type_records(drop_repeated_deliveries(every), spec, keep_raw=True)
-    else:
-        typed = type_records(raw, spec, keep_raw=True)
-        if state is not None:
-            typed = typed.unionByName(state.select(*typed.columns))
+        raw, state = drop_repeated_deliveries(every), None
+    typed = type_records(raw, spec, keep_raw=True)
     ranked = rank_latest(typed, spec, count_pending=True).persist(StorageLevel.MEMORY_AND_DISK)
-    missing = ranked.where(key_is_null(spec)).agg(F.sum("__pending").alias("n")).first()["n"]
-    if missing:
+    checks = ranked.agg(
+        F.sum(F.when(key_is_null(spec), F.col("__pending"))).alias("missing"),
+        F.count_if(~key_is_null(spec)).alias("keys"),
+    ).first()
+    if checks["missing"]:
         ranked.unpersist()
-        raise MissingPrimaryKey(spec.name, int(missing))
+        raise MissingPrimaryKey(spec.name, int(checks["missing"]))
     winners = ranked.where(~key_is_null(spec)).drop("__pending")
-    kept = mark_loaded(winners, loaded_at)
-    raw_out = compact_raw(kept)
+    if state is not None:
+        kept = state.select(*winners.columns)
+        if checks["keys"] <= TOUCHED_SHARE * kept.count():
+            pk = list(spec.primary_key)
+            keys = winners.select(*pk, F.lit(True).alias("__touched"))
+            marked = kept.join(keys, pk, "left")
+            untouched = marked.where(F.col("__touched").isNull()).drop("__touched")
+            touched = marked.where(F.col("__touched")).drop("__touched")
+            winners = untouched.unionByName(dedupe_latest(winners.unionByName(touched), spec))
+        else:
+            winners = dedupe_latest(winners.unionByName(kept), spec)
+    stamped = mark_loaded(winners, loaded_at)
+    raw_out = compact_raw(stamped)
     final_out = apply_cdc_deletes(winners).select(*final_columns(spec))
-    return SyncResult(raw_out, final_out, ranked, kept.select(*typed_state_columns(spec)))
+    return SyncResult(raw_out, final_out, ranked, stamped.select(*typed_state_columns(spec)))
 
 
 class StreamTables:
@@ -148,11 +176,23 @@ class StreamTables:
 
     def publish(self, result: SyncResult, *, loaded_at=None, inputs=(), batch_id=None,
                 info: dict | None = None, before_commit=None) -> int:
-        """Write raw and final as the next version, then commit it."""
+        """Write raw and final as the next version, then commit it.
+
+        The raw version (winners with their typed columns) is written first;
+        the final table is then a projection of those files, so the ranking
+        runs once for both tables.
+        """
         latest = self.store.latest_version()
         version = 1 if latest is None else latest + 1
-        self.store.write("final", version, to_storage(result.final, self.spec))
-        self.store.write("raw", version, result.raw if result.state is None else result.state)
+        if result.state is None:
+            self.store.write("raw", version, result.raw)
+            final = result.final
+        else:
+            self.store.write("raw", version, result.state)
+            written = self.spark.read.parquet(self.store.path("raw", version))
+            final = apply_cdc_deletes(written.select(*winner_columns(self.spec))).select(
+                *final_columns(self.spec))
+        self.store.write("final", version, to_storage(final, self.spec))
         if before_commit is not None:
             before_commit(version)
         self.store.commit(version, stream=self.spec.name, loaded_at=loaded_at, inputs=inputs,

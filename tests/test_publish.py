@@ -107,3 +107,19 @@ def test_raw_appends_are_idempotent(spark, scratch):
     a.append(raw_df(spark, rows(4)), "x")
     a.append(raw_df(spark, rows(3, 10)), "y")
     assert a.read().count() == 7
+
+
+def test_small_batch_ranks_only_its_keys(spark, scratch):
+    base = [record(f"k{i:03d}", {"id": i, "age": i, "updated_at": "2020-01-01T00:00:00Z"}, i) for i in range(200)]
+    batch = [
+        record("upd", {"id": 5, "age": 55, "updated_at": "2020-01-02T00:00:00Z"}, 500),
+        record("del", {"id": 6, "updated_at": "2020-01-02T00:00:00Z", "_cdc_deleted_at": True}, 501),
+        record("old", {"id": 7, "age": 77, "updated_at": "2019-12-31T00:00:00Z"}, 502),
+        record("new", {"id": 999, "age": 9, "updated_at": "2020-01-02T00:00:00Z"}, 503),
+    ]
+    t = StreamTables(VersionedStore(spark, f"{scratch}/t"), USERS)
+    t.sync({"base": raw_df(spark, base)})
+    t.sync({"batch": raw_df(spark, batch)})
+    assert ids(t.final()) == expected_final(spark, base + batch)
+    assert t.raw().count() == 201
+    assert {r["_raw_id"] for r in t.raw().collect()} >= {"upd", "del", "new", "k007"}
