@@ -62,6 +62,10 @@ class SyncResult:
     final: DataFrame
     winners: DataFrame
     state: DataFrame | None = None
+    # True when the winners are not the persisted ranking itself (a kept
+    # state was merged in), so the final table is best taken from the
+    # written raw version instead of recomputing the merge.
+    merged: bool = False
 
     def release(self) -> None:
         self.winners.unpersist()
@@ -138,7 +142,8 @@ def type_and_dedupe(raw: DataFrame, spec: StreamSpec, loaded_at=DEFAULT_SYNC_TIM
     stamped = mark_loaded(winners, loaded_at)
     raw_out = compact_raw(stamped)
     final_out = apply_cdc_deletes(winners).select(*final_columns(spec))
-    return SyncResult(raw_out, final_out, ranked, stamped.select(*typed_state_columns(spec)))
+    return SyncResult(raw_out, final_out, ranked, stamped.select(*typed_state_columns(spec)),
+                      merged=state is not None)
 
 
 class StreamTables:
@@ -184,11 +189,9 @@ class StreamTables:
         """
         latest = self.store.latest_version()
         version = 1 if latest is None else latest + 1
-        if result.state is None:
-            self.store.write("raw", version, result.raw)
-            final = result.final
-        else:
-            self.store.write("raw", version, result.state)
+        self.store.write("raw", version, result.raw if result.state is None else result.state)
+        final = result.final
+        if result.merged:
             written = self.spark.read.parquet(self.store.path("raw", version))
             final = apply_cdc_deletes(written.select(*winner_columns(self.spec))).select(
                 *final_columns(self.spec))
