@@ -530,7 +530,7 @@ def write_partitioned(spark, tables_dir):
     root = new_workspace(spark, "write_partitioned")
     try:
         tables.write_partitioned(result.final, f"{root}/final", [*spec.primary_key, "_extracted_at"])
-        tables.write_partitioned(result.raw, f"{root}/raw", ["_loaded_at"])
+        tables.write_partitioned(result.raw, f"{root}/raw", ["_loaded_at", "_raw_id"])
     finally:
         result.release()
     schema = spark.read.parquet(f"{root}/final").drop("extracted_day").schema

@@ -101,7 +101,9 @@ def write_partitioned(df: DataFrame, path: str, sort_by: list[str],
 
     Range partitioning on (day, sort keys) spreads a large day over many
     tasks while keeping each file's rows in order, so readers can skip files
-    by day and by min/max statistics.
+    by day and by min/max statistics.  The sort keys should end in a unique
+    column (a key or the raw id): rows sharing one range value cannot be
+    split, and a sync stamps all its rows with the same load time.
     """
     with_day = df.withColumn(day_column, utc_date(F.col("_extracted_at")))
     (with_day.repartitionByRange(day_column, *sort_by)

@@ -123,3 +123,39 @@ def test_small_batch_ranks_only_its_keys(spark, scratch):
     assert ids(t.final()) == expected_final(spark, base + batch)
     assert t.raw().count() == 201
     assert {r["_raw_id"] for r in t.raw().collect()} >= {"upd", "del", "new", "k007"}
+
+
+def test_landing_stream_appends_each_line_once_across_restarts(spark, scratch):
+    from keelson.sources.landing import bulk_load
+    from keelson.streaming.stream_sync import LANDING_SCHEMA
+
+    # Landed lines made up for the test: good ones, a cut-off payload, a bad time.
+    lines = [(f"l{i}", f'{{"id": {i}, "updated_at": "2020-01-01T00:00:00Z"}}', "2020-01-01 00:00:00+00", None)
+             for i in range(12)]
+    lines += [("cut", '{"id": 1', "2020-01-01T00:00:00Z", None), ("when", '{"id": 2}', "2020-02-30 00:00:00", "")]
+    landed = f"{scratch}/landed"
+    spark.createDataFrame(lines, LANDING_SCHEMA).repartition(4).write.parquet(landed)
+    raw = RawAppends(spark, f"{scratch}/raw")
+
+    def run(stop_at=None):
+        src = streaming.read_raw_stream(spark, landed, schema=LANDING_SCHEMA, max_files_per_trigger=1)
+        fn = streaming.landing_micro_batch(USERS, raw, f"{scratch}/aside")
+
+        def wrapped(batch, batch_id):
+            fn(batch, batch_id)
+            if batch_id == stop_at:
+                raise Stop()
+
+        q = src.writeStream.foreachBatch(wrapped).option("checkpointLocation", f"{scratch}/ckpt") \
+            .trigger(availableNow=True).start()
+        try:
+            q.awaitTermination()
+        except Exception:
+            pass
+
+    run(stop_at=1)
+    run()
+    accepted, rejected = bulk_load(spark.createDataFrame(lines, LANDING_SCHEMA), USERS)
+    assert sorted(r["_raw_id"] for r in raw.read().collect()) == sorted(r["_raw_id"] for r in accepted.collect())
+    aside = spark.read.parquet(f"{scratch}/aside")
+    assert sorted(r["_raw_id"] for r in aside.collect()) == sorted(r["_raw_id"] for r in rejected.collect())
