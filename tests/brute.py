@@ -106,12 +106,21 @@ def t_number(s):
 
 
 def t_decimal(s, p=38, sc=18):
-    if s is None or not re.fullmatch(NUM, s):
+    m = re.fullmatch(r"([+-]?)([0-9]+)(\.[0-9]+)?(?:[eE]([+-]?[0-9]+))?", s or "")
+    if m is None:
         return None
-    d = decimal.Decimal(s).quantize(decimal.Decimal(1).scaleb(-sc), rounding=decimal.ROUND_HALF_UP)
-    if len(d.as_tuple().digits) > p or abs(d) >= decimal.Decimal(10) ** (p - sc):
+    sign, whole, frac, exp = m.groups()
+    exp = int(exp or 0)
+    digits = whole.lstrip("0")
+    if digits and len(digits) + exp > p - sc:
         return None
-    return d
+    if len(digits) + exp < -(sc + 1) and (digits or not (frac or "").strip(".0")) or exp < -(10 ** 6):
+        return decimal.Decimal(0).quantize(decimal.Decimal(1).scaleb(-sc))
+    with decimal.localcontext(prec=1000):
+        d = decimal.Decimal(sign + whole + (frac or "") + "e" + str(exp))
+        if abs(d) >= decimal.Decimal(10) ** (p - sc):
+            return None
+        return d.quantize(decimal.Decimal(1).scaleb(-sc), rounding=decimal.ROUND_HALF_UP)
 
 
 TRUE = {"true", "t", "yes", "y", "on", "1"}
