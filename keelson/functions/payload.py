@@ -90,17 +90,6 @@ def _kind(v) -> str | None:
     return None if v is None else _KINDS[type(v)]
 
 
-def parse_object(text: str | None):
-    """Parse strict JSON text into a dict, or None when it is not one object."""
-    if text is None:
-        return None
-    try:
-        v = _decoder().decode(text)
-    except (ValueError, RecursionError):
-        return None
-    return v if isinstance(v, dict) else None
-
-
 def read_batch(texts: list, fields: Sequence[tuple[str, bool]]):
     """Read fields from a batch of payloads: (ok list, [values, kinds] per field)."""
     decode = _decoder().decode

@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.functions.casts import cast_column, to_timestamp
 from keelson.operators import dedupe, raw as rawops, reports, typing, validate
 from keelson.plans import replay
 from keelson.plans.store import VersionedStore
-from keelson.plans.sync import DEFAULT_SYNC_TIME, StreamTables, final_columns, type_and_dedupe
+from keelson.plans.sync import DEFAULT_SYNC_TIME, StreamTables, type_and_dedupe
 from keelson.plans.workspace import new_workspace
 from keelson.session import configure
 from keelson.sources import landing, tables, tsv
@@ -147,8 +148,6 @@ def build_row_meta(spark, tables_dir):
 def _typed_field(raw: DataFrame, spec: StreamSpec, name: str, typed_name: str,
                  text_name: str, *, decimal=None) -> DataFrame:
     col = spec.column(name)
-    from keelson.functions.casts import cast_column
-
     t = typing.field_texts(copies_agree(raw), spec, [name])
     value = cast_column(col.declared_type, F.col(f"{name}_text"), F.col(f"{name}_kind"),
                         decimal=decimal)
@@ -210,8 +209,6 @@ def type_string_columns(spark, tables_dir):
 
 def type_timestamp_columns(spark, tables_dir):
     """Every timestamp field of both streams as a UTC timestamp."""
-    from keelson.functions.casts import to_timestamp
-
     parts = []
     for name in (USERS, MEMBERSHIPS):
         spec, raw = stream(spark, tables_dir, name)

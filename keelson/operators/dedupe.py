@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from keelson.spec import RAW_COLUMNS, StreamSpec
 
-ORDER = "__order"
 WIN = "__win"
 
 

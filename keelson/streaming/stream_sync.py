@@ -14,13 +14,13 @@ rewrites it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from keelson.plans.sync import DEFAULT_SYNC_TIME, StreamTables
-from keelson.sources.landing import accepted_rows, with_line_checks, quarantined_rows
+from keelson.sources.landing import accepted_rows, quarantined_rows, with_line_checks
 from keelson.sources.tables import RawAppends
 from keelson.spec import RAW_SCHEMA, StreamSpec
-from pyspark.sql import types as T
 
 LANDING_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in RAW_SCHEMA.names])
 
