@@ -128,10 +128,10 @@ def load_catalog(stream_specs: DataFrame, stream_columns: DataFrame) -> dict[str
     to the driver is bounded.  Copies of a column row are collapsed.
     """
     cols: dict[str, dict[int, ColumnSpec]] = {}
-    for r in stream_columns.dropDuplicates(["stream_name", "column_order"]).collect():
-        cols.setdefault(r["stream_name"], {})[int(r["column_order"])] = ColumnSpec(
+    for r in stream_columns.collect():
+        cols.setdefault(r["stream_name"], {}).setdefault(int(r["column_order"]), ColumnSpec(
             r["column_name"], r["declared_type"], bool(r["nullable"]), r["description"] or ""
-        )
+        ))
     specs = {}
     for r in stream_specs.collect():
         ordered = tuple(c for _, c in sorted(cols.get(r["stream_name"], {}).items()))
