@@ -47,15 +47,16 @@ def to_number(txt: Column) -> Column:
 def to_decimal(txt: Column, precision: int, scale: int) -> Column:
     """Exact decimal; extra fraction digits round half away from zero.
 
-    A value below 10^-(scale + 1) rounds to zero; it is recognised from its
-    digits and exponent, because the cast itself gives up on exponents beyond
-    the 32-bit range.
+    A zero mantissa, or a value below 10^-(scale + 1), gives zero; both are
+    recognised from the digits and the exponent, because the cast itself
+    gives up on exponents beyond the 32-bit range.
     """
     whole = F.regexp_replace(F.regexp_extract(txt, r"^[+-]?([0-9]+)", 1), r"^0+", "")
     exponent = F.regexp_extract(txt, r"[eE]([+-]?[0-9]+)$", 1)
+    zero = ~F.regexp_replace(txt, r"[eE].*$", "").rlike("[1-9]")
     tiny = (exponent != "") & (
         F.length(whole).cast("double") + exponent.cast("double") < F.lit(-(scale + 1)))
-    value = F.when(tiny, F.lit(0).cast(f"decimal({precision},{scale})")).otherwise(
+    value = F.when(zero | tiny, F.lit(0).cast(f"decimal({precision},{scale})")).otherwise(
         txt.try_cast(f"decimal({precision},{scale})"))
     return F.when(txt.rlike(NUMBER_TEXT), value)
 

@@ -24,12 +24,7 @@ SPARK_TYPES = {
     "json": "variant",
 }
 
-# Types of the typed columns inside a sync.  Nested JSON is carried as JSON
-# text, which keeps digits as written and can be ordered and grouped.
-WORKING_TYPES = dict(SPARK_TYPES, json="string")
-
 META_TYPE = "struct<errors:array<string>>"
-META_COLUMNS = ("_meta", "_raw_id", "_extracted_at")
 RAW_COLUMNS = ("_raw_id", "_data", "_extracted_at", "_loaded_at")
 
 RAW_SCHEMA = T.StructType(
@@ -59,6 +54,8 @@ class ColumnSpec:
 
     @property
     def working_type(self) -> str:
+        """Type inside a sync: nested JSON stays JSON text, which keeps digits as
+        written and, unlike variant, can be ordered and grouped."""
         if self.declared_type == "json":
             return "string"
         return self.spark_type

@@ -112,6 +112,8 @@ def t_decimal(s, p=38, sc=18):
     sign, whole, frac, exp = m.groups()
     exp = int(exp or 0)
     digits = whole.lstrip("0")
+    if not re.search("[1-9]", whole + (frac or "")):
+        return decimal.Decimal(0).quantize(decimal.Decimal(1).scaleb(-sc))
     if digits and len(digits) + exp > p - sc:
         return None
     if len(digits) + exp < -(sc + 1) and (digits or not (frac or "").strip(".0")) or exp < -(10 ** 6):

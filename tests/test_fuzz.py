@@ -46,7 +46,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,cast,model", CASES, ids=[c[0] for c in CASES])
 def test_casts_agree_with_model(spark, name, cast, model):
-    values = texts(hash(name) % 1000, 3000)
+    values = texts(sum(map(ord, name)), 3000) + texts(7, 3000)
     df = spark.createDataFrame([(v,) for v in values], "t string")
     got = [r[0] for r in df.select(cast(F.col("t"))).collect()]
     bad = [(v, g, model(v)) for v, g in zip(values, got) if g != model(v)]
