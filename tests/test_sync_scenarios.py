@@ -221,3 +221,41 @@ def test_delete_step_as_a_join_matches_the_flag(spark):
     by_join = sorted(r["_raw_id"] for r in apply_cdc_deletes_by_keys(
         winners.drop("_is_delete"), tombstone_keys(winners, USERS), USERS).collect())
     assert by_flag == by_join == ["d", "e"]
+
+
+def test_number_precision(spark):
+    texts = ["1234567890", "1.234567890", "12345678.90", "0.0000000000001", "1.0000000000000001"]
+    rows = [record(f"r{i}", f'{{"id": {i}, "ltv": {t}, "updated_at": "{cursor(1, i)}"}}', i)
+            for i, t in enumerate(texts)]
+    final = by_key(type_and_dedupe(raw_df(spark, rows), USERS).final.collect(), "id")
+    assert [final[i]["ltv"] for i in range(5)] == [1234567890.0, 1.23456789, 12345678.9, 1e-13, 1.0]
+    exact = by_key(type_and_dedupe(raw_df(spark, rows), USERS.with_decimal("ltv", 38, 18)).final.collect(), "id")
+    assert str(exact[4]["ltv"]) == "1.000000000000000100"
+
+
+def test_one_million_generated_rows_and_a_reload(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from keelson.operators.raw import reassign_pending_ids
+
+    n = 1_000_000
+    ids = spark.range(n)
+    age = F.when(F.col("id") % 100000 == 0, F.lit('"forty"')).otherwise((F.col("id") % 90).cast("string"))
+    raw = ids.select(
+        F.format_string("r%012d", "id").alias("_raw_id"),
+        F.format_string('{"id": %d, "first_name": "n%d", "age": %s, "updated_at": "2020-01-01T00:00:00Z"}',
+                        "id", "id", age).alias("_data"),
+        F.timestamp_seconds(F.lit(1_600_000_000)).alias("_extracted_at"),
+        F.lit(None).cast("timestamp").alias("_loaded_at"),
+    )
+    raw.write.parquet(f"{scratch}/file")
+    landed = spark.read.parquet(f"{scratch}/file")
+    t = StreamTables(VersionedStore(spark, f"{scratch}/t"), USERS)
+    t.sync({"first": landed})
+    counts = t.final().agg(F.count(F.lit(1)).alias("n"), F.count_if(F.size("_meta.errors") > 0).alias("e")).first()
+    assert (counts["n"], counts["e"]) == (n, 10)
+    reassign_pending_ids(landed).write.parquet(f"{scratch}/again")
+    t.sync({"second": spark.read.parquet(f"{scratch}/again")})
+    counts = t.final().agg(F.count(F.lit(1)).alias("n"), F.count_if(F.size("_meta.errors") > 0).alias("e")).first()
+    assert (counts["n"], counts["e"]) == (n, 10)
+    assert t.raw().count() == n
