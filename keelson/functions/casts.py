@@ -55,7 +55,7 @@ def to_decimal(txt: Column, precision: int, scale: int) -> Column:
     exponent = F.regexp_extract(txt, r"[eE]([+-]?[0-9]+)$", 1)
     zero = ~F.regexp_replace(txt, r"[eE].*$", "").rlike("[1-9]")
     tiny = (exponent != "") & (
-        F.length(whole).cast("double") + exponent.cast("double") < F.lit(-(scale + 1)))
+        F.length(whole).cast("double") + exponent.try_cast("double") < F.lit(-(scale + 1)))
     value = F.when(zero | tiny, F.lit(0).cast(f"decimal({precision},{scale})")).otherwise(
         txt.try_cast(f"decimal({precision},{scale})"))
     return F.when(txt.rlike(NUMBER_TEXT), value)
