@@ -115,8 +115,16 @@ def type_and_dedupe(raw: DataFrame, spec: StreamSpec, loaded_at=DEFAULT_SYNC_TIM
     shuffles only ids and row hashes, and the collapse runs only when needed.
     """
     raw = raw.select(*RAW_COLUMNS)
-    every = raw if state is None else raw.unionByName(state.select(*RAW_COLUMNS))
-    if has_conflicting_copies(every):
+    if state is None:
+        collapse = has_conflicting_copies(raw)
+    else:
+        # Kept raw ids are unique, so copies can only come from the new rows:
+        # among themselves, or a new row under an id already kept (read from
+        # the state's id column alone).
+        collapse = has_conflicting_copies(raw) or not (
+            raw.select("_raw_id").join(state.select("_raw_id"), "_raw_id", "left_semi").isEmpty())
+    if collapse:
+        every = raw if state is None else raw.unionByName(state.select(*RAW_COLUMNS))
         raw, state = drop_repeated_deliveries(every), None
     typed = type_records(raw, spec, keep_raw=True)
     ranked = rank_latest(typed, spec, count_pending=True).persist(StorageLevel.MEMORY_AND_DISK)

@@ -159,3 +159,21 @@ def test_landing_stream_appends_each_line_once_across_restarts(spark, scratch):
     assert sorted(r["_raw_id"] for r in raw.read().collect()) == sorted(r["_raw_id"] for r in accepted.collect())
     aside = spark.read.parquet(f"{scratch}/aside")
     assert sorted(r["_raw_id"] for r in aside.collect()) == sorted(r["_raw_id"] for r in rejected.collect())
+
+
+def test_record_sent_again_under_a_kept_id(spark, scratch):
+    import datetime as dt
+
+    t = StreamTables(VersionedStore(spark, f"{scratch}/t"), USERS)
+    first = record("x", {"id": 1, "age": 1, "updated_at": "2020-01-01T00:00:00Z"}, 1)
+    t.sync({"a": raw_df(spark, [first, record("y", {"id": 2, "age": 5}, 2)])}, loaded_at=dt.datetime(2021, 1, 1))
+    # The same record delivered again: the kept, loaded copy stays.
+    t.sync({"b": raw_df(spark, [first])}, loaded_at=dt.datetime(2022, 1, 1))
+    raw = {r["_raw_id"]: r for r in t.raw().collect()}
+    assert sorted(raw) == ["x", "y"] and raw["x"]["_loaded_at"].year == 2021
+    # A different record under the kept id: the greatest row stays.
+    other = record("x", {"id": 1, "age": 2, "updated_at": "2020-01-01T00:00:00Z"}, 1)
+    t.sync({"c": raw_df(spark, [other])})
+    final = {r["id"]: r["age"] for r in t.final().collect()}
+    assert final == {1: 2, 2: 5}
+    assert sorted(r["_raw_id"] for r in t.raw().collect()) == ["x", "y"]
