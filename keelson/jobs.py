@@ -341,7 +341,7 @@ def table_counts(spark, tables_dir):
 def run_stream_sync(spark, tables_dir, name: str, *, job: str | None = None) -> StreamTables:
     """Sync a stream's whole raw table into a fresh versioned target."""
     spec, raw = stream(spark, tables_dir, name)
-    tables = StreamTables(VersionedStore(spark, new_workspace(spark, job or f"{name}_sync")), spec, raw)
+    tables = StreamTables(VersionedStore(spark, new_workspace(spark, job or f"{name}_sync"), new=True), spec, raw)
     tables.sync(None, loaded_at=DEFAULT_SYNC_TIME)
     return tables
 
@@ -479,7 +479,7 @@ def users_bulk_load_and_sync(spark, tables_dir):
     rejected.write.mode("overwrite").parquet(f"{root}/quarantine")
     appends = tables.RawAppends(spark, f"{root}/appends")
     appends.append(accepted, "user_landing")
-    target = StreamTables(VersionedStore(spark, f"{root}/users"), spec, raw)
+    target = StreamTables(VersionedStore(spark, f"{root}/users", new=True), spec, raw)
     target.sync({"user_landing": appends.read()}, loaded_at=DEFAULT_SYNC_TIME)
     return target.final()
 
@@ -546,7 +546,7 @@ def export_raw_tsv(spark, tables_dir):
 
 def _daily(spark, tables_dir, name):
     spec, raw = stream(spark, tables_dir, name)
-    target = StreamTables(VersionedStore(spark, new_workspace(spark, f"{name}_daily_syncs")), spec)
+    target = StreamTables(VersionedStore(spark, new_workspace(spark, f"{name}_daily_syncs"), new=True), spec)
     replay.daily_syncs(target, raw)
     return target.final()
 
@@ -585,7 +585,7 @@ def sync_all_streams(spark, tables_dir):
     root = new_workspace(spark, "sync_all_streams")
     parts = []
     for s in specs.values():
-        target = StreamTables(VersionedStore(spark, f"{root}/{s.name}"), s,
+        target = StreamTables(VersionedStore(spark, f"{root}/{s.name}", new=True), s,
                               table(spark, tables_dir, s.raw_table))
         try:
             target.sync(None, loaded_at=DEFAULT_SYNC_TIME)

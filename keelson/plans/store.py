@@ -48,10 +48,12 @@ def _v(version: int) -> str:
 
 
 class VersionedStore:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, *, new: bool = False):
+        """``new=True`` states that ``root`` was just made for this store, so
+        there are no commits to read."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self._commits: list[dict] | None = None
+        self._commits: list[dict] | None = [] if new else None
 
     def path(self, table: str, version: int) -> str:
         return f"{self.root}/{table}/{_v(version)}"

@@ -41,7 +41,7 @@ from keelson.operators.dedupe import (
     key_is_null,
     rank_latest,
 )
-from keelson.operators.raw import mark_loaded, select_pending
+from keelson.operators.raw import mark_loaded
 from keelson.operators.typing import type_records
 from keelson.operators.validate import MissingPrimaryKey
 from keelson.plans.store import VersionedStore, from_storage, to_storage
@@ -62,6 +62,7 @@ class SyncResult:
     final: DataFrame
     winners: DataFrame
     state: DataFrame | None = None
+    pending: int = 0
     # True when the winners are not the persisted ranking itself (a kept
     # state was merged in), so the final table is best taken from the
     # written raw version instead of recomputing the merge.
@@ -131,6 +132,7 @@ def type_and_dedupe(raw: DataFrame, spec: StreamSpec, loaded_at=DEFAULT_SYNC_TIM
     checks = ranked.agg(
         F.sum(F.when(key_is_null(spec), F.col("__pending"))).alias("missing"),
         F.count_if(~key_is_null(spec)).alias("keys"),
+        F.sum("__pending").alias("pending"),
     ).first()
     if checks["missing"]:
         ranked.unpersist()
@@ -151,7 +153,7 @@ def type_and_dedupe(raw: DataFrame, spec: StreamSpec, loaded_at=DEFAULT_SYNC_TIM
     raw_out = compact_raw(stamped)
     final_out = apply_cdc_deletes(winners).select(*final_columns(spec))
     return SyncResult(raw_out, final_out, ranked, stamped.select(*typed_state_columns(spec)),
-                      merged=state is not None)
+                      pending=int(checks["pending"] or 0), merged=state is not None)
 
 
 class StreamTables:
@@ -223,9 +225,8 @@ class StreamTables:
         consumed = self.store.consumed_inputs()
         fresh = {k: v for k, v in (batches or {}).items() if k not in consumed}
         current = self.state()
-        if current is None and not fresh:
-            return None
-        if not fresh and select_pending(current).isEmpty():
+        if not fresh and (current is None or has_typed_state(current, self.spec)):
+            # A published raw version holds only loaded rows: nothing is pending.
             return None
         new = [b.select(*RAW_COLUMNS) for b in fresh.values()]
         state = None
@@ -239,6 +240,9 @@ class StreamTables:
         for p in new[1:]:
             raw = raw.unionByName(p)
         result = type_and_dedupe(raw, self.spec, loaded_at, state=state)
+        if not fresh and result.pending == 0:
+            result.release()
+            return None
         try:
             return self.publish(result, loaded_at=loaded_at, inputs=consumed | set(fresh),
                                 batch_id=batch_id, before_commit=before_commit)
