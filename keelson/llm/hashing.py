@@ -69,6 +69,14 @@ def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return words, np.concatenate([[0], np.searchsorted(start, ends)]).astype(np.int64)
 
 
+def rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """Hash of the ``width`` bytes that start at every place."""
+    up, down = _Powers.of(len(data) + 1)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[data] * up[: len(data)], out=total[1:])
+    return mix((total[width:] - total[:-width]) * down[: len(data) - width + 1])
+
+
 def shingle_hashes(texts: Sequence[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the runs of ``width`` words of every text, and each text's first index.
 

@@ -13,9 +13,9 @@ pair (one sub-key of each collection) is the key of one table.  That makes
    collide, so only the shared ones are combined with the second collection.
 3. In every table bucket the members are compared with one central member.
    The similarity is always confirmed on the full shingle sets.
-4. Buckets that still hold several components are settled exactly: members
-   are compared across components, unless the shingles that a document shares
-   with no other contested document already rule the link out.
+4. Buckets that still hold several components are settled exactly: their
+   members meet across components on their rarest shingles, one of which any
+   similar pair must share.
 5. Components of all confirmed links give each document its class.
 
 Nothing is capped: the cost of a bucket grows with its unsettled members, not
@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.llm.graph import connected_components
@@ -181,33 +181,42 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
 
 
 def _across_components(members: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
-    """Confirmed links between members of one bucket in different components.
+    """Confirmed links between contested documents of different components.
 
-    A document's *own* shingles occur in no other contested document.  With
-    ``n`` shingles of which ``own`` are its own, it shares at most ``n - own``
-    with any other, which bounds the similarity from above.
+    To be similar enough to a partner of at least ``smallest`` shingles, a
+    document must share one of its rarest shingles with it: all but the number
+    that the two may differ in.  Documents meet on those only, and the places of
+    the common shingle in both orders bound how many others they can share.
     """
-    ids = work.keep(members.select("id").distinct(), "ids")
-    sets = texts.join(ids, "id", "left_semi").mapInArrow(_shingle_sets, f"id {dict(texts.dtypes)['id']}, shingles array<long>")
-    own = (sets.dropDuplicates(["id"]).select("id", F.explode("shingles").alias("shingle"))
-           .groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id"))
-           .where("n = 1").groupBy("id").agg(F.count("*").alias("own")))
-    known = work.keep(members.join(work.keep(own, "own"), "id", "left").fillna(0, ["own"]), "known")
-
-    def possible(own_a, n_a, own_b, n_b):
-        most = F.least(n_a - own_a, n_b - own_b)
-        return most * 100 >= (n_a + n_b - most) * SIMILARITY_PERCENT
-
     c = F.col
-    # The best partner has as few shingles as the bucket allows, and none of its own.
-    best = F.greatest(c("smallest"), c("n_shingles") - c("own"))
-    alive = work.keep(known.where(possible(c("own"), c("n_shingles"), F.lit(0), best)), "alive")
-    a = alive.select("bucket", *[c(x).alias(f"{x}_a") for x in ("id", "n_shingles", "own", "component")])
-    b = alive.select("bucket", *[c(x).alias(f"{x}_b") for x in ("id", "n_shingles", "own", "component")])
-    pairs = a.join(b, "bucket").where(
-        (c("id_a") < c("id_b")) & (c("component_a") != c("component_b"))
-        & possible(c("own_a"), c("n_shingles_a"), c("own_b"), c("n_shingles_b")))
-    return _confirmed(pairs.select(c("id_a").alias("a"), c("id_b").alias("b")), texts, work)
+    share = SIMILARITY_PERCENT / (100 + SIMILARITY_PERCENT)  # of both sizes, that two similar sets have in common
+    docs = work.keep(members.groupBy("id", "n_shingles", "component").agg(F.min("smallest").alias("smallest")), "contested")
+    each = work.keep(
+        texts.join(docs, "id", "left_semi").mapInArrow(_shingle_sets, f"id {dict(texts.dtypes)['id']}, shingles array<long>")
+        .dropDuplicates(["id"]).select("id", F.explode("shingles").alias("shingle")), "shingles")
+    common = work.keep(each.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1"), "common")
+    by_rarity = Window.partitionBy("id").orderBy("holders", "shingle")
+    # Shingles of one holder come first in the order; they take places but join nothing.
+    ordered = (each.join(common, "shingle")
+               .select("id", "shingle", F.row_number().over(by_rarity).alias("rank"),
+                       F.count("*").over(Window.partitionBy("id")).alias("shared"))
+               .join(docs, "id")
+               .select("id", "shingle", "component", "n_shingles", (c("n_shingles") - c("shared") + c("rank")).alias("place"), "smallest"))
+    prefix = work.keep(ordered.where(c("place") <= c("n_shingles") - F.ceil(share * (c("n_shingles") + c("smallest")) - 1e-6) + 1)
+                       .drop("smallest"), "prefix")
+    # Of two components, one at least is not the shingle's largest: start from those.
+    largest = work.keep(
+        prefix.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle")
+        .agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("components"))
+        .where("components > 1").select("shingle", c("top.component").alias("largest")), "largest")
+    met = work.keep(prefix.join(largest, "shingle"), "met")
+    a = met.where("component <> largest").select("shingle", *[c(x).alias(f"{x}_a") for x in ("id", "component", "n_shingles", "place")])
+    b = met.select("shingle", "largest", *[c(x).alias(f"{x}_b") for x in ("id", "component", "n_shingles", "place")])
+    most = 1 + F.least(c("n_shingles_a") - c("place_a"), c("n_shingles_b") - c("place_b"))
+    pairs = a.join(b, "shingle").where(
+        (c("component_a") != c("component_b")) & ((c("id_a") < c("id_b")) | (c("component_b") == c("largest")))
+        & (most >= share * (c("n_shingles_a") + c("n_shingles_b")) - 1e-6))
+    return _confirmed(pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")), texts, work)
 
 
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
