@@ -270,7 +270,7 @@ def repeated_spans(texts: DataFrame, work: Workspace, sorted_classes: int = SORT
     place = F.xxhash64("digest", "at")
     repeated = work.keep(found.select("anchor", place.alias("place")).groupBy("anchor")
                          .agg(F.min("place").alias("low"), F.max("place").alias("high")).where("low <> high").select("anchor"), "repeated")
-    wanted = work.keep(found.join(repeated, "anchor").distinct().groupBy("digest").agg(F.collect_list(F.struct("at", "anchor")).alias("places")), "wanted")
+    wanted = work.keep(found.join(repeated, "anchor").groupBy("digest").agg(F.collect_set(F.struct("at", "anchor")).alias("places")), "wanted")
     contexts = work.keep(
         texts.join(wanted, "digest").select("digest", "octets", "places")
         .mapInArrow(_context_rows, "digest binary, at long, anchor long, left binary, right binary")
