@@ -14,13 +14,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text accepted by each type, anchored at both ends.
-INTEGER_TEXT = r"^-?[0-9]+$"
-WIDE_INTEGER_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
-NUMBER_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-# Date, optional time with up to 6 fraction digits, optional Z or +hh:mm.
+# \z is the very end; $ would also stand before a final line break.
+INTEGER_TEXT = r"^-?[0-9]+\z"
+WIDE_INTEGER_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
+NUMBER_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+# Date, optional time with a fraction, optional Z or +hh:mm.
 TIMESTAMP_TEXT = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
-    r"(?:[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?)(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"(?:[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?)(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
 # Boolean words, compared in lower case after trimming white space.
 TRUE_WORDS = ["true", "t", "yes", "y", "on", "1"]
@@ -52,7 +53,7 @@ def to_decimal(txt: Column, precision: int, scale: int) -> Column:
     gives up on exponents beyond the 32-bit range.
     """
     whole = F.regexp_replace(F.regexp_extract(txt, r"^[+-]?([0-9]+)", 1), r"^0+", "")
-    exponent = F.regexp_extract(txt, r"[eE]([+-]?[0-9]+)$", 1)
+    exponent = F.regexp_extract(txt, r"[eE]([+-]?[0-9]+)\z", 1)
     zero = ~F.regexp_replace(txt, r"[eE].*$", "").rlike("[1-9]")
     tiny = (exponent != "") & (
         F.length(whole).cast("double") + exponent.try_cast("double") < F.lit(-(scale + 1)))
@@ -89,16 +90,22 @@ def _iso_timestamp(txt: Column, pattern: str) -> Column:
         .when(zoned, txt)
         .otherwise(F.concat(txt, F.lit("Z")))
     )
+    # Fractions beyond microseconds are cut off.
+    canonical = F.when(F.length(txt) > 26, F.regexp_replace(canonical, r"(\.[0-9]{6})[0-9]+", "$1")).otherwise(canonical)
     return F.when(txt.rlike(pattern), canonical.try_cast("timestamp"))
 
 
-def to_timestamp(txt: Column, formats: tuple[str, ...] = ()) -> Column:
+def to_timestamp(txt: Column, formats: tuple[str, ...] = (), *, fraction_digits: int | None = None) -> Column:
     """UTC timestamp of ISO-8601 text; zone-less text is UTC, a date is midnight.
 
     ``formats`` are extra datetime patterns tried, in order, on text that is
-    not ISO-8601 (read in UTC).
+    not ISO-8601 (read in UTC).  Fractions of any length are read to the
+    microsecond, unless ``fraction_digits`` rejects longer ones.
     """
-    ts = _iso_timestamp(txt, TIMESTAMP_TEXT)
+    pattern = TIMESTAMP_TEXT
+    if fraction_digits is not None:
+        pattern = pattern.replace(r"\.[0-9]+", rf"\.[0-9]{{1,{fraction_digits}}}")
+    ts = _iso_timestamp(txt, pattern)
     for fmt in formats:
         ts = F.coalesce(ts, F.try_to_timestamp(F.concat(txt, F.lit(" +0000")), F.lit(fmt + " Z")))
     return ts
@@ -108,7 +115,7 @@ def to_timestamp(txt: Column, formats: tuple[str, ...] = ()) -> Column:
 # longer, and the zone may also be written +hh.
 LANDED_TIMESTAMP_TEXT = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
-    r"[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,9})?)(Z|[+-][0-9]{2}(?::[0-9]{2})?)?$"
+    r"[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?)(Z|[+-][0-9]{2}(?::[0-9]{2})?)?\z"
 )
 
 

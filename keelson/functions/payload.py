@@ -25,6 +25,7 @@ from __future__ import annotations
 import json
 import re
 import sys
+import uuid
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -63,24 +64,45 @@ def _quote(s: str) -> str:
     return json.dumps(s, ensure_ascii=False)
 
 
+_WORDS = {True: "true", False: "false", None: "null"}
+
+
+class _Text(str):
+    """JSON text that is ready to be written."""
+
+
 def _dump(v) -> str:
-    """Compact JSON text: keys in payload order, numbers as written."""
-    t = type(v)
-    if t is _Number:
-        return str.__str__(v)
-    if t is str:
-        return _quote(v)
-    if t is dict:
-        return "{" + ",".join(_quote(k) + ":" + _dump(x) for k, x in v.items()) + "}"
-    if t is list:
-        return "[" + ",".join(_dump(x) for x in v) + "]"
-    if v is True:
-        return "true"
-    if v is False:
-        return "false"
-    if v is None:
-        return "null"
-    return json.dumps(v, ensure_ascii=False)
+    """Compact JSON text: keys in payload order, numbers as written, any depth."""
+    out, todo = [], [v]
+    while todo:
+        v = todo.pop()
+        t = type(v)
+        if t is _Number or t is _Text:
+            out.append(str.__str__(v))
+        elif t is str:
+            out.append(_quote(v))
+        elif t is dict:
+            parts = [_Text("{")]
+            for k, x in v.items():
+                parts += [_Text(_quote(k) + ":"), x, _Text(",")]
+            todo += reversed([*(parts[:-1] if v else parts), _Text("}")])
+        elif t is list:
+            parts = [_Text("[")]
+            for x in v:
+                parts += [x, _Text(",")]
+            todo += reversed([*(parts[:-1] if v else parts), _Text("]")])
+        else:
+            out.append(_WORDS[v])
+    return "".join(out)
+
+
+def _strings(values: list) -> pa.Array:
+    """Arrow strings; half of a surrogate pair, as a cut-off emoji leaves, becomes U+FFFD."""
+    try:
+        return pa.array(values, pa.string())
+    except UnicodeEncodeError:
+        whole = (v and v.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace") for v in values)
+        return pa.array(list(whole), pa.string())
 
 
 _KINDS = {_Number: "n", str: "s", bool: "b", dict: "o", list: "a"}
@@ -153,7 +175,7 @@ def field_reader(fields: Sequence[tuple[str, bool]]):
         ok, values, kinds = read_batch(data.to_pylist(), fields)
         arrays = [pa.array(ok, pa.bool_())]
         for v, k in zip(values, kinds):
-            arrays += [pa.array(v, pa.string()), pa.array(k, pa.string())]
+            arrays += [_strings(v), pa.array(k, pa.string())]
         return pa.StructArray.from_arrays(arrays, names=names)
 
     return read_payload_fields
@@ -167,15 +189,16 @@ def read_fields(data: Column, fields: Sequence[tuple[str, bool]]) -> Column:
 def lenient_json(data: Column) -> Column:
     """Standard JSON text of a leniently written payload, or NULL.
 
-    Object keys may be bare and strings single-quoted.  Wrapping the text in
-    ``[...]`` makes Spark's parser reject anything after the first value
-    (trailing words, a second value) as well as cut-off values; exactly one
-    element must come back.
+    Object keys may be bare and strings single-quoted.  The text is read as the
+    first element of an array whose second is a marker.  Only if both come back,
+    and nothing else, was the text one whole value with nothing after it.
     """
+    marker = uuid.uuid4().hex  # no text can hold it
     arr = F.from_json(
-        F.concat(F.lit("["), data, F.lit("]")),
+        F.concat(F.lit("["), data, F.lit(f',"{marker}"]')),
         "array<variant>",
         {"allowUnquotedFieldNames": "true", "allowSingleQuotes": "true",
          "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"},
     )
-    return F.when(F.size(arr) == 1, F.to_json(F.element_at(arr, 1)))
+    return F.when(
+        (F.size(arr) == 2) & (F.to_json(F.get(arr, 1)) == f'"{marker}"'), F.to_json(F.get(arr, 0)))

@@ -9,7 +9,7 @@ them under ``spark.checkpoint.dir`` and return what a reader then sees.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.casts import cast_column, to_timestamp
@@ -218,7 +218,7 @@ def type_timestamp_columns(spark, tables_dir):
             txt = F.col(f"{f}_text")
             parts.append(t.select(
                 F.lit(name).alias("stream_name"), "_raw_id", F.lit(f).alias("field"),
-                txt.alias("ts_text"), to_timestamp(txt).alias("ts"),
+                txt.alias("ts_text"), to_timestamp(txt, fraction_digits=6).alias("ts"),
             ))
     out = parts[0]
     for p in parts[1:]:
@@ -574,6 +574,41 @@ def users_publish_sync(spark, tables_dir):
     return reader.final()
 
 
+def orphan_memberships(spark, tables_dir):
+    """Live memberships without a live user, with what became of the user."""
+    users = run_stream_sync(spark, tables_dir, USERS, job="orphan_memberships-users").state()
+    found = run_stream_sync(spark, tables_dir, MEMBERSHIPS, job="orphan_memberships").final()
+    users = users.select(F.col("id").alias("user_id"), "_is_delete", F.col("_extracted_at").alias("user_deleted_at"))
+    return (found.select("user_id", "group_code", "_raw_id").join(users, "user_id", "left")
+            .where(F.coalesce("_is_delete", F.lit(True)))
+            .select("user_id", "group_code", "_raw_id",
+                    F.when(F.col("_is_delete"), "deleted").otherwise("unknown").alias("user_state"), "user_deleted_at"))
+
+
+def users_version_history(spark, tables_dir):
+    """Every version of every users key, with the period in which it was valid.
+
+    The version after one is looked up within its month, and for the last of a
+    month among the first ones of the key's later months, so the versions of a
+    hot key are spread over many tasks."""
+    spec, raw = stream(spark, tables_dir, USERS)
+    typed = typing.type_records(copies_agree(raw), spec).where(~dedupe.key_is_null(spec))
+    pk, cursor = list(spec.primary_key), F.col(spec.cursor)
+    rest = [c for c in typed.columns if c not in (*pk, spec.cursor)]
+    versions = (typed.groupBy(*pk, spec.cursor).agg(F.max_by(F.struct(*rest), dedupe.version_order(spec)).alias("version"))
+                .withColumn("month", F.date_trunc("month", cursor)))
+    months = versions.groupBy(*pk, "month").agg(F.min(cursor).alias("first"))
+    months = months.select(*pk, F.col("month").alias("of_month"), F.lead("first").over(
+        Window.partitionBy(*pk).orderBy(F.asc_nulls_first("month"))).alias("later"))
+    within = F.lead(cursor).over(Window.partitionBy(*pk, "month").orderBy(spec.cursor))
+    joined = versions.withColumn("next", within).join(months.withColumnsRenamed({k: f"of_{k}" for k in pk}), [
+        *[F.col(k) == F.col(f"of_{k}") for k in pk], F.col("month").eqNullSafe(F.col("of_month"))])
+    return joined.where(~F.col("version._is_delete")).select(
+        *[c if c in pk else F.col(f"version.{c}").alias(c) for c in spec.column_names if c != spec.cursor],
+        cursor.alias("valid_from"), F.coalesce("next", "later").alias("valid_to"),
+        *[F.col(f"version.{c}").alias(c) for c in ("_meta", "_raw_id", "_extracted_at")])
+
+
 def sync_all_streams(spark, tables_dir):
     """Sync every stream in the catalog; table sizes per stream.
 
@@ -614,7 +649,7 @@ def _stream_sync(spark, tables_dir, name):
     spec, _ = stream(spark, tables_dir, name)
     root = new_workspace(spark, f"{name}_stream_sync")
     target = StreamTables(VersionedStore(spark, f"{root}/tables"), spec)
-    source = streaming.read_raw_stream(spark, tables_dir, files=f"{spec.raw_table}.parquet")
+    source = streaming.read_raw_stream(spark, f"{tables_dir.rstrip('/')}/{spec.raw_table}.parquet")
     streaming.stream_sync(source, target, f"{root}/checkpoint").awaitTermination()
     return target.final()
 
@@ -633,7 +668,7 @@ def landing_stream_load(spark, tables_dir):
     """The landed users file read as a stream: accepted lines appended to raw."""
     spec, _ = stream(spark, tables_dir, USERS)
     root = new_workspace(spark, "landing_stream_load")
-    source = streaming.read_raw_stream(spark, tables_dir, files="user_landing.parquet",
+    source = streaming.read_raw_stream(spark, f"{tables_dir.rstrip('/')}/user_landing.parquet",
                                        schema=streaming.LANDING_SCHEMA)
     appends = tables.RawAppends(spark, f"{root}/raw")
     streaming.stream_landing_load(source, spec, appends, f"{root}/quarantine",

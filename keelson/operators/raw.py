@@ -81,7 +81,3 @@ def append_raw(payloads: DataFrame, extracted_at, data_col: str = "_data") -> Da
         as_timestamp(extracted_at).alias("_extracted_at"),
         F.lit(None).cast("timestamp").alias("_loaded_at"),
     )
-
-
-def raw_columns(df: DataFrame) -> DataFrame:
-    return df.select(*RAW_COLUMNS)

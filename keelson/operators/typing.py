@@ -35,15 +35,13 @@ def _kind(i: int) -> Column:
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over the session's cores before reading payloads.
 
-    Reading payloads is the CPU-heavy step.  Large inputs arrive in many file
-    splits and are left alone; an input with fewer partitions than the
-    session's default parallelism (a single small file, say) is
-    redistributed round-robin so every core takes a share.
+    Reading payloads is the CPU-heavy step.  Tables of many files are read by
+    many tasks and are left alone.  One file can be a single row group, and so
+    a single task: a table of fewer files than the session has cores is
+    redistributed round-robin.  Listing the files runs no job.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(cores) if 0 < len(df.inputFiles()) < cores else df
 
 
 def with_payload(raw: DataFrame, spec: StreamSpec, *, json_as_text: bool = True,

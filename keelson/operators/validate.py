@@ -45,12 +45,6 @@ def validate_primary_keys(raw: DataFrame, spec: StreamSpec) -> DataFrame:
     ).withColumn("passed", F.col("missing_key_rows") == 0)
 
 
-def require_primary_keys(raw: DataFrame, spec: StreamSpec) -> None:
-    """Raise :class:`MissingPrimaryKey` when any pending row lacks a key."""
-    row = validate_primary_keys(raw, spec).first()
-    if row["missing_key_rows"]:
-        raise MissingPrimaryKey(spec.name, int(row["missing_key_rows"]))
-
 
 def table_counts(name: str, raw: DataFrame, pending: Column | None = None) -> DataFrame:
     """One row: all rows, pending rows and distinct raw ids of a raw-shaped table."""

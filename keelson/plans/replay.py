@@ -36,30 +36,19 @@ def daily_syncs(tables: StreamTables, raw: DataFrame, days: list[dt.date] | None
     """
     if tables.store.latest_version() is None and tables.base_raw is None:
         tables.base_raw = select_loaded(raw).select(*RAW_COLUMNS)
-    day_col = utc_date(F.col("_extracted_at"))
     pending = select_pending(raw)
     versions = []
     for day in (pending_days(raw) if days is None else days):
-        batch = pending.where(day_col == F.lit(day))
-        stamp = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+        start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+        stamp = start + dt.timedelta(days=1)
+        # A range of times reaches the scan, so other days' files and row groups are skipped.
+        batch = pending.where((F.col("_extracted_at") >= F.lit(start)) & (F.col("_extracted_at") < F.lit(stamp)))
         v = tables.sync({f"day={day.isoformat()}": batch}, loaded_at=stamp)
         if v is not None:
             versions.append(v)
     return versions
 
 
-def sync_batches(tables: StreamTables, batches: list[tuple[str, DataFrame]], *,
-                 loaded_at=None) -> list[int]:
-    """Fold syncs over named raw batches, in the given order, publishing after each."""
-    versions = []
-    for name, batch in batches:
-        kw = {} if loaded_at is None else {"loaded_at": loaded_at}
-        v = tables.sync({name: batch}, **kw)
-        if v is not None:
-            versions.append(v)
-    return versions
-
-
 def counts_per_sync(raw: DataFrame, spec: StreamSpec) -> DataFrame:
     """Raw and final row counts after each daily sync, without running the syncs.
 

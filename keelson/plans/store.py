@@ -54,6 +54,7 @@ class VersionedStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._commits: list[dict] | None = [] if new else None
+        self._latest: dict | None = None
 
     def path(self, table: str, version: int) -> str:
         return f"{self.root}/{table}/{_v(version)}"
@@ -70,7 +71,7 @@ class VersionedStore:
         return list(self._commits)
 
     def refresh(self) -> None:
-        self._commits = None
+        self._commits = self._latest = None
 
     def _read_commits(self) -> list[dict]:
         try:
@@ -83,24 +84,36 @@ class VersionedStore:
         return sorted(out, key=lambda r: r["version"])
 
     def latest(self) -> dict | None:
-        cs = self.commits()
-        return cs[-1] if cs else None
+        """The newest commit.  Its marker alone is read, however many came before."""
+        if self._commits is not None:
+            return self._commits[-1] if self._commits else None
+        if self._latest is None:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits/*/part-*.json")
+            found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path) or []
+            if found:
+                newest = max((f.getPath() for f in found), key=lambda p: p.getParent().getName())
+                self._latest = self.spark.read.schema(COMMIT_SCHEMA).json(newest.toString()).first().asDict()
+        return self._latest
 
     def latest_version(self) -> int | None:
         c = self.latest()
         return None if c is None else int(c["version"])
 
     def consumed_inputs(self) -> set[str]:
-        c = self.latest()
-        return set(c["inputs"] or []) if c else set()
+        """Names of all inputs taken so far; each marker lists those new in its version."""
+        return {i for c in self.commits() for i in c["inputs"] or []}
 
     def committed_batch(self, batch_id: int) -> bool:
-        return any(c.get("batch_id") == batch_id for c in self.commits())
+        """Whether a micro-batch is published; their ids rise, and every commit carries the last one on."""
+        c = self.latest()
+        return c is not None and c["batch_id"] is not None and c["batch_id"] >= batch_id
 
     # -- data --------------------------------------------------------------
     def dropped(self, version: int | None = None) -> bool:
-        cs = [c for c in self.commits() if version is None or c["version"] == version]
-        return bool(cs) and json.loads(cs[-1]["info"] or "{}").get("dropped", False)
+        c = self.latest()
+        if c is not None and version not in (None, c["version"]):
+            c = next((c for c in self.commits() if c["version"] == version), None)
+        return c is not None and json.loads(c["info"] or "{}").get("dropped", False)
 
     def read(self, table: str, version: int | None = None) -> DataFrame | None:
         version = self.latest_version() if version is None else version
@@ -108,22 +121,16 @@ class VersionedStore:
             return None
         return self.spark.read.parquet(self.path(table, version))
 
-    def write(self, table: str, version: int, df: DataFrame, *, partition_by: str | None = None,
-              sort_by: list[str] | None = None) -> None:
+    def write(self, table: str, version: int, df: DataFrame) -> None:
         """Write one table of an uncommitted version (replacing a failed attempt)."""
-        w = df
-        if partition_by:
-            w = w.repartition(partition_by)
-        if sort_by:
-            w = w.sortWithinPartitions(*([partition_by] if partition_by else []), *sort_by)
-        writer = w.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(self.path(table, version))
+        df.write.mode("overwrite").parquet(self.path(table, version))
 
     def commit(self, version: int, *, stream: str = "", loaded_at=None, inputs=(),
                batch_id: int | None = None, info: dict | None = None) -> None:
         """Make ``version`` visible.  The marker is the last thing written."""
+        before = self.latest()
+        if batch_id is None and before is not None:
+            batch_id = before["batch_id"]
         row = (
             int(version), stream, dt.datetime.now(dt.timezone.utc).isoformat(),
             None if loaded_at is None else str(loaded_at), sorted(set(inputs)),
@@ -131,24 +138,35 @@ class VersionedStore:
         )
         (self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1)
          .write.mode("overwrite").json(f"{self.root}/_commits/{_v(version)}"))
-        self._commits = [c for c in self.commits() if c["version"] != version] + [
-            dict(zip(COMMIT_SCHEMA.names, row))]
-        self._commits.sort(key=lambda c: c["version"])
+        self._latest = dict(zip(COMMIT_SCHEMA.names, row))
+        if self._commits is not None:
+            self._commits = [c for c in self._commits if c["version"] != version] + [self._latest]
+
+
+def _exact(column: str) -> str:
+    return f"_{column}_text"
 
 
 def to_storage(final: DataFrame, spec: StreamSpec) -> DataFrame:
-    """Final rows in their declared types: nested JSON text becomes variant."""
+    """Final rows in their declared types: nested JSON text becomes variant.
+
+    A variant keeps no more digits than its number types hold, so the exact
+    text is stored beside it.  Text that no variant can hold has a NULL one."""
     return final.select(
-        *[F.parse_json(c.name).alias(c.name) if c.declared_type == "json" else F.col(c.name)
+        *[F.try_parse_json(c.name).alias(c.name) if c.declared_type == "json" else F.col(c.name)
           for c in spec.columns],
+        *[F.col(c.name).alias(_exact(c.name)) for c in spec.columns if c.declared_type == "json"],
         *[c for c in final.columns if c not in spec.column_names],
     )
 
 
 def from_storage(final: DataFrame, spec: StreamSpec) -> DataFrame:
-    """Final rows with nested values as JSON text again."""
+    """Final rows with nested values as JSON text again, exactly as they came."""
+    def text(name: str):
+        return F.col(_exact(name)) if _exact(name) in final.columns else F.to_json(name)
+
+    exact = {_exact(c.name) for c in spec.columns}
     return final.select(
-        *[F.to_json(c.name).alias(c.name) if c.declared_type == "json" else F.col(c.name)
-          for c in spec.columns],
-        *[c for c in final.columns if c not in spec.column_names],
+        *[text(c.name).alias(c.name) if c.declared_type == "json" else F.col(c.name) for c in spec.columns],
+        *[c for c in final.columns if c not in spec.column_names and c not in exact],
     )

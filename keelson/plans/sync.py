@@ -51,6 +51,9 @@ from keelson.spec import RAW_COLUMNS, RAW_SCHEMA, StreamSpec
 # The sync time used when a caller gives none in tests and examples.
 DEFAULT_SYNC_TIME = dt.datetime(2025, 7, 3, tzinfo=dt.timezone.utc)
 
+# The name under which a commit lists the raw table given before the first sync.
+BASE_INPUT = "base raw table"
+
 
 def final_columns(spec: StreamSpec) -> list[str]:
     return [*spec.column_names, "_meta", "_raw_id", "_extracted_at"]
@@ -222,18 +225,20 @@ class StreamTables:
         With nothing pending the tables are left as they are and ``None`` is
         returned; otherwise the committed version.
         """
-        consumed = self.store.consumed_inputs()
+        # A micro-batch is known by its id, so its sync need not read earlier commits.
+        consumed = self.store.consumed_inputs() if batches and batch_id is None else set()
         fresh = {k: v for k, v in (batches or {}).items() if k not in consumed}
         current = self.state()
         if not fresh and (current is None or has_typed_state(current, self.spec)):
             # A published raw version holds only loaded rows: nothing is pending.
             return None
         new = [b.select(*RAW_COLUMNS) for b in fresh.values()]
-        state = None
+        state, inputs = None, set(fresh)
         if current is not None and has_typed_state(current, self.spec):
             state = current
         elif current is not None:
             new.append(current.select(*RAW_COLUMNS))
+            inputs.add(BASE_INPUT)
         if not new:
             new = [state.limit(0).select(*RAW_COLUMNS)]
         raw = new[0]
@@ -244,7 +249,7 @@ class StreamTables:
             result.release()
             return None
         try:
-            return self.publish(result, loaded_at=loaded_at, inputs=consumed | set(fresh),
+            return self.publish(result, loaded_at=loaded_at, inputs=inputs,
                                 batch_id=batch_id, before_commit=before_commit)
         finally:
             result.release()
@@ -261,8 +266,7 @@ class StreamTables:
             spark = self.spark
             self.store.write("final", version, spark.createDataFrame([], final_table_schema(self.spec)))
             self.store.write("raw", version, spark.createDataFrame([], RAW_SCHEMA))
-        self.store.commit(version, stream=self.spec.name, inputs=self.store.consumed_inputs(),
-                          info={"dropped": drop, "reset": True})
+        self.store.commit(version, stream=self.spec.name, info={"dropped": drop, "reset": True})
         self.base_raw = None
         return version
 

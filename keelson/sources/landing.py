@@ -79,7 +79,3 @@ def normalize_payloads(landing: DataFrame) -> DataFrame:
     """Standard JSON for leniently written payloads (bare keys, single quotes)."""
     norm = lenient_json(F.col("_data"))
     return landing.select("_raw_id", norm.alias("normalized"), norm.isNull().alias("parse_failed"))
-
-
-def raw_shape(df: DataFrame) -> DataFrame:
-    return df.select(*RAW_COLUMNS)

@@ -23,6 +23,8 @@ TSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "nullValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 

@@ -25,15 +25,19 @@ from keelson.spec import RAW_SCHEMA, StreamSpec
 LANDING_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in RAW_SCHEMA.names])
 
 
-def read_raw_stream(spark: SparkSession, folder: str, *, schema: T.StructType = RAW_SCHEMA,
-                    files: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files arriving in ``folder`` (only names matching ``files``) as a stream."""
+def read_raw_stream(spark: SparkSession, path: str, *, schema: T.StructType = RAW_SCHEMA,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files arriving in the folder ``path`` as a stream.
+
+    A table may also be a single file; a stream needs a folder, so the file's
+    folder is read, and of it only this file."""
     reader = spark.readStream.schema(schema)
-    if files:
-        reader = reader.option("pathGlobFilter", files)
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isFile():
+        reader, path = reader.option("pathGlobFilter", place.getName()), place.getParent().toString()
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def sync_micro_batch(tables: StreamTables, *, loaded_at=DEFAULT_SYNC_TIME, before_commit=None,

@@ -118,6 +118,8 @@ def t_decimal(s, p=38, sc=18):
         return None
     if len(digits) + exp < -(sc + 1) and (digits or not (frac or "").strip(".0")) or exp < -(10 ** 6):
         return decimal.Decimal(0).quantize(decimal.Decimal(1).scaleb(-sc))
+    if exp > 10 ** 6:
+        return None
     with decimal.localcontext(prec=1000):
         d = decimal.Decimal(sign + whole + (frac or "") + "e" + str(exp))
         if abs(d) >= decimal.Decimal(10) ** (p - sc):
@@ -137,20 +139,22 @@ def t_boolean(s):
 
 
 TS = re.compile(
-    r"([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?)?"
+    r"([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?)?"
 )
 
 
-def t_timestamp(s):
+def t_timestamp(s, fraction_digits=None):
     if s is None:
         return None
     m = TS.fullmatch(s)
     if not m:
         return None
     y, mo, d, h, mi, se, fr, z = m.groups()
+    if fraction_digits and len(fr or "") > fraction_digits + 1:
+        return None
     try:
         t = dt.datetime(int(y), int(mo), int(d), int(h or 0), int(mi or 0), int(se or 0),
-                        int((fr or ".0")[1:].ljust(6, "0")), tzinfo=UTC)
+                        int((fr or ".0")[1:7].ljust(6, "0")), tzinfo=UTC)
     except ValueError:
         return None
     if z and z != "Z":

@@ -16,7 +16,7 @@ from keelson.functions import casts
 from keelson.functions.payload import read_fields_py
 
 PIECES = ["0", "1", "7", "9", "-", "+", ".", "e", "E", "00", "12", "38", "2025", "-06-", "T", " ", ":",
-          "Z", "+05:30", "-05:00", "59", "60", "31", "02-29", "true", "NaN", "yes", "Off", "\t", "1e400",
+          "Z", "+05:30", "-05:00", "59", "60", "31", "02-29", "true", "NaN", "yes", "Off", "\t", "\n", ".1234567", "1e400",
           "9223372036854775807", "9223372036854775808", "123456789012345678901234567890123456789"]
 
 

@@ -34,37 +34,32 @@ def sync(tables, spark, name, rows):
     return tables.sync({name: raw_df(spark, rows)})
 
 
-def test_three_syncs(spark, scratch):
-    t = new_tables(spark, scratch)
-    sync(t, spark, "s1", [
-        record("r01", user(1, 1, 0, 38, "94001"), 1),
-        record("r02", user(2, 1, 1, 39, "94002"), 2),
-        record("r03", user(3, 1, 2, 40, "94003"), 3),
-        record("r04", user(4, 1, 3, zip_="98999"), 4),
-    ])
-    assert t.raw().count() == 4 and t.final().count() == 4
-    sync(t, spark, "s2", [
-        record("r05", user(1, 2, 0, 39, "94001"), 5),
-        record("r06", user(2, 2, 1, 39, "99999"), 6),
-        record("r07", user(3, 2, 2, "forty", "94003"), 7),
-    ])
-    assert t.raw().count() == 4 and t.final().count() == 4
-    sync(t, spark, "s3", [
-        record("r08", user(2, 3, 0, 39, "99999", delete=True), 8),
-        record("r09", user(5, 3, 1, 40, "98765"), 9),
-        record("r10", user(5, 3, 2, 41, "98765"), 10),
-        record("r11", user(5, 3, 3, 42, "98765"), 11),
-    ])
-    final = by_key(t.final().collect(), "id")
-    assert t.raw().count() == 5
-    assert sorted(final) == [1, 3, 4, 5]
-    assert (final[1]["age"], list(final[1]["_meta"]["errors"])) == (39, [])
-    assert (final[3]["age"], list(final[3]["_meta"]["errors"])) == (None, ["Problem with `age`"])
-    assert (final[4]["age"], list(final[4]["_meta"]["errors"])) == (None, [])
-    assert final[5]["age"] == 42 and final[5]["_raw_id"] == "r11"
-    raw = t.raw().collect()
-    assert all(r["_loaded_at"] is not None for r in raw)
-    assert "r08" in {r["_raw_id"] for r in raw}
+def member(user_id, group, month, points="absent", gone=False):
+    p = {"user_id": user_id, "group_code": group, "updated_at": f"2031-{month:02d}-15T12:00:00+01:00"}
+    if points != "absent":
+        p["points"] = points
+    return p | ({"_cdc_deleted_at": f"2031-{month:02d}-16"} if gone else {})
+
+
+def test_a_choir_season_of_memberships(spark, scratch):
+    """People join, gain points, leave and come back over four syncs."""
+    t = new_tables(spark, scratch, MEMBERSHIPS)
+
+    def state():
+        return {(r["user_id"], r["group_code"]): (r["points"] and int(r["points"]), len(r["_meta"]["errors"])) for r in t.final().collect()}
+
+    sync(t, spark, "spring", [record("alto-7", member(7, "alto", 3, 12), 1), record("bass-7", member(7, "bass", 3), 2),
+                              record("bass-61", member("61", "bass", 4, "12.9"), 3)])
+    assert state() == {(7, "alto"): (12, 0), (7, "bass"): (None, 0), (61, "bass"): (12, 0)}
+    sync(t, spark, "summer", [record("left", member(7, "alto", 7, gone=True), 10), record("many", member(61, "bass", 6, "lots"), 11)])
+    assert state() == {(7, "bass"): (None, 0), (61, "bass"): (None, 1)}
+    # A letter posted in May arrives after the farewell of July.
+    sync(t, spark, "autumn", [record("late", member(7, "alto", 5, 80), 20), record("solo", member(3, "solo", 9, 1), 21)])
+    assert state() == {(7, "bass"): (None, 0), (61, "bass"): (None, 1), (3, "solo"): (1, 0)}
+    sync(t, spark, "winter", [record("again", member(7, "alto", 11, 2), 30), record("again-2", member(7, "alto", 12, 5), 31)])
+    assert state()[7, "alto"] == (5, 0) and len(state()) == 4
+    assert {r["_raw_id"] for r in t.raw().collect()} == {"again-2", "bass-7", "many", "solo"}
+    assert t.raw().where("_loaded_at is null").isEmpty()
 
 
 def test_late_update_after_delete_stays_deleted(spark, scratch):
@@ -224,11 +219,11 @@ def test_delete_step_as_a_join_matches_the_flag(spark):
 
 
 def test_number_precision(spark):
-    texts = ["1234567890", "1.234567890", "12345678.90", "0.0000000000001", "1.0000000000000001"]
+    texts = ["40960000017", "7.250", "-310.75", "0.0000000000001", "1.0000000000000001"]
     rows = [record(f"r{i}", f'{{"id": {i}, "ltv": {t}, "updated_at": "{cursor(1, i)}"}}', i)
             for i, t in enumerate(texts)]
     final = by_key(type_and_dedupe(raw_df(spark, rows), USERS).final.collect(), "id")
-    assert [final[i]["ltv"] for i in range(5)] == [1234567890.0, 1.23456789, 12345678.9, 1e-13, 1.0]
+    assert [final[i]["ltv"] for i in range(5)] == [40960000017.0, 7.25, -310.75, 1e-13, 1.0]
     exact = by_key(type_and_dedupe(raw_df(spark, rows), USERS.with_decimal("ltv", 38, 18)).final.collect(), "id")
     assert str(exact[4]["ltv"]) == "1.000000000000000100"
 
@@ -259,3 +254,23 @@ def test_one_million_generated_rows_and_a_reload(spark, scratch):
     counts = t.final().agg(F.count(F.lit(1)).alias("n"), F.count_if(F.size("_meta.errors") > 0).alias("e")).first()
     assert (counts["n"], counts["e"]) == (n, 10)
     assert t.raw().count() == n
+
+
+def test_a_seventh_fraction_digit_is_no_error(spark):
+    rows = [record("early", {"id": 1, "updated_at": "2031-05-01T08:00:00.123456Z"}, 2),
+            record("late", {"id": 1, "updated_at": "2031-05-01T08:00:00.1234579Z"}, 1)]
+    [winner] = type_and_dedupe(raw_df(spark, rows), USERS).final.collect()
+    assert winner["_raw_id"] == "late" and winner["updated_at"].microsecond == 123457 and list(winner["_meta"]["errors"]) == []
+
+
+def test_payloads_that_are_hard_to_write_do_not_stop_a_sync(spark, scratch):
+    # Made-up odd payloads: half an emoji, values nested very deeply, and more digits than any number type holds.
+    deep = "[" * 900 + "]" * 900
+    digits = '{"n":123456789012345678901234567890123456789012345,"x":1.10}'
+    rows = [record("cut", r'{"id": 1, "first_name": "cut \ud83d"}', 1), record("deep", f'{{"id": 2, "address": {deep}}}', 2),
+            record("digits", f'{{"id": 3, "address": {digits}}}', 3), record("both", r'{"id": 4, "address": {"\ud83d": "\ud83d\ude00"}}', 4)]
+    t = new_tables(spark, scratch)
+    sync(t, spark, "odd", rows)
+    final = by_key(t.final().collect(), "id")
+    assert final[1]["first_name"] == "cut \ufffd" and final[2]["address"] == deep and final[3]["address"] == digits
+    assert final[4]["address"] == '{"\ufffd":"\U0001f600"}'

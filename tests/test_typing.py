@@ -78,7 +78,7 @@ def test_timestamp(spark):
     utc = dt.timezone.utc
     got = _apply(spark, lambda c: F.unix_micros(casts.to_timestamp(c)), [
         "2021-03-04T00:00:00+02:00", "2021-03-04", "2021-03-04 05:06:07.5", "12:30:00", "2021",
-        "2021-02-30", "-2020-01-02T00:00:00Z", "1751128672", "2025-06-30T10:11:12.1234567Z"])
+        "2021-02-30", "-2020-01-02T00:00:00Z", "1751128672", "2025-06-30T10:11:12.Z"])
     expect = [dt.datetime(2021, 3, 3, 22, tzinfo=utc), dt.datetime(2021, 3, 4, tzinfo=utc),
               dt.datetime(2021, 3, 4, 5, 6, 7, 500000, tzinfo=utc)]
     assert got[:3] == [int(e.timestamp() * 1_000_000) for e in expect]
@@ -87,28 +87,39 @@ def test_timestamp(spark):
 
 def test_lenient_normalize(spark):
     vals = ["{id: 1, name: 'O\\'Neil'}", "{'a': [1, 'x']}", '{"a": 1} trailing words', '{"a": 1',
-            '  {"a": 2}  ', "not json", None]
+            '  {"a": 2}  ', "not json", None, '{"a":1}] trailing words', '{"a":1}, 2']
     got = _apply(spark, lenient_json, vals)
     assert got[0] == '{"id":1,"name":"O\'Neil"}' and got[1] == '{"a":[1,"x"]}'
-    assert got[2] is None and got[3] is None and got[4] == '{"a":2}' and got[5] is None and got[6] is None
-
-
-def test_bad_values_reach_final_with_errors(spark):
-    # Five kinds of bad value a source sends, written with bare keys and normalised first.
-    bare = ["{id: 101, age: 0.1}", "{id: 102, age: -1}", "{id: 103, age: 1234567890123456789012345678901234567890123}",
-            "{id: 104, updated_at: '-2020-01-02T00:00:00Z'}", "{id: 105, address: 'foo'}"]
-    df = spark.createDataFrame([(f"r{i}", b) for i, b in enumerate(bare)], "_raw_id string, bare string")
-    raw = df.select("_raw_id", lenient_json(F.col("bare")).alias("_data"),
-                    F.timestamp_seconds(F.lit(0)).alias("_extracted_at"),
-                    F.lit(None).cast("timestamp").alias("_loaded_at"))
-    typed = {r["id"]: r for r in type_records(raw, USERS).collect()}
-    assert (typed[101]["age"], list(typed[101]["_meta"]["errors"])) == (None, ["Problem with `age`"])
-    assert (typed[102]["age"], list(typed[102]["_meta"]["errors"])) == (-1, [])
-    assert typed[103]["age"] is None and list(typed[103]["_meta"]["errors"]) == ["Problem with `age`"]
-    assert list(typed[104]["_meta"]["errors"]) == ["Problem with `updated_at`"]
-    assert typed[105]["address"] == '"foo"' and list(typed[105]["_meta"]["errors"]) == []
-    strict = {r["id"]: r for r in type_records(raw, USERS, reparse=True).collect()}
-    assert strict[105]["address"] is None and list(strict[105]["_meta"]["errors"]) == ["Problem with `address`"]
+    assert got[2] is None and got[3] is None and got[4] == '{"a":2}' and got[5:] == [None] * 4
+
+
+@pytest.mark.parametrize("payload,column,value,failed", [
+    ("{id: 8, age: 'seven'}", "age", None, True),
+    ("{id: 8, age: '0042'}", "age", 42, False),
+    ("{id: 8, age: [3]}", "age", None, True),
+    ("{id: 8, ltv: '3,5'}", "ltv", None, True),
+    ("{id: 8, updated_at: '2031-13-01'}", "updated_at", None, True),
+    ("{id: 8, address: 77}", "address", "77", False),
+])
+def test_a_bad_value_is_null_and_named_in_the_errors(spark, payload, column, value, failed):
+    raw = raw_df(spark, [record("r", "{}", 0)]).withColumn("_data", lenient_json(F.lit(payload)))
+    [typed] = type_records(raw, USERS).collect()
+    assert typed["id"] == 8 and typed[column] == value
+    assert list(typed["_meta"]["errors"]) == ([f"Problem with `{column}`"] if failed else [])
+
+
+def test_strict_json_rejects_plain_values(spark):
+    rows = [record("r1", {"id": 1, "address": "plain"}, 0), record("r2", {"id": 2, "address": [1]}, 0)]
+    typed = {r["id"]: r for r in type_records(raw_df(spark, rows), USERS, reparse=True).collect()}
+    assert typed[1]["address"] is None and list(typed[1]["_meta"]["errors"]) == ["Problem with `address`"]
+    assert typed[2]["address"] == "[1]"
+
+
+@pytest.mark.parametrize("cast,text", [
+    (casts.to_integer, "41"), (casts.to_wide_integer, "41"), (casts.to_number, "4.1"), (lambda c: casts.to_decimal(c, 38, 18), "4.1"),
+    (casts.to_timestamp, "2031-05-01"), (casts.to_landed_timestamp, "2031-05-01 10:11:12")])
+def test_a_final_line_break_is_not_ignored(spark, cast, text):
+    assert [v is None for v in _apply(spark, cast, [text, text + "\n"])] == [False, True]
 
 
 def test_string_column_keeps_everything(spark):
