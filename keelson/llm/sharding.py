@@ -53,7 +53,7 @@ def balanced_shards(docs: DataFrame, shards: int = SHARDS, *, id_col: str = "doc
         F.col(id_col).alias("id"), (F.length(octets) + OVERHEAD_BYTES).cast("long").alias("size"),
         F.crc32(octets).alias("text_crc32"), F.md5(text.cast("binary")).alias("link"), F.monotonically_increasing_id().alias("row")), "rows")
     total = rows.count()
-    parts = max(8, -(-total // (shards * PART_ROWS)))
+    parts = max(32, -(-total // (shards * PART_ROWS)))
 
     groups = work.keep(rows.where("link is not null").groupBy("link").agg(F.count("*").alias("members")).where("members > 1"), "groups")
     marked = rows.join(groups, "link", "left")
