@@ -93,22 +93,16 @@ def has_typed_state(df: DataFrame, spec: StreamSpec) -> bool:
     return set(typed_state_columns(spec)) <= set(df.columns)
 
 
-# Largest share of the kept keys a batch may touch for the sync to rank only
-# the touched keys; above it one shuffle over the whole state is cheaper.
-TOUCHED_SHARE = 0.05
-
-
 def type_and_dedupe(raw: DataFrame, spec: StreamSpec, loaded_at=DEFAULT_SYNC_TIME, *,
                     state: DataFrame | None = None) -> SyncResult:
     """Compute one sync's raw and final tables (persisted winners, lazy outputs).
 
     ``raw`` holds records to type; ``state`` optionally holds the typed
     winners kept by an earlier sync (a published raw version), which are
-    never read through the payload reader again.  When the new records touch
-    a small share of the kept keys (measured, see ``TOUCHED_SHARE``), only
-    those keys are ranked again and the state is split by a join on them, so
-    untouched keys are not shuffled; otherwise state and new rows are ranked
-    together in one shuffle.  Raises :class:`MissingPrimaryKey` when a
+    never read through the payload reader again.  The state is split by a join on
+    the new records' keys, and only the keys they touch are ranked again; while
+    those keys are few, the join broadcasts them and the state is not shuffled.
+    Raises :class:`MissingPrimaryKey` when a
     pending row has no usable key.  Call :meth:`SyncResult.release` once the
     outputs are written.
 
@@ -134,7 +128,6 @@ def type_and_dedupe(raw: DataFrame, spec: StreamSpec, loaded_at=DEFAULT_SYNC_TIM
     ranked = rank_latest(typed, spec, count_pending=True).persist(StorageLevel.MEMORY_AND_DISK)
     checks = ranked.agg(
         F.sum(F.when(key_is_null(spec), F.col("__pending"))).alias("missing"),
-        F.count_if(~key_is_null(spec)).alias("keys"),
         F.sum("__pending").alias("pending"),
     ).first()
     if checks["missing"]:
@@ -143,15 +136,12 @@ def type_and_dedupe(raw: DataFrame, spec: StreamSpec, loaded_at=DEFAULT_SYNC_TIM
     winners = ranked.where(~key_is_null(spec)).drop("__pending")
     if state is not None:
         kept = state.select(*winners.columns)
-        if checks["keys"] <= TOUCHED_SHARE * kept.count():
-            pk = list(spec.primary_key)
-            keys = winners.select(*pk, F.lit(True).alias("__touched"))
-            marked = kept.join(keys, pk, "left")
-            untouched = marked.where(F.col("__touched").isNull()).drop("__touched")
-            touched = marked.where(F.col("__touched")).drop("__touched")
-            winners = untouched.unionByName(dedupe_latest(winners.unionByName(touched), spec))
-        else:
-            winners = dedupe_latest(winners.unionByName(kept), spec)
+        pk = list(spec.primary_key)
+        keys = winners.select(*pk, F.lit(True).alias("__touched"))
+        marked = kept.join(keys, pk, "left")
+        untouched = marked.where(F.col("__touched").isNull()).drop("__touched")
+        touched = marked.where(F.col("__touched")).drop("__touched")
+        winners = untouched.unionByName(dedupe_latest(winners.unionByName(touched), spec))
     stamped = mark_loaded(winners, loaded_at)
     raw_out = compact_raw(stamped)
     final_out = apply_cdc_deletes(winners).select(*final_columns(spec))
