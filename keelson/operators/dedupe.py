@@ -136,3 +136,19 @@ def merge_incremental(final: DataFrame, batch: DataFrame, spec: StreamSpec) -> D
     untouched = final.join(keys, pk, "left_anti")
     merged = dedupe_latest(touched.unionByName(batch_winners), spec)
     return untouched.unionByName(apply_cdc_deletes(merged).select(*cols))
+
+
+def changed_rows(before: DataFrame, after: DataFrame, spec: StreamSpec) -> DataFrame:
+    """One row per key whose final row differs between two versions of a table.
+
+    ``change`` is insert, update or delete, ``previous_raw_id`` names the record
+    behind the earlier row, and the other columns hold the new row (all NULL but
+    the key for a delete).
+    """
+    pk, rest = list(spec.primary_key), [c for c in after.columns if c not in spec.primary_key]
+    old = before.select(*pk, F.struct(*rest).alias("__old"))
+    new = after.select(*pk, F.struct(*rest).alias("__new"))
+    change = (F.when(F.col("__old").isNull(), "insert").when(F.col("__new").isNull(), "delete").otherwise("update"))
+    return (old.join(new, pk, "full").where(~F.col("__old").eqNullSafe(F.col("__new")))
+            .select(*[c if c in pk else F.col(f"__new.{c}").alias(c) for c in after.columns],
+                    change.alias("change"), F.col("__old._raw_id").alias("previous_raw_id")))

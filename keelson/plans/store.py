@@ -1,16 +1,19 @@
 """Versioned raw and final tables with an atomic commit.
 
-Parquet files cannot be updated in place, so each sync writes its raw and
-final tables into a new version folder and then commits the version by
-writing a small marker.  Readers take the newest committed version, so they
-never see half a sync, and a run that stops before its commit leaves the
-previous version in place; rerunning it simply rewrites the uncommitted
-folders.  This is a write convention over plain Parquet, not a table format.
+Parquet files cannot be updated in place, so each sync writes what it changed
+into new folders and then commits the version by writing a small marker, which
+names the folders that make up each table.  Readers take the newest committed
+version, so they never see half a sync, and a run that stops before its commit
+leaves the previous version in place; its folders are named by no marker.
+This is a write convention over plain Parquet, not a table format.
+
+A table may be kept in buckets by key.  A new version then holds only the
+buckets that changed, and its marker names the older folders of all others.
 
 Layout under ``root``::
 
-    raw/<version>/part-*.parquet
-    final/<version>/part-*.parquet
+    raw/<version>-<attempt>/__bucket=<n>/part-*.parquet
+    final/<version>-<attempt>/__bucket=<n>/part-*.parquet
     _commits/<version>/part-*.json     one row describing the version
 
 A marker is written by an ordinary Spark job; its part file appears only
@@ -22,6 +25,8 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -39,9 +44,13 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("inputs", T.ArrayType(T.StringType())),
         T.StructField("batch_id", T.LongType()),
         T.StructField("info", T.StringType()),
+        T.StructField("tables", T.StringType()),
     ]
 )
 
+# The column that names a row's bucket while a table is written in buckets.
+BUCKET = "__bucket"
+
 
 def _v(version: int) -> str:
     return f"{version:08d}"
@@ -56,9 +65,6 @@ class VersionedStore:
         self._commits: list[dict] | None = [] if new else None
         self._latest: dict | None = None
 
-    def path(self, table: str, version: int) -> str:
-        return f"{self.root}/{table}/{_v(version)}"
-
     # -- commits -----------------------------------------------------------
     def commits(self) -> list[dict]:
         """Committed versions, oldest first.  There is one small row per sync.
@@ -109,32 +115,54 @@ class VersionedStore:
         return c is not None and c["batch_id"] is not None and c["batch_id"] >= batch_id
 
     # -- data --------------------------------------------------------------
-    def dropped(self, version: int | None = None) -> bool:
-        c = self.latest()
-        if c is not None and version not in (None, c["version"]):
-            c = next((c for c in self.commits() if c["version"] == version), None)
-        return c is not None and json.loads(c["info"] or "{}").get("dropped", False)
-
-    def read(self, table: str, version: int | None = None) -> DataFrame | None:
-        version = self.latest_version() if version is None else version
-        if version is None or self.dropped(version):
-            return None
-        return self.spark.read.parquet(self.path(table, version))
-
-    def write(self, table: str, version: int, df: DataFrame) -> None:
-        """Write one table of an uncommitted version (replacing a failed attempt)."""
-        df.write.mode("overwrite").parquet(self.path(table, version))
+    def _commit_of(self, version: int | None) -> dict | None:
+        latest = self.latest()
+        if latest is None or version in (None, latest["version"]):
+            return latest
+        return next((c for c in self.commits() if c["version"] == version), None)
+
+    def parts(self, table: str, version: int | None = None) -> dict | None:
+        """A committed table's schema and folders by bucket, or None where the version has no such table."""
+        c = self._commit_of(version)
+        return None if c is None else json.loads(c["tables"] or "{}").get(table)
+
+    def read(self, table: str, version: int | None = None, *, buckets: Iterable[int] | None = None) -> DataFrame | None:
+        """A committed table, or only the given buckets of it."""
+        parts = self.parts(table, version)
+        return None if parts is None else self.read_parts(parts, buckets)
+
+    def read_parts(self, parts: dict, buckets: Iterable[int] | None = None) -> DataFrame:
+        """The rows of written folders, committed or not."""
+        schema = T.StructType.fromJson(parts["schema"])
+        wanted = None if buckets is None else {str(b) for b in buckets}
+        paths = [f"{self.root}/{p}" for b, p in parts["folders"].items() if wanted is None or b in wanted]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def write(self, table: str, version: int, df: DataFrame) -> dict:
+        """Write one table of an uncommitted version into a folder of its own; returns its parts.
+
+        Rows with a ``__bucket`` column are written in buckets."""
+        folder = f"{table}/{_v(version)}-{uuid.uuid4().hex[:8]}"
+        schema = T.StructType([f for f in df.schema if f.name != BUCKET]).jsonValue()
+        if BUCKET not in df.columns:
+            df.write.parquet(f"{self.root}/{folder}")
+            return {"schema": schema, "folders": {"all": folder}}
+        df.write.partitionBy(BUCKET).parquet(f"{self.root}/{folder}")
+        place = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{folder}")
+        listed = place.getFileSystem(self.spark._jsc.hadoopConfiguration()).listStatus(place)
+        names = [f.getPath().getName() for f in listed]
+        return {"schema": schema, "folders": {n.split("=")[1]: f"{folder}/{n}" for n in sorted(names) if "=" in n}}
 
     def commit(self, version: int, *, stream: str = "", loaded_at=None, inputs=(),
-               batch_id: int | None = None, info: dict | None = None) -> None:
-        """Make ``version`` visible.  The marker is the last thing written."""
+               batch_id: int | None = None, info: dict | None = None, tables: dict[str, dict] | None = None) -> None:
+        """Make ``version``, made up of the parts in ``tables``, visible.  The marker is the last thing written."""
         before = self.latest()
         if batch_id is None and before is not None:
             batch_id = before["batch_id"]
         row = (
             int(version), stream, dt.datetime.now(dt.timezone.utc).isoformat(),
             None if loaded_at is None else str(loaded_at), sorted(set(inputs)),
-            batch_id, json.dumps(info or {}, sort_keys=True),
+            batch_id, json.dumps(info or {}, sort_keys=True), json.dumps(tables or {}),
         )
         (self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1)
          .write.mode("overwrite").json(f"{self.root}/_commits/{_v(version)}"))

@@ -16,11 +16,11 @@ Plan of one sync over new records:
    with all its raw and typed columns, and counts pending rows per key;
 3. the NULL-key groups give the key check; it raises before anything is
    written;
-4. the kept winners of an earlier sync (stored typed, next to their raw
-   columns) are split by the new keys: untouched keys pass through, touched
-   keys are ranked once more against their new winner;
-5. raw and final are both projections of the result, written into a new
-   version and committed together.
+4. both tables are kept in buckets by key.  Of the winners kept by earlier
+   syncs (stored typed, next to their raw columns) only the buckets of the new
+   keys are read; in them, touched keys are ranked once more;
+5. those buckets of raw and final are written anew and committed together with
+   the untouched folders of all other buckets.
 """
 
 from __future__ import annotations
@@ -29,11 +29,12 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.operators.dedupe import (
     apply_cdc_deletes,
+    changed_rows,
     compact_raw,
     dedupe_latest,
     drop_repeated_deliveries,
@@ -44,7 +45,7 @@ from keelson.operators.dedupe import (
 from keelson.operators.raw import mark_loaded
 from keelson.operators.typing import type_records
 from keelson.operators.validate import MissingPrimaryKey
-from keelson.plans.store import VersionedStore, from_storage, to_storage
+from keelson.plans.store import BUCKET, VersionedStore, from_storage, to_storage
 from keelson.sources.tables import final_table_schema
 from keelson.spec import RAW_COLUMNS, RAW_SCHEMA, StreamSpec
 
@@ -64,12 +65,8 @@ class SyncResult:
     raw: DataFrame
     final: DataFrame
     winners: DataFrame
-    state: DataFrame | None = None
+    state: DataFrame
     pending: int = 0
-    # True when the winners are not the persisted ranking itself (a kept
-    # state was merged in), so the final table is best taken from the
-    # written raw version instead of recomputing the merge.
-    merged: bool = False
 
     def release(self) -> None:
         self.winners.unpersist()
@@ -93,37 +90,23 @@ def has_typed_state(df: DataFrame, spec: StreamSpec) -> bool:
     return set(typed_state_columns(spec)) <= set(df.columns)
 
 
-def type_and_dedupe(raw: DataFrame, spec: StreamSpec, loaded_at=DEFAULT_SYNC_TIME, *,
-                    state: DataFrame | None = None) -> SyncResult:
-    """Compute one sync's raw and final tables (persisted winners, lazy outputs).
+def key_bucket(spec: StreamSpec, buckets: int) -> Column:
+    """The bucket of a row's key."""
+    return F.pmod(F.xxhash64(*spec.primary_key), F.lit(buckets)).cast("int")
 
-    ``raw`` holds records to type; ``state`` optionally holds the typed
-    winners kept by an earlier sync (a published raw version), which are
-    never read through the payload reader again.  The state is split by a join on
-    the new records' keys, and only the keys they touch are ranked again; while
-    those keys are few, the join broadcasts them and the state is not shuffled.
-    Raises :class:`MissingPrimaryKey` when a
-    pending row has no usable key.  Call :meth:`SyncResult.release` once the
-    outputs are written.
 
+def rank_records(raw: DataFrame, spec: StreamSpec) -> tuple[DataFrame, int]:
+    """The typed winner of every key in ``raw``, persisted, and the number of pending rows.
+
+    Raises :class:`MissingPrimaryKey` when a pending row has no usable key.
     Copies of a raw record count once.  Identical copies need nothing: they
     rank together and one of them wins.  When some raw id is carried by rows
     that differ, the greatest row stays (see
-    :func:`keelson.operators.dedupe.drop_repeated_deliveries`); the check
-    shuffles only ids and row hashes, and the collapse runs only when needed.
+    :func:`keelson.operators.dedupe.drop_repeated_deliveries`).
     """
     raw = raw.select(*RAW_COLUMNS)
-    if state is None:
-        collapse = has_conflicting_copies(raw)
-    else:
-        # Kept raw ids are unique, so copies can only come from the new rows:
-        # among themselves, or a new row under an id already kept (read from
-        # the state's id column alone).
-        collapse = has_conflicting_copies(raw) or not (
-            raw.select("_raw_id").join(state.select("_raw_id"), "_raw_id", "left_semi").isEmpty())
-    if collapse:
-        every = raw if state is None else raw.unionByName(state.select(*RAW_COLUMNS))
-        raw, state = drop_repeated_deliveries(every), None
+    if has_conflicting_copies(raw):
+        raw = drop_repeated_deliveries(raw)
     typed = type_records(raw, spec, keep_raw=True)
     ranked = rank_latest(typed, spec, count_pending=True).persist(StorageLevel.MEMORY_AND_DISK)
     checks = ranked.agg(
@@ -133,20 +116,31 @@ def type_and_dedupe(raw: DataFrame, spec: StreamSpec, loaded_at=DEFAULT_SYNC_TIM
     if checks["missing"]:
         ranked.unpersist()
         raise MissingPrimaryKey(spec.name, int(checks["missing"]))
+    return ranked, int(checks["pending"] or 0)
+
+
+def merge_winners(winners: DataFrame, kept: DataFrame, spec: StreamSpec) -> DataFrame:
+    """New winners merged into kept ones; only keys that both have are ranked again.
+
+    While the new keys are few, the join broadcasts them and the kept rows are
+    not shuffled."""
+    pk = list(spec.primary_key)
+    marked = kept.select(*winners.columns).join(winners.select(*pk, F.lit(True).alias("__touched")), pk, "left")
+    untouched = marked.where(F.col("__touched").isNull()).drop("__touched")
+    touched = marked.where(F.col("__touched")).drop("__touched")
+    return untouched.unionByName(dedupe_latest(winners.unionByName(touched), spec))
+
+
+def type_and_dedupe(raw: DataFrame, spec: StreamSpec, loaded_at=DEFAULT_SYNC_TIME) -> SyncResult:
+    """One sync over a whole raw table: persisted winners, lazy raw and final tables.
+
+    Call :meth:`SyncResult.release` once the outputs are written.
+    """
+    ranked, pending = rank_records(raw, spec)
     winners = ranked.where(~key_is_null(spec)).drop("__pending")
-    if state is not None:
-        kept = state.select(*winners.columns)
-        pk = list(spec.primary_key)
-        keys = winners.select(*pk, F.lit(True).alias("__touched"))
-        marked = kept.join(keys, pk, "left")
-        untouched = marked.where(F.col("__touched").isNull()).drop("__touched")
-        touched = marked.where(F.col("__touched")).drop("__touched")
-        winners = untouched.unionByName(dedupe_latest(winners.unionByName(touched), spec))
     stamped = mark_loaded(winners, loaded_at)
-    raw_out = compact_raw(stamped)
-    final_out = apply_cdc_deletes(winners).select(*final_columns(spec))
-    return SyncResult(raw_out, final_out, ranked, stamped.select(*typed_state_columns(spec)),
-                      pending=int(checks["pending"] or 0), merged=state is not None)
+    return SyncResult(compact_raw(stamped), apply_cdc_deletes(winners).select(*final_columns(spec)), ranked,
+                      stamped.select(*typed_state_columns(spec)), pending)
 
 
 class StreamTables:
@@ -155,12 +149,19 @@ class StreamTables:
     ``base_raw`` is the raw table before the first sync (for example a landed
     table the job may not rewrite); after a commit the newest committed raw
     version takes its place.
+
+    ``buckets`` is the number of parts by key that new tables are kept in: a
+    sync rewrites only the parts its keys fall into.  Choose it so that a part
+    of the largest table is a few gigabytes.  A table keeps the number it was
+    first written with.
     """
 
-    def __init__(self, store: VersionedStore, spec: StreamSpec, base_raw: DataFrame | None = None):
+    def __init__(self, store: VersionedStore, spec: StreamSpec, base_raw: DataFrame | None = None,
+                 buckets: int = 32):
         self.store = store
         self.spec = spec
         self.base_raw = base_raw
+        self.buckets = buckets
 
     @property
     def spark(self):
@@ -174,46 +175,59 @@ class StreamTables:
     def state(self, version: int | None = None) -> DataFrame | None:
         """The published raw version with its typed columns (or the base raw table)."""
         df = self.store.read("raw", version)
-        if df is None and self.store.latest_version() is None:
-            return self.base_raw
-        return df
+        return self.base_raw if df is None and self.store.latest_version() is None else df
 
     def final(self, version: int | None = None) -> DataFrame | None:
         df = self.store.read("final", version)
         return None if df is None else from_storage(df, self.spec)
 
-    def publish(self, result: SyncResult, *, loaded_at=None, inputs=(), batch_id=None,
-                info: dict | None = None, before_commit=None) -> int:
-        """Write raw and final as the next version, then commit it.
+    def changes(self, version: int | None = None) -> DataFrame | None:
+        """The final rows that a version changed, where its sync recorded them."""
+        df = self.store.read("changes", version)
+        return None if df is None else from_storage(df, self.spec)
 
-        The raw version (winners with their typed columns) is written first;
-        the final table is then a projection of those files, so the ranking
-        runs once for both tables.
-        """
-        latest = self.store.latest_version()
-        version = 1 if latest is None else latest + 1
-        self.store.write("raw", version, result.raw if result.state is None else result.state)
-        final = result.final
-        if result.merged:
-            written = self.spark.read.parquet(self.store.path("raw", version))
-            final = apply_cdc_deletes(written.select(*winner_columns(self.spec))).select(
-                *final_columns(self.spec))
-        self.store.write("final", version, to_storage(final, self.spec))
+    def _in_buckets(self, df: DataFrame, buckets: int) -> DataFrame:
+        return df.withColumn(BUCKET, key_bucket(self.spec, buckets))
+
+    def _publish(self, state: DataFrame, buckets: int, touched: list[int] | None, *, record_changes: bool,
+                 before_commit, **commit) -> int:
+        """Write the touched buckets of raw and final (all, for None), then commit them with the others.
+
+        Raw (winners with their typed columns) is written first, sorted by key
+        within its files; final is a projection of those files, so it needs no
+        shuffle and the ranking runs once for both."""
+        store, spec = self.store, self.spec
+        version = (store.latest_version() or 0) + 1
+        rows = self._in_buckets(state, buckets).hint("rebalance", F.col(BUCKET))
+        raw = store.write("raw", version, rows.sortWithinPartitions(BUCKET, *spec.primary_key))
+        written = apply_cdc_deletes(store.read_parts(raw).select(*winner_columns(spec))).select(*final_columns(spec))
+        final = store.write("final", version, self._in_buckets(to_storage(written, spec), buckets))
+        tables = {"raw": raw, "final": final}
+        if record_changes:
+            before = None if touched is None else store.read("final", buckets=touched)
+            after = from_storage(store.read_parts(final), spec)
+            before = after.limit(0) if before is None else from_storage(before, spec)
+            tables["changes"] = store.write("changes", version, to_storage(changed_rows(before, after, spec), spec))
+        if touched is not None:
+            for name in ("raw", "final"):
+                kept = {b: p for b, p in store.parts(name)["folders"].items() if int(b) not in touched}
+                tables[name]["folders"] = kept | tables[name]["folders"]
+        tables["raw"]["buckets"] = buckets
         if before_commit is not None:
             before_commit(version)
-        self.store.commit(version, stream=self.spec.name, loaded_at=loaded_at, inputs=inputs,
-                          batch_id=batch_id, info=info)
+        store.commit(version, stream=spec.name, tables=tables, **commit)
         return version
 
     def sync(self, batches: dict[str, DataFrame] | None = None, *, loaded_at=DEFAULT_SYNC_TIME,
-             batch_id: int | None = None, before_commit=None) -> int | None:
+             batch_id: int | None = None, record_changes: bool = False, before_commit=None) -> int | None:
         """Run one sync over the current raw table plus new raw batches.
 
         ``batches`` maps an input name to raw-shaped rows; inputs listed in the
         latest commit are skipped, so a batch delivered again changes nothing.
         Pending rows left in the raw table by a failed run are taken too.
         With nothing pending the tables are left as they are and ``None`` is
-        returned; otherwise the committed version.
+        returned; otherwise the committed version.  With ``record_changes`` the
+        final rows that changed are published in the same commit.
         """
         # A micro-batch is known by its id, so its sync need not read earlier commits.
         consumed = self.store.consumed_inputs() if batches and batch_id is None else set()
@@ -229,20 +243,35 @@ class StreamTables:
         elif current is not None:
             new.append(current.select(*RAW_COLUMNS))
             inputs.add(BASE_INPUT)
-        if not new:
-            new = [state.limit(0).select(*RAW_COLUMNS)]
         raw = new[0]
         for p in new[1:]:
             raw = raw.unionByName(p)
-        result = type_and_dedupe(raw, self.spec, loaded_at, state=state)
-        if not fresh and result.pending == 0:
-            result.release()
-            return None
+        buckets, again, ids = self.buckets, [], raw.select("_raw_id")
+        if state is not None:
+            buckets = self.store.parts("raw")["buckets"]
+            # Kept records whose id is delivered again compete with the new copies.
+            again = self._buckets_of(state.join(ids, "_raw_id", "left_semi"), buckets)
+            if again:
+                raw = raw.unionByName(self.store.read("raw", buckets=again).select(*RAW_COLUMNS)
+                                      .join(ids, "_raw_id", "left_semi").select(*RAW_COLUMNS))
+        ranked, pending = rank_records(raw, self.spec)
         try:
-            return self.publish(result, loaded_at=loaded_at, inputs=inputs,
-                                batch_id=batch_id, before_commit=before_commit)
+            if not fresh and pending == 0:
+                return None
+            winners, touched = ranked.where(~key_is_null(self.spec)).drop("__pending"), None
+            if state is not None:
+                touched = sorted({*again, *self._buckets_of(winners, buckets)})
+                kept = self.store.read("raw", buckets=touched)
+                winners = merge_winners(winners, kept.join(ids, "_raw_id", "left_anti") if again else kept, self.spec)
+            stamped = mark_loaded(winners, loaded_at).select(*typed_state_columns(self.spec))
+            return self._publish(stamped, buckets, touched, record_changes=record_changes, before_commit=before_commit,
+                                 loaded_at=loaded_at, inputs=inputs, batch_id=batch_id)
         finally:
-            result.release()
+            ranked.unpersist()
+
+    def _buckets_of(self, rows: DataFrame, buckets: int) -> list[int]:
+        """The buckets that rows fall into: at most ``buckets`` numbers."""
+        return [r["b"] for r in rows.select(key_bucket(self.spec, buckets).alias("b")).distinct().collect()]
 
     def reset(self, *, drop: bool = False) -> int:
         """Empty both tables (schemas kept), or drop them, as a new committed version.
@@ -250,13 +279,11 @@ class StreamTables:
         Nothing is deleted: earlier versions stay on disk and readers of the
         newest version see empty tables, or none after a drop.
         """
-        latest = self.store.latest_version()
-        version = 1 if latest is None else latest + 1
-        if not drop:
-            spark = self.spark
-            self.store.write("final", version, spark.createDataFrame([], final_table_schema(self.spec)))
-            self.store.write("raw", version, spark.createDataFrame([], RAW_SCHEMA))
-        self.store.commit(version, stream=self.spec.name, info={"dropped": drop, "reset": True})
+        version = (self.store.latest_version() or 0) + 1
+        schemas = {} if drop else {"final": final_table_schema(self.spec), "raw": RAW_SCHEMA}
+        tables = {name: self.store.write(name, version, self.spark.createDataFrame([], schema))
+                  for name, schema in schemas.items()}
+        self.store.commit(version, stream=self.spec.name, info={"dropped": drop, "reset": True}, tables=tables)
         self.base_raw = None
         return version
 
