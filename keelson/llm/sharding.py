@@ -1,11 +1,14 @@
 """Even shards that keep equal documents together, by balanced label propagation.
 
 Documents with equal texts are linked.  Every document starts in a shard by its
-place in a random order, so shards are even.  In each round a linked document
-wants to move to the shard that holds most of its group; as many move as the
-shard's quota allows.  Unlinked documents cut no links wherever they are: they
-fill the room that is left, so all shards end with equal counts, at most one
-apart.  A group larger than a shard fills one after the other.
+place in a random order.  A group of linked documents then moves as one to the
+shard that holds most of it and has room; groups that find theirs full go where
+room is left.  Unlinked documents cut no links wherever they are: they fill the
+rest, so all shards end with equal counts, at most one apart.
+
+Large groups are settled first, the largest before the others.  One that fits no
+shard fills the emptiest shards one after the other, so it is spread over no more
+of them than it needs.
 
 Only counts by group and shard are compared, never pairs of documents, so a
 group with a third of all rows costs no more than its rows.  Positions within a
@@ -20,22 +23,26 @@ from pyspark.sql import functions as F
 from keelson.llm.tables import Workspace, read_table
 
 SHARDS = 40
-ROUNDS = 4
+# A group with more than this part of a shard's rows is large: there are only a few per shard.
+LARGE_PART = 0.1
 # Rows that are numbered together in one part.
 PART_ROWS = 10_000
 # What a document takes besides its text.
 OVERHEAD_BYTES = 16
 
 
-def numbered(rows: DataFrame, by: list[str], name: str, parts: int, work: Workspace) -> DataFrame:
-    """``rows`` with a gapless number from 0 within ``by``; ``row`` must tell rows apart.
+def numbered(rows: DataFrame, by: list[str], name: str, parts: int, work: Workspace, *, key: str = "row", size: str | None = None) -> DataFrame:
+    """``rows`` with a gapless number from 0 within ``by``; ``key`` must tell rows apart.
 
+    With ``size``, a row takes as many numbers as it says, and gets the first.
     ``by`` may have few values: each is numbered in ``parts`` parts at once."""
-    split = rows.withColumn("part", F.pmod(F.xxhash64("row"), F.lit(parts)).cast("int"))
+    takes = F.col(size) if size else F.lit(1)
+    split = rows.withColumn("part", F.pmod(F.xxhash64(key), F.lit(parts)).cast("int"))
     before = Window.partitionBy(*by).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = work.keep(split.groupBy(*by, "part").count()
-                       .select(*by, "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start")), "starts")
-    within = split.withColumn("within", F.row_number().over(Window.partitionBy(*by, "part").orderBy("row")) - 1)
+    starts = work.keep(split.groupBy(*by, "part").agg(F.sum(takes).alias("taken"))
+                       .select(*by, "part", F.coalesce(F.sum("taken").over(before), F.lit(0)).alias("start")), "starts")
+    earlier = Window.partitionBy(*by, "part").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    within = split.withColumn("within", F.coalesce(F.sum(takes).over(earlier), F.lit(0)))
     return within.join(starts, [*by, "part"]).withColumn(name, (F.col("within") + F.col("start")).cast("long")).drop("part", "within", "start")
 
 
@@ -58,55 +65,81 @@ def balanced_shards(docs: DataFrame, shards: int = SHARDS, *, id_col: str = "doc
     groups = work.keep(rows.where("link is not null").groupBy("link").agg(F.count("*").alias("members")).where("members > 1"), "groups")
     marked = rows.join(groups, "link", "left")
     linked = work.keep(marked.where("members is not null").withColumn("shard", _start("row", shards)), "linked")
-    loose = marked.where("members is null")
-
-    def quota(shard: Column) -> Column:
-        """Rows that a shard ends with: all alike, and one more in the first few."""
-        return F.lit(total // shards) + (shard < total % shards).cast("int")
-
-    every_shard = docs.sparkSession.range(shards).select(F.col("id").cast("int").alias("shard"))
-    for _ in range(ROUNDS):
-        held = work.keep(every_shard.join(linked.groupBy("shard").count(), "shard", "left")
-                         .select("shard", F.coalesce("count", F.lit(0)).alias("held")), "held")
-        # Where most of the group is, among the shards with room for a tenth of its other members.
-        wanted = work.keep(
-            linked.groupBy("link", "members", "shard").count().join(F.broadcast(held), "shard")
-            .withColumn("room", quota(F.col("shard")) - F.col("held"))
-            .where((F.col("room") > 0) & (F.col("room") * 10 >= F.col("members") - F.col("count"))).groupBy("link")
-            .agg(F.max(F.struct("count", F.xxhash64("link", "shard").alias("tie"), "shard")).alias("top"))
-            .select("link", F.col("top.shard").alias("target"), F.col("top.count").alias("there")), "wanted")
-        here = linked.groupBy("link", "shard").agg(F.count("*").alias("here"))
-        offers = work.keep(here.join(wanted, "link").where("shard <> target and here <= there").select("link", "shard", "target"), "offers")
-        movers = linked.join(offers, ["link", "shard"], "left")
-        moving = numbered(movers.where("target is not null"), ["target"], "turn", parts, work)
-        moved = moving.join(F.broadcast(held.select(F.col("shard").alias("target"), "held")), "target").withColumn(
-            "shard", F.when(F.col("turn") < quota(F.col("target")) - F.col("held"), F.col("target")).otherwise(F.col("shard")))
-        linked = work.keep(movers.where("target is null").select(*linked.columns).unionByName(moved.select(*linked.columns)), "linked")
-
-    return _filled(linked, loose, every_shard, quota, parts, work).select(
-        F.col("id").alias(id_col), "size", "text_crc32", "shard", "slot")
+    loose = marked.where("members is null").drop("members")
+
+    # Rows that each shard can still take: all alike at first, and one more in the first few.
+    free = [total // shards + (s < total % shards) for s in range(shards)]
+    placed = work.keep(numbered(_gathered(linked, free, total, parts, work), ["shard"], "slot", parts, work), "placed")
+    queue = numbered(loose.withColumn("all", F.lit(0)), ["all"], "turn", parts * shards, work)
+    taken = F.lit(total // shards) + (F.col("shard") < total % shards).cast("int") - F.col("free")
+    filled = _along(queue, "turn", free).withColumn("slot", taken + F.col("turn") - F.col("from"))
+    columns = ["id", "size", "text_crc32", "shard", "slot"]
+    return placed.select(*columns).unionByName(filled.select(*columns)).withColumnRenamed("id", id_col)
 
 
 def _start(row: str, shards: int) -> Column:
     return F.pmod(F.xxhash64(F.lit("start"), row), F.lit(shards)).cast("int")
 
 
-def _filled(linked: DataFrame, loose: DataFrame, every_shard: DataFrame, quota, parts: int, work: Workspace) -> DataFrame:
-    """All rows with ``shard`` and ``slot``: linked rows beyond a quota and loose rows fill what is free."""
-    placed = work.keep(numbered(linked, ["shard"], "slot", parts, work), "placed")
-    over = F.col("slot") >= quota(F.col("shard"))
-    free = (every_shard.join(placed.where(~over).groupBy("shard").count(), "shard", "left")
-            .select("shard", F.coalesce("count", F.lit(0)).alias("taken"))
-            .withColumn("free", quota(F.col("shard")) - F.col("taken")).where("free > 0"))
-    # A few dozen shards: one task sums what is free before each.
-    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    free = work.keep(free.withColumn("from", F.coalesce(F.sum("free").over(before), F.lit(0))), "free")
-    rest = placed.where(over).drop("shard", "slot").unionByName(loose).withColumn("all", F.lit(0))
-    queue = numbered(rest, ["all"], "turn", parts * SHARDS, work)
-    filled = queue.join(F.broadcast(free), (F.col("turn") >= F.col("from")) & (F.col("turn") < F.col("from") + F.col("free")))
-    columns = ["id", "size", "text_crc32", "shard", "slot"]
-    return placed.where(~over).select(*columns).unionByName(
-        filled.withColumn("slot", F.col("taken") + F.col("turn") - F.col("from")).select(*columns))
+def _along(rows: DataFrame, turn: str, free: list[int]) -> DataFrame:
+    """``rows`` with the ``shard`` whose free room holds their turn when all room is lined up, its ``free`` and where it begins (``from``)."""
+    line = [(s, n, sum(free[:s])) for s, n in enumerate(free) if n]
+    room = F.broadcast(rows.sparkSession.createDataFrame(line, "shard int, free long, from long"))
+    return rows.join(room, (F.col(turn) >= F.col("from")) & (F.col(turn) < F.col("from") + F.col("free")))
+
+
+def _shares(groups: dict[str, int], held: dict[tuple[str, int], int], free: list[int]) -> list[tuple[str, int, int, int]]:
+    """``link, first, end, shard``: which members of each group go where; takes their room from ``free``.
+
+    What is left of a group goes to the tightest shard that holds it all, of equal
+    ones to that with most of its members; without one, it fills the emptiest."""
+    shares = []
+    for link, members in sorted(groups.items(), key=lambda g: (-g[1], g[0])):
+        first = 0
+        while first < members:
+            fits = [s for s, n in enumerate(free) if n >= members - first]
+            here = lambda s, link=link: held.get((link, s), 0)
+            shard = min(fits, key=lambda s: (free[s], -here(s))) if fits else max(range(len(free)), key=lambda s: (free[s], here(s)))
+            end = min(members, first + free[shard])
+            shares.append((link, first, end, shard))
+            free[shard] -= end - first
+            first = end
+    return shares
+
+
+def _gathered(linked: DataFrame, free: list[int], total: int, parts: int, work: Workspace) -> DataFrame:
+    """``linked`` with the shards that its groups move to; takes their room from ``free``."""
+    def settle(groups: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+        """The groups that fit their shard, whose room they take, and the others."""
+        groups = work.keep(groups, name)
+        for r in groups.where("fits").groupBy("shard").agg(F.sum("members").alias("n")).collect():
+            free[r.shard] -= r.n
+        return groups.where("fits").select("link", "shard"), groups.where("not fits").select("link", "members")
+
+    held = work.keep(linked.groupBy("link", "members", "shard").count(), "held")
+    large = F.col("members") > LARGE_PART * (total // len(free))
+    of_large = held.where(large).collect()
+    shares = _shares({r.link: r.members for r in of_large}, {(r.link, r.shard): r["count"] for r in of_large}, free)
+
+    room = F.broadcast(linked.sparkSession.createDataFrame(list(enumerate(free)), "shard int, free long"))
+    wanted = work.keep(
+        held.where(~large).join(room, "shard").groupBy("link", "members")
+        .agg(F.max(F.struct(F.col("free") >= F.col("members"), "count", F.xxhash64("link", "shard"), "shard", "free")).alias("top"))
+        .select("link", "members", "top.shard", "top.free"), "wanted")
+    at_home, others = settle(numbered(wanted, ["shard"], "turn", parts, work, key="link", size="members")
+                             .withColumn("fits", F.col("turn") + F.col("members") <= F.col("free")), "at-home")
+    queue = numbered(others.withColumn("all", F.lit(0)), ["all"], "turn", parts * len(free), work, key="link", size="members")
+    moved, between = settle(_along(queue, "turn", free)
+                            .withColumn("fits", F.col("turn") + F.col("members") <= F.col("from") + F.col("free")), "moved")
+    # At most one group lies across each border between two shards.
+    shares += _shares({r.link: r.members for r in between.collect()}, {}, free)
+
+    linked = linked.drop("shard")
+    whole = linked.where(~large).join(at_home.unionByName(moved), "link")
+    shared = F.broadcast(linked.sparkSession.createDataFrame(shares, "link string, first long, end long, shard int"))
+    members = numbered(linked.join(shared.select("link").distinct(), "link", "left_semi"), ["link"], "turn", parts * len(free), work)
+    dealt = members.join(shared, "link").where((F.col("turn") >= F.col("first")) & (F.col("turn") < F.col("end")))
+    return whole.unionByName(dealt.select(*whole.columns))
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -149,6 +149,20 @@ def test_shards_are_even_and_keep_copies_together(docs, rows, spark):
     assert [r["count"] for r in sharding.balanced_shards(hot, 10).groupBy("shard").count().collect()] == [30] * 10
 
 
+@pytest.mark.parametrize("groups", [[200], [45, 45, 45, 45, 45], [2] * 150, [3] * 100, [31, 29, 17, 13, 7, 2, 2]])
+def test_groups_of_copies_fill_as_few_shards_as_hold_them(spark, groups):
+    texts = [f"copy {g}" for g, n in enumerate(groups) for _ in range(n)]
+    texts += [f"single {i}" for i in range(300 - len(texts))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    got = sharding.balanced_shards(docs, 10).collect()
+    assert sorted(r.doc_id for r in got) == list(range(300))
+    assert sorted((r.shard, r.slot) for r in got) == [(s, k) for s in range(10) for k in range(30)]
+    over = collections.defaultdict(set)
+    for r in got:
+        over[texts[r.doc_id]].add(r.shard)
+    assert [len(over[f"copy {g}"]) for g in range(len(groups))] == [-(-n // 30) for n in groups]
+
+
 def test_fingerprints_follow_the_text(docs, rows):
     text = {i: t or "" for i, t, *_ in rows}
     order = sorted(text, reverse=True)
