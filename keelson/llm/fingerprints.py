@@ -5,6 +5,11 @@ corpus mark windows that say much about their text.  A window is selected when
 it is the rarest of many overlapping neighbourhoods.  Selected windows are
 hashed into a chain of small Bloom filters, a new one whenever the last is full.
 
+Windows are short, and short texts have smaller neighbourhoods, down to single
+windows, so that each half of a short text has its own features too.  What wins
+in a large neighbourhood also wins in a small one: texts of different lengths
+stay comparable.
+
 Two fingerprints are compared by the bits their filters share, less what
 filters so full share by chance, on a scale from 0 to 1.
 """
@@ -23,10 +28,12 @@ from pyspark.sql import functions as F
 from keelson.llm.hashing import mix
 from keelson.llm.tables import Workspace, read_table
 
-WINDOW = 64
-# Neighbouring windows that compete, and the contests that a window must win.
+WINDOW = 8
+# Neighbouring windows that compete at most, and the part of its contests that a window must win.
 NEIGHBOURS = 64
-WINS = 16
+WINS = 1 / 4
+# Neighbourhoods are so small that a text has this many side by side, if it can.
+SIDE_BY_SIDE = 16
 # Entropy steps, and the shape of each Bloom filter.
 STEPS = 1000
 FILTER_BITS = 2048
@@ -66,28 +73,32 @@ def _parts(data: np.ndarray, overlap: int) -> Iterator[np.ndarray]:
         yield data[start:start + PART_BYTES + overlap]
 
 
-def _rarest(rarity: np.ndarray) -> np.ndarray:
-    """Places that are the rarest, leftmost on ties, in ``WINS`` neighbourhoods or more."""
-    keyed = rarity.astype(np.int64) << 32 | np.arange(len(rarity))
-    if len(keyed) < NEIGHBOURS:
-        return np.array([keyed.min() & 0xFFFFFFFF]) if len(keyed) else np.zeros(0, np.int64)
-    least, width = keyed, 1
-    while width < NEIGHBOURS:
+def _neighbours(n_bytes: int) -> int:
+    """Windows that compete in a text: a power of two, from 1 to ``NEIGHBOURS``."""
+    return min(NEIGHBOURS, 1 << max((n_bytes - WINDOW + 1) // SIDE_BY_SIDE, 1).bit_length() - 1)
+
+
+def _rarest(rarity: np.ndarray, neighbours: int) -> np.ndarray:
+    """Places that are the rarest, leftmost on ties, in enough neighbourhoods."""
+    least, width = rarity.astype(np.int64) << 32 | np.arange(len(rarity)), 1
+    while width < neighbours:
         least, width = np.minimum(least[:-width], least[width:]), 2 * width
-    wins = np.bincount(least & 0xFFFFFFFF, minlength=len(keyed))
-    chosen = np.flatnonzero(wins >= min(WINS, wins.max()))
-    return chosen
+    wins = np.bincount(least & 0xFFFFFFFF, minlength=len(rarity))
+    return np.flatnonzero(wins >= min(max(1, neighbours * WINS), wins.max()))
 
 
 def features(data: np.ndarray, rarity: np.ndarray) -> np.ndarray:
-    """Hashes of the selected windows in order; a text shorter than a window is one feature."""
+    """Hashes of the selected windows in order.
+
+    In the shortest texts every window counts, also those that reach over an end,
+    so that less than a window of unchanged text still shows."""
     if not len(data):
         return np.zeros(0, np.uint64)
-    if len(data) < WINDOW:
-        return np.frombuffer(hashlib.blake2b(data.tobytes(), digest_size=8).digest(), np.uint64)
-    found = []
-    for part in _parts(data, WINDOW + NEIGHBOURS - 2):
-        at = _rarest(rarity[window_entropies(part)])
+    found, neighbours = [], _neighbours(len(data))
+    if neighbours == 1:
+        data = np.pad(data, WINDOW - 1)
+    for part in _parts(data, WINDOW + neighbours - 2):
+        at = _rarest(rarity[window_entropies(part)], neighbours)
         windows = np.lib.stride_tricks.sliding_window_view(part, WINDOW)[at].astype(np.uint64)
         found.append(mix((mix(windows + np.uint64(1)) * _MULTIPLIERS).sum(1)))
     return np.concatenate(found)

@@ -177,10 +177,21 @@ def test_fingerprints_follow_the_text(docs, rows):
     assert likeness(60, 61) == 1 and likeness(60, 63) > 0.6 and likeness(60, 5) < 0.2
 
 
+@pytest.mark.parametrize("n", [6, 10, 20, 40, 60, 100, 125, 200])
+def test_half_of_a_short_text_is_recognised(n):
+    rng, rarity = random.Random(n), np.arange(fingerprints.STEPS + 1)
+    text = lambda: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(n))
+    for _ in range(20):
+        a, b = text(), text()
+        whole, edited, other = (fingerprints.fingerprint(t, rarity) for t in (a, a[:n - n // 2] + b[:n // 2], b))
+        assert fingerprints.likeness(whole, edited) > 0.15 and fingerprints.likeness(whole, edited) > fingerprints.likeness(whole, other)
+
+
 def test_window_entropies_equal_their_definition():
     data = np.random.default_rng(0).integers(60, 75, 300).astype(np.uint8)
-    counts = [np.bincount(data[i:i + 64]) / 64 for i in range(len(data) - 63)]
-    expected = [round(-sum(p * np.log2(p) for p in c if p) * 1000 / 6) for c in counts]
+    width = fingerprints.WINDOW
+    counts = [np.bincount(data[i:i + width]) / width for i in range(len(data) - width + 1)]
+    expected = [round(-sum(p * np.log2(p) for p in c if p) * 1000 / np.log2(width)) for c in counts]
     assert np.abs(fingerprints.window_entropies(data) - expected).max() <= 1
 
 
