@@ -189,8 +189,8 @@ def edited_likeness(docs: DataFrame) -> DataFrame:
     """How fingerprints follow an edit: each text against itself with its last half
     replaced by the beginning of the next document, and against that document.
 
-    Documents follow each other by descending ``doc_id``; the first follows the
-    last.  They are dealt out by ranges of ids, and each range is handed the
+    Documents follow each other by descending ``doc_id``, those without one at the
+    end in any order; the first follows the last.  They are dealt out by ranges of ids, and each range is handed the
     document that follows its last one too."""
     work = Workspace(docs.sparkSession, "fingerprints")
     rarity = entropy_rarity(docs)
@@ -200,18 +200,21 @@ def edited_likeness(docs: DataFrame) -> DataFrame:
     cuts = np.unique(np.array(cuts, np.int64))
 
     range_of = F.arrow_udf(lambda i: pa.array(np.searchsorted(-cuts[::-1], -i.to_numpy(), "left"), pa.int64()), "long")
-    placed = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"), range_of("doc_id").alias("range"))
+    text = F.coalesce("text", F.lit("")).alias("text")
+    nameless = work.keep(docs.where("doc_id is null").select("doc_id", text, F.monotonically_increasing_id().alias("place")), "nameless")
+    placed = docs.where("doc_id is not null").select("doc_id", text, range_of("doc_id").alias("range"), F.col("doc_id").alias("place")).unionByName(
+        nameless.withColumn("range", F.pmod(F.xxhash64("place"), F.lit(ranges)) + len(cuts) + 1))
     # The first document of each range also closes the range before; that of the first closes the last.
-    heads = work.keep(placed.groupBy("range").agg(F.max("doc_id").alias("doc_id")), "heads")
+    heads = work.keep(placed.groupBy("range").agg(F.max("place").alias("place")), "heads")
     order = [r.range for r in heads.select("range").orderBy("range").collect()]
     before = dict(zip(order, order[-1:] + order[:-1], strict=True))
     if not order:
         before = {0: 0}
     closing_of = F.create_map(*[F.lit(x) for pair in before.items() for x in pair])
-    closing = placed.join(F.broadcast(heads), ["range", "doc_id"]).select(
-        "doc_id", "text", closing_of[F.col("range")].alias("range"), F.lit(1).alias("closes"))
+    closing = placed.join(F.broadcast(heads), ["range", "place"]).select(
+        "doc_id", "text", "place", closing_of[F.col("range")].alias("range"), F.lit(1).alias("closes"))
     dealt = (placed.withColumn("closes", F.lit(0)).unionByName(closing).repartition(ranges, "range")
-             .sortWithinPartitions("range", "closes", F.desc("doc_id")))
+             .sortWithinPartitions("range", "closes", F.desc("place")).select("doc_id", "text", "range", "closes"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
@@ -226,8 +229,9 @@ def edited_likeness(docs: DataFrame) -> DataFrame:
                                  encode(last[3]), encode(other), likeness(last[3], other), likeness(last[3], chain)))
                 last = None if closes else (doc_id, text, place, chain)
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=names)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
 
+    types = [pa.int64(), pa.int64(), *[pa.string()] * 3, *[pa.float64()] * 2]
     names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
     return dealt.mapInArrow(compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
                                      "edited_fingerprint string, near_edited double, near_next double")

@@ -262,4 +262,4 @@ def test_empty_tables_and_rows_without_ids(spark, name):
     assert OPERATORS[name](spark.createDataFrame([], SCHEMA)).collect() == []
     odd = [(None, "no id " * 50, None, None, None), (None, None, None, None, None), (1, "twice " * 50, "a", "b", 1), (1, "twice " * 50, "a", "b", 1)]
     got = OPERATORS[name](spark.createDataFrame(odd, SCHEMA)).collect()
-    assert len(got) == (2 if name == "likeness" else 4)
+    assert len(got) == 4
