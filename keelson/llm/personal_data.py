@@ -53,6 +53,11 @@ def passes_luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def _is_octet(digits: str) -> bool:
+    digits = digits.lstrip("0")
+    return len(digits) <= 3 and int(digits or 0) <= 255
+
+
 def _emails(text: str) -> Iterator[Span]:
     end, at = 0, text.find("@")
     while at >= 0:
@@ -69,7 +74,7 @@ def _emails(text: str) -> Iterator[Span]:
 def personal_spans(text: str) -> list[Span]:
     """Personal values by form, in order of kind and start; ends are exclusive."""
     spans = list(_emails(text))
-    spans += [("ip", *m.span()) for m in _IP.finditer(text) if all(int(p[-400:]) <= 255 for p in m[0].split("."))]
+    spans += [("ip", *m.span()) for m in _IP.finditer(text) if all(map(_is_octet, m[0].split(".")))]
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 16:
             digits = m[0].replace(" ", "").replace("-", "")

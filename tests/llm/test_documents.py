@@ -218,6 +218,12 @@ def test_personal_values_equal_the_patterns():
         assert personal_data.personal_spans(text) == expected, text
 
 
+def test_long_numbers_are_no_part_of_an_address():
+    # Made-up addresses.
+    assert personal_data.personal_spans(f"1{'0' * 400}.2.3.4") == []
+    assert personal_data.personal_spans(f"{'0' * 5000}255.2.3.4") == [("ip", 0, 5009)]
+
+
 def test_words_that_reveal_a_value_are_hidden_too(spark):
     # Made-up people: "zorbo" always stands beside one address, in new surroundings each time.
     rng = random.Random(4)
