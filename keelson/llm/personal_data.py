@@ -13,10 +13,12 @@ with document counts ``n``: 1 means the word tells as much as the value
 itself.  Words at or above ``REMOVE_FROM`` are removed, those at or above
 ``GENERALISE_FROM`` are replaced by a general placeholder.
 
-Copies of one text repeat all their words together, which proves nothing.  A
-word therefore counts only if it stands beside the value in at least
-``MIN_CONTEXTS`` different surroundings, and in different ones at least half
-of the time.
+Copies of one text repeat all their words together, which proves nothing, so
+every different text is counted once.  A word counts wherever it stands in a text
+that holds the value, if the two share at least ``MIN_TEXTS`` texts that are no
+near copies of each other.  Beside a
+value that is in many texts, some rare words stand by accident only: a word is
+left out when chance alone would give one or more like it.
 """
 
 from __future__ import annotations
@@ -28,12 +30,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.llm.near_duplicates import near_duplicates
 from keelson.llm.tables import Workspace, read_table
 
 KINDS = ("email", "ip", "card", "phone")
-CONTEXT_WORDS = 5
-CONTEXT_CHARS = 120
-MIN_CONTEXTS = 3
+MIN_TEXTS = 3
 GENERALISE_FROM = 0.8
 REMOVE_FROM = 0.95
 
@@ -84,53 +85,69 @@ def personal_spans(text: str) -> list[Span]:
     return spans
 
 
-def _contexts(text: str) -> Iterator[tuple[str, str, str]]:
-    """``value, term, neighbours`` for the words around each personal value."""
+def _values_and_words(text: str) -> tuple[list[str], list[str]]:
+    """The different personal values of a text, and its different words outside them in order."""
     spans = personal_spans(text)
-    for _, start, end in spans:
-        before = [m[0].lower() for m in _WORD.finditer(text, max(0, start - CONTEXT_CHARS), start)][-CONTEXT_WORDS - 1:]
-        after = [m[0].lower() for m in _WORD.finditer(text, end, end + CONTEXT_CHARS)][:CONTEXT_WORDS + 1]
-        around = ["", *before, *after, ""]
-        for i in range(1, len(around) - 1):
-            yield text[start:end], around[i], f"{around[i - 1]} {around[i + 1]}"
+    if not spans:
+        return [], []
+    words, at = {}, 0
+    for start, end in sorted((s, e) for _, s, e in spans) + [(len(text), len(text))]:
+        words.update((m[0].lower(), None) for m in _WORD.finditer(text, at, max(at, start)))
+        at = max(at, end)
+    return sorted({text[s:e] for _, s, e in spans}), list(words)
 
 
-def _context_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [(i, *c) for i, t in enumerate(batch.column(1).to_pylist()) if t for c in _contexts(t)]
-        where = pa.array([r[0] for r in rows], pa.int64())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0).take(where), *[pa.array([r[k] for r in rows], pa.string()) for k in (1, 2, 3)]],
-            names=["id", "value", "term", "neighbours"])
+        found = [(key, *_values_and_words(text)) for key, text in zip(*[c.to_pylist() for c in batch.columns], strict=True) if text]
+        found = [f for f in found if f[1]]
+        kinds = {"key": pa.int64(), "held": pa.list_(pa.string()), "words": pa.list_(pa.string())}
+        yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], t) for k, t in enumerate(kinds.values())], names=list(kinds))
 
 
 def revealing_terms(docs: DataFrame, work: Workspace, *, id_col: str, text_col: str) -> DataFrame | None:
     """``id, terms`` for the documents that hold words which reveal a personal value.
 
     ``terms`` lists each word with ``remove`` true or false.  None when no word
-    of the corpus stands beside one value often enough to be considered."""
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).where("id is not null")
-    contexts = work.keep(texts.mapInArrow(
-        _context_rows, f"id {dict(texts.dtypes)['id']}, value string, term string, neighbours string"), "contexts")
-    pairs = (contexts.groupBy("value", "term")
-             .agg(F.countDistinct("id").alias("together"), F.countDistinct("neighbours").alias("surroundings"))
-             .where((F.col("surroundings") >= MIN_CONTEXTS) & (F.col("surroundings") * 2 >= F.col("together"))))
-    pairs = work.keep(pairs, "pairs")
-    if pairs.isEmpty():
+    shares enough texts with one value to be considered."""
+    texts = (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).where("id is not null")
+             .withColumn("key", F.xxhash64("text")))
+    evidence = work.keep(texts.select("key", "text").mapInArrow(_evidence, "key long, held array<string>, words array<string>")
+                         .dropDuplicates(["key"]), "evidence")
+    holders = evidence.select("key", F.explode("held").alias("value"))
+    values = work.keep(holders.groupBy("value").agg(F.count("*").alias("with_value")).where(F.col("with_value") >= MIN_TEXTS), "values")
+    if values.isEmpty():
+        return None
+    held = holders.join(values, "value", "left_semi").groupBy("key").agg(F.collect_list("value").alias("held"))
+    shared = work.keep(evidence.select("key", "words").join(held, "key"), "shared")
+    classes = near_duplicates(shared.select(F.col("key").alias("doc_id"), F.concat_ws(" ", "words").alias("text"))).select(
+        F.col("doc_id").alias("key"), F.col("component_id").alias("class"))
+    pairs = work.keep(
+        shared.join(classes, "key").select("held", "class", F.explode("words").alias("term"))
+        .select("term", "class", F.explode("held").alias("value")).groupBy("value", "term")
+        .agg(F.count("*").alias("together"), F.countDistinct("class").alias("classes"))
+        .where(F.col("classes") >= MIN_TEXTS).drop("classes"), "pairs")
+    terms = work.keep(pairs.select("term").distinct(), "terms")
+    considered = terms.count()
+    if not considered:
         return None
-    values = contexts.groupBy("value").agg(F.countDistinct("id").alias("with_value"))
     places = work.keep(
-        texts.select("id", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
-        .join(work.keep(pairs.select("term").distinct(), "terms"), "term", "left_semi"), "places")
-    n = F.lit(float(texts.count()))
+        texts.select("id", "key", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
+        .join(terms, "term", "left_semi"), "places")
+    with_term = places.select("term", "key").distinct().groupBy("term").agg(F.count("*").alias("with_term"))
+    n = F.lit(float(texts.select("key").distinct().count()))
     disclosure = (F.log(n * F.col("together") / (F.col("with_term") * F.col("with_value")))
                   / F.log((n + 1) / F.col("with_value")))
-    terms = work.keep(
-        pairs.join(values, "value").join(places.groupBy("term").agg(F.count("*").alias("with_term")), "term")
+    # Chernoff's bound: of with_term texts, so many or more hold the value by accident.
+    share, chance = F.col("together") / F.col("with_term"), F.col("with_value") / n
+    apart = F.when((share < 1) & (chance < 1), (1 - share) * F.log((1 - share) / (1 - chance))).otherwise(0)
+    accidents = considered * F.exp(-F.col("with_term") * (share * F.log(share / chance) + apart))
+    revealing = work.keep(
+        pairs.join(values, "value").join(with_term, "term").where((share > chance) & (accidents < 1))
         .groupBy("term").agg(F.max(disclosure).alias("disclosure"))
         .where(F.col("disclosure") >= GENERALISE_FROM)
         .select("term", (F.col("disclosure") >= REMOVE_FROM).alias("remove")), "revealing")
-    return work.keep(places.join(terms, "term").groupBy("id").agg(F.collect_set(F.struct("term", "remove")).alias("terms")), "by-document")
+    return work.keep(places.join(revealing, "term").groupBy("id").agg(F.collect_set(F.struct("term", "remove")).alias("terms")), "by-document")
 
 
 def _all_spans(text: str, terms: list[dict] | None) -> list[Span]:

@@ -237,6 +237,23 @@ def test_words_that_reveal_a_value_are_hidden_too(spark):
     assert clean[70] == "copied words stay here [EMAIL] although they always stand together" and clean[20] == texts[20]
 
 
+def test_names_in_fixed_signatures_are_hidden(spark):
+    # Made-up people: one signs every text alike, the other's name is far from the address.
+    rng = random.Random(8)
+    filler = ["".join(rng.choice("klmnop") for _ in range(5)) for _ in range(300)]
+    say = lambda n=12: " ".join(rng.choice(filler) for _ in range(n))
+    texts = [f"{say()} Contact Jarla Dovik at j@mail.test" for _ in range(5)] + [f"Quembo {say(40)} q@mail.test" for _ in range(5)]
+    texts += [f"{say()} contact at {say()}" for _ in range(90)]
+    letter = ["".join(rng.choice("rstuv") for _ in range(6)) for _ in range(80)]
+    texts += [" ".join([*letter[:k * 9], "changed", *letter[k * 9 + 1:], "n@mail.test"]) for k in range(5)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in personal_data.sanitise(docs).collect()}
+    assert not any(name in t for t in clean.values() for name in ("Jarla", "Dovik", "Quembo", "@"))
+    assert all("Contact" in clean[i] for i in range(5)) and all(clean[i] == texts[i] for i in range(10, 100))
+    # Near copies of one letter prove nothing about its words.
+    assert all(clean[i] == texts[i].replace("n@mail.test", "[EMAIL]") for i in range(100, 105))
+
+
 def test_quality_ranks_held_out_documents(spark):
     rng = random.Random(6)
     good = lambda: " ".join("".join(rng.choice("aeiou") + rng.choice("lmnrst") for _ in range(3)) for _ in range(40)) + "."
