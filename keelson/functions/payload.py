@@ -186,6 +186,26 @@ def read_fields(data: Column, fields: Sequence[tuple[str, bool]]) -> Column:
     return field_reader(fields)(data)
 
 
+def keep_fields(data: Column, names: Sequence[str]) -> Column:
+    """Each payload reduced to the named top-level fields, with their values as written.
+
+    Absent fields stay absent and JSON null stays null.  Text that is no JSON object
+    becomes an empty one."""
+    wanted = frozenset(names)
+
+    def keep(texts: pa.Array) -> pa.Array:
+        decode, out = _decoder().decode, []
+        for text in texts.to_pylist():
+            try:
+                obj = decode(text)
+            except (TypeError, ValueError, RecursionError):
+                obj = None
+            out.append(_dump({k: v for k, v in obj.items() if k in wanted} if type(obj) is dict else {}))
+        return _strings(out)
+
+    return arrow_udf(keep, T.StringType())(data)
+
+
 def lenient_json(data: Column) -> Column:
     """Standard JSON text of a leniently written payload, or NULL.
 

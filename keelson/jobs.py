@@ -16,7 +16,7 @@ from keelson.functions.casts import cast_column, to_timestamp
 from keelson.operators import dedupe, raw as rawops, reports, typing, validate
 from keelson.plans import replay
 from keelson.plans.store import VersionedStore
-from keelson.plans.sync import DEFAULT_SYNC_TIME, StreamTables, type_and_dedupe
+from keelson.plans.sync import DEFAULT_SYNC_TIME, StreamTables, buckets_for, type_and_dedupe
 from keelson.plans.workspace import new_workspace
 from keelson.session import configure
 from keelson.sources import landing, tables, tsv
@@ -26,6 +26,9 @@ from keelson.streaming import stream_sync as streaming
 USERS = "users"
 MEMBERSHIPS = "memberships"
 
+# The catalog namespace of raw tables.
+RAW_NAMESPACE = "keelson_raw"
+
 # SQL (DuckDB dialect) stating what some jobs return, over the tables
 # registered as views under their own names; used to test those jobs.
 RAW_ROWS_SQL = "SELECT _raw_id, _data, _extracted_at, _loaded_at FROM user_raw"
@@ -341,7 +344,7 @@ def table_counts(spark, tables_dir):
 def run_stream_sync(spark, tables_dir, name: str, *, job: str | None = None) -> StreamTables:
     """Sync a stream's whole raw table into a fresh versioned target."""
     spec, raw = stream(spark, tables_dir, name)
-    tables = StreamTables(VersionedStore(spark, new_workspace(spark, job or f"{name}_sync"), new=True), spec, raw)
+    tables = StreamTables(VersionedStore(spark, new_workspace(spark, job or f"{name}_sync"), new=True), spec, raw, buckets_for(raw))
     tables.sync(None, loaded_at=DEFAULT_SYNC_TIME)
     return tables
 
@@ -479,7 +482,7 @@ def users_bulk_load_and_sync(spark, tables_dir):
     rejected.write.mode("overwrite").parquet(f"{root}/quarantine")
     appends = tables.RawAppends(spark, f"{root}/appends")
     appends.append(accepted, "user_landing")
-    target = StreamTables(VersionedStore(spark, f"{root}/users", new=True), spec, raw)
+    target = StreamTables(VersionedStore(spark, f"{root}/users", new=True), spec, raw, buckets_for(raw))
     target.sync({"user_landing": appends.read()}, loaded_at=DEFAULT_SYNC_TIME)
     return target.final()
 
@@ -500,10 +503,10 @@ def append_raw(spark, tables_dir):
 # -- tables --------------------------------------------------------------
 
 def prepare_raw_table(spark, tables_dir):
-    """Prepare the users raw table where it lies: it exists, so it is kept as is."""
+    """Prepare the users raw table where it lies, in the catalog's raw namespace: it exists, so it is kept as is."""
     configure(spark)
     spec = read_catalog(spark, tables_dir)[USERS]
-    return tables.prepare_raw_table(spark, f"{tables_dir.rstrip('/')}/{spec.raw_table}.parquet")
+    return tables.prepare_raw_table(spark, f"{tables_dir.rstrip('/')}/{spec.raw_table}.parquet", RAW_NAMESPACE)
 
 
 def create_final_table(spark, tables_dir):
@@ -546,7 +549,7 @@ def export_raw_tsv(spark, tables_dir):
 
 def _daily(spark, tables_dir, name):
     spec, raw = stream(spark, tables_dir, name)
-    target = StreamTables(VersionedStore(spark, new_workspace(spark, f"{name}_daily_syncs"), new=True), spec)
+    target = StreamTables(VersionedStore(spark, new_workspace(spark, f"{name}_daily_syncs"), new=True), spec, buckets=buckets_for(raw))
     replay.daily_syncs(target, raw)
     return target.final()
 
@@ -620,8 +623,8 @@ def sync_all_streams(spark, tables_dir):
     root = new_workspace(spark, "sync_all_streams")
     parts = []
     for s in specs.values():
-        target = StreamTables(VersionedStore(spark, f"{root}/{s.name}", new=True), s,
-                              table(spark, tables_dir, s.raw_table))
+        raw = table(spark, tables_dir, s.raw_table)
+        target = StreamTables(VersionedStore(spark, f"{root}/{s.name}", new=True), s, raw, buckets_for(raw))
         try:
             target.sync(None, loaded_at=DEFAULT_SYNC_TIME)
         except validate.MissingPrimaryKey:

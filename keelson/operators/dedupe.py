@@ -11,7 +11,7 @@ shuffle carries at most one row per key and task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from keelson.spec import RAW_COLUMNS, StreamSpec
@@ -48,21 +48,26 @@ def drop_repeated_deliveries(raw: DataFrame) -> DataFrame:
     )
 
 
-def has_conflicting_copies(raw: DataFrame) -> bool:
-    """True when some raw id is carried by rows that differ.
+def batch_facts(raw: DataFrame) -> Row:
+    """What a sync must know of its new rows before it ranks them, from one pass.
 
-    Only the id and a 64-bit row hash are shuffled, and identical copies are
-    combined before the shuffle, so this costs far less than collapsing the
+    ``conflicting`` is true when some raw id is carried by rows that differ, ``records``
+    counts the pending raw ids, and ``first`` and ``last`` are their extraction times in
+    microseconds.  Only the id, the time and a 64-bit row hash are shuffled, and identical
+    copies are combined before the shuffle, so this costs far less than collapsing the
     copies themselves.
     """
     h = F.xxhash64(*[F.col(c) for c in raw.columns if c != "_raw_id"])
-    conflicts = (
-        raw.select("_raw_id", h.alias("h"))
-        .groupBy("_raw_id")
-        .agg(F.min("h").alias("lo"), F.max("h").alias("hi"))
-        .where(F.col("lo") != F.col("hi"))
-    )
-    return not conflicts.isEmpty()
+    at = F.when(F.col("_loaded_at").isNull(), F.unix_micros("_extracted_at"))
+    per_id = (raw.select("_raw_id", h.alias("h"), at.alias("at")).groupBy("_raw_id")
+              .agg(F.min("h").alias("lo"), F.max("h").alias("hi"), F.min("at").alias("first"), F.max("at").alias("last")))
+    return per_id.agg(F.coalesce(F.bool_or(F.col("lo") != F.col("hi")), F.lit(False)).alias("conflicting"),
+                      F.count("first").alias("records"), F.min("first").alias("first"), F.max("last").alias("last")).first()
+
+
+def has_conflicting_copies(raw: DataFrame) -> bool:
+    """True when some raw id is carried by rows that differ."""
+    return batch_facts(raw)["conflicting"]
 
 
 def rank_latest(typed: DataFrame, spec: StreamSpec, *, count_pending: bool = False) -> DataFrame:

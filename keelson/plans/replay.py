@@ -20,6 +20,15 @@ from keelson.plans.sync import StreamTables
 from keelson.spec import RAW_COLUMNS, StreamSpec
 
 
+# How the input of a day's sync is named in its commit, before the day.
+DAY_INPUT = "day="
+
+
+def day_of(inputs: list[str]) -> dt.date | None:
+    """The extraction day that a daily sync consumed, from its commit's inputs."""
+    return next((dt.date.fromisoformat(i.removeprefix(DAY_INPUT)) for i in inputs if i.startswith(DAY_INPUT)), None)
+
+
 def pending_days(raw: DataFrame) -> list[dt.date]:
     """UTC calendar days of extraction among pending rows (one value per day)."""
     days = select_pending(raw).select(utc_date(F.col("_extracted_at")).alias("d")).distinct()
@@ -43,7 +52,7 @@ def daily_syncs(tables: StreamTables, raw: DataFrame, days: list[dt.date] | None
         stamp = start + dt.timedelta(days=1)
         # A range of times reaches the scan, so other days' files and row groups are skipped.
         batch = pending.where((F.col("_extracted_at") >= F.lit(start)) & (F.col("_extracted_at") < F.lit(stamp)))
-        v = tables.sync({f"day={day.isoformat()}": batch}, loaded_at=stamp)
+        v = tables.sync({f"{DAY_INPUT}{day.isoformat()}": batch}, loaded_at=stamp)
         if v is not None:
             versions.append(v)
     return versions

@@ -7,18 +7,20 @@ version, so they never see half a sync, and a run that stops before its commit
 leaves the previous version in place; its folders are named by no marker.
 This is a write convention over plain Parquet, not a table format.
 
-A table may be kept in buckets by key.  A new version then holds only the
-buckets that changed, and its marker names the older folders of all others.
+A table may be kept in cells: buckets by key, also within days.  A new version
+then holds only the cells that changed, and its marker names the older folders
+of all others.
 
 Layout under ``root``::
 
-    raw/<version>-<attempt>/__bucket=<n>/part-*.parquet
-    final/<version>-<attempt>/__bucket=<n>/part-*.parquet
-    _commits/<version>/part-*.json     one row describing the version
+    raw/<version>-<attempt>/[__day=<date>/]__bucket=<n>/part-*.parquet
+    final/<version>-<attempt>/[__day=<date>/]__bucket=<n>/part-*.parquet
+    _commits/<version>/part-*.json     one line describing the version
+    _expired/<version>                 data of versions before this one may be gone
 
-A marker is written by an ordinary Spark job; its part file appears only
-when the job commits, and paths starting with ``_`` are hidden from readers
-of the data folders.  Assumes one writer per root.
+A marker is written under a hidden name and then renamed, so it appears whole or
+not at all.  Paths starting with ``_`` are hidden from readers of the data
+folders.  Assumes one writer per root.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,7 +50,8 @@ COMMIT_SCHEMA = T.StructType(
     ]
 )
 
-# The column that names a row's bucket while a table is written in buckets.
+# The columns that name a row's cell while a table is written: its day, where tables are kept by day, and its bucket.
+DAY = "__day"
 BUCKET = "__bucket"
 
 
@@ -64,6 +67,18 @@ class VersionedStore:
         self.root = root.rstrip("/")
         self._commits: list[dict] | None = [] if new else None
         self._latest: dict | None = None
+        # Folders that this object wrote, with their cells; only these does it ever remove.
+        self._made: dict[str, list[str]] = {}
+
+    def _place(self, path: str):
+        """A path under the root, and the file system that it lies in."""
+        place = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{path}")
+        return place.getFileSystem(self.spark._jsc.hadoopConfiguration()), place
+
+    def _found(self, pattern: str) -> list:
+        """Paths under the root that fit a pattern."""
+        fs, place = self._place(pattern)
+        return [f.getPath() for f in fs.globStatus(place) or []]
 
     # -- commits -----------------------------------------------------------
     def commits(self) -> list[dict]:
@@ -94,10 +109,9 @@ class VersionedStore:
         if self._commits is not None:
             return self._commits[-1] if self._commits else None
         if self._latest is None:
-            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits/*/part-*.json")
-            found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path) or []
+            found = self._found("_commits/*/part-*.json")
             if found:
-                newest = max((f.getPath() for f in found), key=lambda p: p.getParent().getName())
+                newest = max(found, key=lambda p: p.getParent().getName())
                 self._latest = self.spark.read.schema(COMMIT_SCHEMA).json(newest.toString()).first().asDict()
         return self._latest
 
@@ -119,39 +133,50 @@ class VersionedStore:
         latest = self.latest()
         if latest is None or version in (None, latest["version"]):
             return latest
-        return next((c for c in self.commits() if c["version"] == version), None)
+        return next((c for c in self.readable() if c["version"] == version), None)
+
+    def readable(self) -> list[dict]:
+        """Committed versions whose data is kept, oldest first."""
+        oldest = max((int(p.getName()) for p in self._found("_expired/*")), default=0)
+        return [c for c in self.commits() if c["version"] >= oldest]
 
     def parts(self, table: str, version: int | None = None) -> dict | None:
-        """A committed table's schema and folders by bucket, or None where the version has no such table."""
+        """A committed table's schema and its folders and row counts by cell, or None where the version has no such table."""
         c = self._commit_of(version)
         return None if c is None else json.loads(c["tables"] or "{}").get(table)
 
-    def read(self, table: str, version: int | None = None, *, buckets: Iterable[int] | None = None) -> DataFrame | None:
-        """A committed table, or only the given buckets of it."""
+    def read(self, table: str, version: int | None = None, *, cells: Iterable[str] | None = None) -> DataFrame | None:
+        """A committed table, or only the given cells of it."""
         parts = self.parts(table, version)
-        return None if parts is None else self.read_parts(parts, buckets)
+        return None if parts is None else self.read_parts(parts, cells)
 
-    def read_parts(self, parts: dict, buckets: Iterable[int] | None = None) -> DataFrame:
+    def read_parts(self, parts: dict, cells: Iterable[str] | None = None) -> DataFrame:
         """The rows of written folders, committed or not."""
         schema = T.StructType.fromJson(parts["schema"])
-        wanted = None if buckets is None else {str(b) for b in buckets}
-        paths = [f"{self.root}/{p}" for b, p in parts["folders"].items() if wanted is None or b in wanted]
+        wanted = None if cells is None else set(cells)
+        paths = [f"{self.root}/{p}" for c, p in parts["folders"].items() if wanted is None or c in wanted]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def write(self, table: str, version: int, df: DataFrame) -> dict:
+    def write(self, table: str, version: int, df: DataFrame, **options) -> dict:
         """Write one table of an uncommitted version into a folder of its own; returns its parts.
 
-        Rows with a ``__bucket`` column are written in buckets."""
+        Rows with a ``__bucket`` column are written in cells.  Their counts are then read
+        from the files' footers, so they hold whatever became of the tasks that wrote them."""
         folder = f"{table}/{_v(version)}-{uuid.uuid4().hex[:8]}"
-        schema = T.StructType([f for f in df.schema if f.name != BUCKET]).jsonValue()
-        if BUCKET not in df.columns:
+        self._made[folder] = []
+        by = [c for c in (DAY, BUCKET) if c in df.columns]
+        schema = T.StructType([f for f in df.schema if f.name not in by])
+        parts = {"schema": schema.jsonValue(), "folders": {"all": folder}, "rows": {}}
+        if not by:
             df.write.parquet(f"{self.root}/{folder}")
-            return {"schema": schema, "folders": {"all": folder}}
-        df.write.partitionBy(BUCKET).parquet(f"{self.root}/{folder}")
-        place = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{folder}")
-        listed = place.getFileSystem(self.spark._jsc.hadoopConfiguration()).listStatus(place)
-        names = [f.getPath().getName() for f in listed]
-        return {"schema": schema, "folders": {n.split("=")[1]: f"{folder}/{n}" for n in sorted(names) if "=" in n}}
+            return parts
+        df.write.options(**options).partitionBy(*by).parquet(f"{self.root}/{folder}")
+        written = self.spark.read.schema(T.StructType([*schema, *[df.schema[c] for c in by]])).parquet(f"{self.root}/{folder}")
+        counted = {tuple(str(r[c]) for c in by): r["count"] for r in written.groupBy(*by).count().collect()}
+        parts["rows"] = {"/".join(cell): n for cell, n in sorted(counted.items())}
+        parts["folders"] = {"/".join(cell): "/".join([folder, *[f"{c}={v}" for c, v in zip(by, cell)]]) for cell in sorted(counted)}
+        self._made[folder] = list(parts["folders"].values())
+        return parts
 
     def commit(self, version: int, *, stream: str = "", loaded_at=None, inputs=(),
                batch_id: int | None = None, info: dict | None = None, tables: dict[str, dict] | None = None) -> None:
@@ -164,12 +189,71 @@ class VersionedStore:
             None if loaded_at is None else str(loaded_at), sorted(set(inputs)),
             batch_id, json.dumps(info or {}, sort_keys=True), json.dumps(tables or {}),
         )
-        (self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1)
-         .write.mode("overwrite").json(f"{self.root}/_commits/{_v(version)}"))
-        self._latest = dict(zip(COMMIT_SCHEMA.names, row))
+        latest = dict(zip(COMMIT_SCHEMA.names, row))
+        fs, draft = self._place(f"_commits/_{_v(version)}-{uuid.uuid4().hex[:8]}")
+        out = fs.create(draft)
+        out.write(bytearray(json.dumps(latest).encode()))
+        out.close()
+        _, marker = self._place(f"_commits/{_v(version)}/part-0.json")
+        fs.mkdirs(marker.getParent())
+        if not fs.rename(draft, marker):
+            raise RuntimeError(f"version {version} could not be committed: is there another writer?")
+        self._latest = latest
         if self._commits is not None:
             self._commits = [c for c in self._commits if c["version"] != version] + [self._latest]
 
+    # -- expiry ------------------------------------------------------------
+    def expire(self, keep: int = 3) -> list[str]:
+        """Remove the data that only versions before the newest ``keep`` use; returns the folders removed.
+
+        Folders that a kept version shares stay, and so do all commit markers: they
+        tell which inputs were taken.  The expiry is announced before anything is
+        removed, so readers are never offered a version that is half gone.
+
+        Only folders that this object wrote are removed, those of runs that stopped
+        before their commit included.  :meth:`unused` lists what others left."""
+        kept = self.readable()[-max(1, keep):]
+        if not kept:
+            return []
+        fs, sign = self._place(f"_expired/{_v(kept[0]['version'])}")
+        if not fs.exists(sign):
+            fs.create(sign).close()
+        used = self._used(kept)
+        gone = []
+        for folder, cells in list(self._made.items()):
+            left = [c for c in cells if c in used]
+            if left or folder in used:
+                gone += [c for c in cells if c not in used]
+                self._made[folder] = left
+            else:
+                gone.append(folder)
+                del self._made[folder]
+        for path in gone:
+            fs.delete(self._place(path)[1], True)
+        return gone
+
+    def _used(self, commits: list[dict]) -> set[str]:
+        return {p for c in commits for t in json.loads(c["tables"] or "{}").values() for p in t["folders"].values()}
+
+    def unused(self) -> list[str]:
+        """Folders of data that no readable version uses, whoever wrote them."""
+        used = {p.split("/")[1] for p in self._used(self.readable())}
+        return sorted(f"{p.getParent().getName()}/{p.getName()}" for p in self._found("[^_]*/*") if p.getName() not in used)
+
+    def history(self) -> DataFrame:
+        """One row per committed sync, read from the commit markers: ``sync_number, inputs, consumed_rows,
+        first_extracted_at, last_extracted_at, raw_rows, final_rows, loaded_at``.
+
+        Commits that consumed nothing, such as resets, have no row.  Markers stay when data expires."""
+        info = F.from_json("info", "consumed_rows long, first long, last long, raw_rows long, final_rows long")
+        commits = self.spark.createDataFrame(
+            [(c["version"], c["inputs"], c["info"], c["loaded_at"]) for c in self.commits()],
+            "version long, inputs array<string>, info string, loaded_at string").withColumn("info", info)
+        return (commits.where("info.consumed_rows is not null").select(
+            F.row_number().over(Window.orderBy("version")).cast("long").alias("sync_number"), "inputs", "info.consumed_rows",
+            F.timestamp_micros("info.first").alias("first_extracted_at"), F.timestamp_micros("info.last").alias("last_extracted_at"),
+            "info.raw_rows", "info.final_rows", F.col("loaded_at").cast("timestamp").alias("loaded_at")))
+
 
 def _exact(column: str) -> str:
     return f"_{column}_text"

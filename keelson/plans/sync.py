@@ -10,42 +10,49 @@ batch boundaries, and rerunning a sync on its own output changes nothing.
 Plan of one sync over new records:
 
 0. a cheap check that no raw id is carried by rows that differ (only ids and
-   row hashes are shuffled); only if one is are the copies collapsed;
+   row hashes are shuffled); only if one is are the copies collapsed.  Whether a
+   kept record has one of these ids is told by the Bloom filters that raw files
+   carry, so a small batch reads no ids but those that may be its own;
 1. one narrow pass that reads each new payload once and types every column;
 2. one shuffle on the key: a two-phase ``max_by`` keeps each key's winner
    with all its raw and typed columns, and counts pending rows per key;
 3. the NULL-key groups give the key check; it raises before anything is
    written;
-4. both tables are kept in buckets by key.  Of the winners kept by earlier
-   syncs (stored typed, next to their raw columns) only the buckets of the new
-   keys are read; in them, touched keys are ranked once more;
-5. those buckets of raw and final are written anew and committed together with
-   the untouched folders of all other buckets.
+4. both tables are kept in cells: buckets by key and, on request, within the day
+   of extraction.  Of the winners kept by earlier syncs (stored typed, next to
+   their raw columns) only the cells that hold the new keys, or will, are read;
+   in them, touched keys are ranked once more;
+5. those cells of raw and final are written anew and committed together with
+   the untouched folders of all others.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from keelson.functions.casts import utc_date
+from keelson.functions.payload import keep_fields
 from keelson.operators.dedupe import (
     apply_cdc_deletes,
+    batch_facts,
     changed_rows,
     compact_raw,
     dedupe_latest,
     drop_repeated_deliveries,
-    has_conflicting_copies,
     key_is_null,
     rank_latest,
 )
 from keelson.operators.raw import mark_loaded
-from keelson.operators.typing import type_records
+from keelson.operators.typing import error_message, type_records
 from keelson.operators.validate import MissingPrimaryKey
-from keelson.plans.store import BUCKET, VersionedStore, from_storage, to_storage
+from keelson.plans.store import BUCKET, DAY, VersionedStore, from_storage, to_storage
+from keelson.session import LOOKUP_VALUES
 from keelson.sources.tables import final_table_schema
 from keelson.spec import RAW_COLUMNS, RAW_SCHEMA, StreamSpec
 
@@ -55,6 +62,16 @@ DEFAULT_SYNC_TIME = dt.datetime(2025, 7, 3, tzinfo=dt.timezone.utc)
 # The name under which a commit lists the raw table given before the first sync.
 BASE_INPUT = "base raw table"
 
+# What a cell of a table should hold when it is first written, and the fewest buckets of a table that is not kept by day.
+CELL_BYTES = 1 << 30
+LEAST_BUCKETS = 8
+
+# Raw files carry Bloom filters of their ids, sized by their rows: about 30 bits an id for one false hit in a million.
+RAW_ID_FILTERS = {
+    "parquet.bloom.filter.enabled#_raw_id": "true", "parquet.bloom.filter.adaptive.enabled#_raw_id": "true",
+    "parquet.bloom.filter.fpp#_raw_id": "0.000001", "parquet.bloom.filter.max.bytes": str(4 << 20),
+}
+
 
 def final_columns(spec: StreamSpec) -> list[str]:
     return [*spec.column_names, "_meta", "_raw_id", "_extracted_at"]
@@ -95,8 +112,14 @@ def key_bucket(spec: StreamSpec, buckets: int) -> Column:
     return F.pmod(F.xxhash64(*spec.primary_key), F.lit(buckets)).cast("int")
 
 
-def rank_records(raw: DataFrame, spec: StreamSpec) -> tuple[DataFrame, int]:
-    """The typed winner of every key in ``raw``, persisted, and the number of pending rows.
+def buckets_for(raw: DataFrame, days: int = 1) -> int:
+    """In how many buckets to keep a table, or each of its ``days``, by the size of its files."""
+    size = int(str(raw._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return max(LEAST_BUCKETS if days == 1 else 1, math.ceil(size / (days * CELL_BYTES)))
+
+
+def rank_records(raw: DataFrame, spec: StreamSpec) -> tuple[DataFrame, int, Row]:
+    """The typed winner of every key in ``raw``, persisted, the number of pending rows, and the batch's facts.
 
     Raises :class:`MissingPrimaryKey` when a pending row has no usable key.
     Copies of a raw record count once.  Identical copies need nothing: they
@@ -105,7 +128,8 @@ def rank_records(raw: DataFrame, spec: StreamSpec) -> tuple[DataFrame, int]:
     :func:`keelson.operators.dedupe.drop_repeated_deliveries`).
     """
     raw = raw.select(*RAW_COLUMNS)
-    if has_conflicting_copies(raw):
+    facts = batch_facts(raw)
+    if facts["conflicting"]:
         raw = drop_repeated_deliveries(raw)
     typed = type_records(raw, spec, keep_raw=True)
     ranked = rank_latest(typed, spec, count_pending=True).persist(StorageLevel.MEMORY_AND_DISK)
@@ -116,7 +140,7 @@ def rank_records(raw: DataFrame, spec: StreamSpec) -> tuple[DataFrame, int]:
     if checks["missing"]:
         ranked.unpersist()
         raise MissingPrimaryKey(spec.name, int(checks["missing"]))
-    return ranked, int(checks["pending"] or 0)
+    return ranked, int(checks["pending"] or 0), facts
 
 
 def merge_winners(winners: DataFrame, kept: DataFrame, spec: StreamSpec) -> DataFrame:
@@ -136,7 +160,7 @@ def type_and_dedupe(raw: DataFrame, spec: StreamSpec, loaded_at=DEFAULT_SYNC_TIM
 
     Call :meth:`SyncResult.release` once the outputs are written.
     """
-    ranked, pending = rank_records(raw, spec)
+    ranked, pending, _ = rank_records(raw, spec)
     winners = ranked.where(~key_is_null(spec)).drop("__pending")
     stamped = mark_loaded(winners, loaded_at)
     return SyncResult(compact_raw(stamped), apply_cdc_deletes(winners).select(*final_columns(spec)), ranked,
@@ -152,16 +176,19 @@ class StreamTables:
 
     ``buckets`` is the number of parts by key that new tables are kept in: a
     sync rewrites only the parts its keys fall into.  Choose it so that a part
-    of the largest table is a few gigabytes.  A table keeps the number it was
-    first written with.
+    of the largest table is a few gigabytes.  With ``by_day`` both tables are
+    partitioned by the day of extraction first, final clustered by key and raw by
+    load time; a key's row moves to another partition with its version.  A table
+    keeps the layout it was first written with.
     """
 
     def __init__(self, store: VersionedStore, spec: StreamSpec, base_raw: DataFrame | None = None,
-                 buckets: int = 32):
+                 buckets: int = 32, by_day: bool = False):
         self.store = store
         self.spec = spec
         self.base_raw = base_raw
         self.buckets = buckets
+        self.by_day = by_day
 
     @property
     def spark(self):
@@ -181,41 +208,85 @@ class StreamTables:
         df = self.store.read("final", version)
         return None if df is None else from_storage(df, self.spec)
 
-    def changes(self, version: int | None = None) -> DataFrame | None:
-        """The final rows that a version changed, where its sync recorded them."""
-        df = self.store.read("changes", version)
-        return None if df is None else from_storage(df, self.spec)
-
-    def _in_buckets(self, df: DataFrame, buckets: int) -> DataFrame:
-        return df.withColumn(BUCKET, key_bucket(self.spec, buckets))
-
-    def _publish(self, state: DataFrame, buckets: int, touched: list[int] | None, *, record_changes: bool,
-                 before_commit, **commit) -> int:
-        """Write the touched buckets of raw and final (all, for None), then commit them with the others.
-
-        Raw (winners with their typed columns) is written first, sorted by key
-        within its files; final is a projection of those files, so it needs no
-        shuffle and the ranking runs once for both."""
+    def changes(self, version: int | None) -> DataFrame:
+        """The final rows that a sync changed, where it recorded them.
+
+        ``version`` is what the sync returned.  One that had nothing to do returned
+        None and changed no rows."""
+        df = None if version is None else self.store.read("changes", version)
+        if df is None:
+            none = from_storage(self.spark.createDataFrame([], final_table_schema(self.spec)), self.spec)
+            return changed_rows(none, none, self.spec)
+        return from_storage(df, self.spec)
+
+    # -- cells -------------------------------------------------------------
+    def _take_layout(self) -> None:
+        """Use the layout that the published tables have."""
+        parts = self.store.parts("raw") or {}
+        self.buckets, self.by_day = parts.get("buckets", self.buckets), parts.get("by_day", self.by_day)
+
+    def _placed(self, df: DataFrame) -> DataFrame:
+        """Rows with the columns that name their cell."""
+        placed = df.withColumn(DAY, utc_date(F.col("_extracted_at"))) if self.by_day else df
+        return placed.withColumn(BUCKET, key_bucket(self.spec, self.buckets))
+
+    def _cells_of(self, rows: DataFrame) -> set[str]:
+        """The cells that rows fall into: at most one for each bucket and day."""
+        by = [DAY, BUCKET] if self.by_day else [BUCKET]
+        return {"/".join(map(str, r)) for r in self._placed(rows).select(*by).distinct().collect()}
+
+    def _cells_of_keys(self, keys: DataFrame) -> set[str]:
+        """The cells in which kept rows of these keys lie, found by the keys' columns alone."""
+        buckets = {c.split("/")[-1] for c in self._cells_of(keys)}
+        cells = [c for c in self.store.parts("raw")["folders"] if c.split("/")[-1] in buckets]
+        if not self.by_day:
+            return set(cells)
+        pk = list(self.spec.primary_key)
+        held = self.store.read("raw", cells=cells).select(*pk, "_extracted_at")
+        return self._cells_of(held.join(keys.select(*pk), pk, "left_semi"))
+
+    def with_raw_ids(self, rows: DataFrame, ids: DataFrame) -> DataFrame:
+        """The ``rows`` of a published raw table whose id is among ``ids``.
+
+        Few ids are looked up in the files' Bloom filters, so only row groups that
+        hold one are read.  Many are joined with the id column."""
+        listed = [r[0] for r in ids.distinct().limit(LOOKUP_VALUES + 1).collect()]
+        if len(listed) > LOOKUP_VALUES:
+            return rows.join(ids, "_raw_id", "left_semi").select(*rows.columns)
+        return rows.where(F.col("_raw_id").isin(listed))
+
+    def _publish(self, state: DataFrame, touched: set[str] | None, *, record_changes: bool = False,
+                 before_commit=None, info: dict | None = None, **commit) -> int:
+        """Write the touched cells of raw and final (all, for None), then commit them with the others.
+
+        Raw (winners with their typed columns) is written first, sorted within its
+        files; final is a projection of those files, so it needs no shuffle and the
+        ranking runs once for both."""
         store, spec = self.store, self.spec
-        version = (store.latest_version() or 0) + 1
-        rows = self._in_buckets(state, buckets).hint("rebalance", F.col(BUCKET))
-        raw = store.write("raw", version, rows.sortWithinPartitions(BUCKET, *spec.primary_key))
-        written = apply_cdc_deletes(store.read_parts(raw).select(*winner_columns(spec))).select(*final_columns(spec))
-        final = store.write("final", version, self._in_buckets(to_storage(written, spec), buckets))
+        version, pk = (store.latest_version() or 0) + 1, list(spec.primary_key)
+        cell = [DAY, BUCKET] if self.by_day else [BUCKET]
+        rows = self._placed(state).hint("rebalance", *map(F.col, cell))
+        rows = rows.sortWithinPartitions(*cell, *(["_loaded_at"] if self.by_day else []), *pk)
+        raw = store.write("raw", version, rows, **RAW_ID_FILTERS)
+        live = apply_cdc_deletes(store.read_parts(raw).select(*winner_columns(spec))).select(*final_columns(spec))
+        live = self._placed(to_storage(live, spec))
+        final = store.write("final", version, live.sortWithinPartitions(*cell, *pk, "_extracted_at") if self.by_day else live)
         tables = {"raw": raw, "final": final}
         if record_changes:
-            before = None if touched is None else store.read("final", buckets=touched)
+            before = None if touched is None else store.read("final", cells=touched)
             after = from_storage(store.read_parts(final), spec)
             before = after.limit(0) if before is None else from_storage(before, spec)
             tables["changes"] = store.write("changes", version, to_storage(changed_rows(before, after, spec), spec))
         if touched is not None:
             for name in ("raw", "final"):
-                kept = {b: p for b, p in store.parts(name)["folders"].items() if int(b) not in touched}
-                tables[name]["folders"] = kept | tables[name]["folders"]
-        tables["raw"]["buckets"] = buckets
+                for what in ("folders", "rows"):
+                    kept = {c: v for c, v in store.parts(name)[what].items() if c not in touched}
+                    tables[name][what] = kept | tables[name][what]
+        raw |= {"buckets": self.buckets, "by_day": self.by_day}
         if before_commit is not None:
             before_commit(version)
-        store.commit(version, stream=spec.name, tables=tables, **commit)
+        sizes = {f"{name}_rows": sum(tables[name]["rows"].values()) for name in ("raw", "final")}
+        store.commit(version, stream=spec.name, tables=tables, info={**(info or {}), **sizes}, **commit)
         return version
 
     def sync(self, batches: dict[str, DataFrame] | None = None, *, loaded_at=DEFAULT_SYNC_TIME,
@@ -246,32 +317,73 @@ class StreamTables:
         raw = new[0]
         for p in new[1:]:
             raw = raw.unionByName(p)
-        buckets, again, ids = self.buckets, [], raw.select("_raw_id")
+        again, ids = set(), raw.select("_raw_id")
         if state is not None:
-            buckets = self.store.parts("raw")["buckets"]
+            self._take_layout()
             # Kept records whose id is delivered again compete with the new copies.
-            again = self._buckets_of(state.join(ids, "_raw_id", "left_semi"), buckets)
+            repeated = self.with_raw_ids(state, ids)
+            again = self._cells_of(repeated)
             if again:
-                raw = raw.unionByName(self.store.read("raw", buckets=again).select(*RAW_COLUMNS)
-                                      .join(ids, "_raw_id", "left_semi").select(*RAW_COLUMNS))
-        ranked, pending = rank_records(raw, self.spec)
+                raw = raw.unionByName(repeated.select(*RAW_COLUMNS))
+        ranked, pending, facts = rank_records(raw, self.spec)
         try:
             if not fresh and pending == 0:
                 return None
             winners, touched = ranked.where(~key_is_null(self.spec)).drop("__pending"), None
             if state is not None:
-                touched = sorted({*again, *self._buckets_of(winners, buckets)})
-                kept = self.store.read("raw", buckets=touched)
+                touched = again | self._cells_of(winners) | (self._cells_of_keys(winners) if self.by_day else set())
+                kept = self.store.read("raw", cells=touched)
                 winners = merge_winners(winners, kept.join(ids, "_raw_id", "left_anti") if again else kept, self.spec)
             stamped = mark_loaded(winners, loaded_at).select(*typed_state_columns(self.spec))
-            return self._publish(stamped, buckets, touched, record_changes=record_changes, before_commit=before_commit,
-                                 loaded_at=loaded_at, inputs=inputs, batch_id=batch_id)
+            info = {"consumed_rows": facts["records"], "first": facts["first"], "last": facts["last"]}
+            return self._publish(stamped, touched, record_changes=record_changes, before_commit=before_commit,
+                                 loaded_at=loaded_at, inputs=inputs, batch_id=batch_id, info=info)
         finally:
             ranked.unpersist()
 
-    def _buckets_of(self, rows: DataFrame, buckets: int) -> list[int]:
-        """The buckets that rows fall into: at most ``buckets`` numbers."""
-        return [r["b"] for r in rows.select(key_bucket(self.spec, buckets).alias("b")).distinct().collect()]
+    # -- changes to what is kept ---------------------------------------------
+    def redeclare(self, spec: StreamSpec) -> int | None:
+        """Publish the tables with other declared columns, typed from the kept raw records.
+
+        Every current record is kept, so nothing is read from the source again.  The raw
+        rows stay as they are, and readers see the old table until the new one is
+        complete.  Key and cursor must stay, as the winners were chosen by them."""
+        if (spec.primary_key, spec.cursor, spec.delete_marker) != (self.spec.primary_key, self.spec.cursor, self.spec.delete_marker):
+            raise ValueError(f"{spec.name}: key, cursor and delete marker cannot change over kept records")
+        kept = None if self.store.latest_version() is None else self.raw()
+        self.spec = spec
+        if kept is None:
+            return None
+        self._take_layout()
+        return self._publish(type_records(kept, spec, keep_raw=True).select(*typed_state_columns(spec)), None)
+
+    def scrub_deletes(self) -> int | None:
+        """Erase what deleted records hold besides their key, cursor and delete marker; None when nothing is left to erase.
+
+        These fields are all that later syncs need to remember a delete.  Older versions,
+        which hold the erased fields, expire; see :meth:`VersionedStore.expire` for those
+        written by other runs.  The raw table given before the first sync is not touched."""
+        spec, state = self.spec, self.store.read("raw")
+        if state is None or not has_typed_state(state, spec):
+            return None
+        needed = [*spec.primary_key, *([] if spec.cursor in spec.primary_key else [spec.cursor]), spec.delete_marker]
+        version = None
+        scrubbed = F.when(F.col("_is_delete"), keep_fields(F.col("_data"), needed)).otherwise(F.col("_data"))
+        touched = self._cells_of_changed(state, scrubbed)
+        if touched:
+            self._take_layout()
+            errors = F.when(F.col("_is_delete"), F.struct(F.filter("_meta.errors", lambda e: e.isin([error_message(c) for c in needed])).alias("errors")))
+            rows = self.store.read("raw", cells=touched).withColumns({
+                "_data": scrubbed, "_meta": F.coalesce(errors, F.col("_meta")),
+                **{c: F.when(~F.col("_is_delete"), F.col(c)) for c in spec.column_names if c not in needed}})
+            version = self._publish(rows.select(*typed_state_columns(spec)), touched)
+        self.store.expire(keep=1)
+        return version
+
+    def _cells_of_changed(self, state: DataFrame, data: Column) -> set[str]:
+        """The cells of the deletes that ``data`` would change."""
+        self._take_layout()
+        return self._cells_of(state.where("_is_delete").where(data != F.col("_data")))
 
     def reset(self, *, drop: bool = False) -> int:
         """Empty both tables (schemas kept), or drop them, as a new committed version.

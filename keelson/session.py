@@ -4,17 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# The most values that a filter hands to the Parquet reader one by one, for it to look up in Bloom filters.
+LOOKUP_VALUES = 500
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Pin the settings the jobs assume on an existing session.
 
     Timestamps are instants shown in UTC, and adaptive execution re-plans joins
     and shuffles from runtime sizes (broadcasting only a side measured to be
-    small, splitting skewed partitions).
+    small, splitting skewed partitions).  Lists of up to ``LOOKUP_VALUES`` values
+    are handed to the Parquet reader value by value.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.parquet.pushdown.inFilterThreshold", str(LOOKUP_VALUES))
     return spark
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keelson.functions.casts import utc_date
+from keelson.plans.workspace import shared_root
 from keelson.spec import META_TYPE, RAW_SCHEMA, StreamSpec
 
 METADATA_COMMENTS = {
@@ -25,12 +26,20 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def prepare_raw_table(spark: SparkSession, path: str) -> DataFrame:
+def create_namespace(spark: SparkSession, name: str, location: str) -> None:
+    """Create a catalog namespace, with its tables below ``location``, unless it exists."""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION '{location}'")
+
+
+def prepare_raw_table(spark: SparkSession, path: str, namespace: str | None = None) -> DataFrame:
     """Make sure a raw table exists at ``path``; existing rows are never touched.
 
     A missing table is created empty with the raw columns (id, payload and
-    extraction time not nullable).  Running it again changes nothing.
+    extraction time not nullable), and a missing catalog ``namespace`` is created
+    under the shared folder.  Running it again changes nothing.
     """
+    if namespace is not None:
+        create_namespace(spark, namespace, f"{shared_root(spark)}/keelson/{namespace}")
     if not table_exists(spark, path):
         spark.createDataFrame([], RAW_SCHEMA).write.mode("ignore").parquet(path)
     return spark.read.parquet(path)

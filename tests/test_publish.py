@@ -188,11 +188,11 @@ def test_small_batches_leave_other_buckets_in_place(spark, scratch):
     # k003 is sent again as it was, k005 with another key: its old key has no record left.
     batch = [base[3], record("k005", {"id": 500, "age": 1, "updated_at": "2020-01-02T00:00:00Z"}, 900),
              record("del", {"id": 6, "updated_at": "2020-01-02T00:00:00Z", "_cdc_deleted_at": True}, 501)]
-    t.sync({"batch": raw_df(spark, batch)}, record_changes=True)
+    version = t.sync({"batch": raw_df(spark, batch)}, record_changes=True)
     for name, folders in before.items():
         after = t.store.parts(name)["folders"]
         assert len([b for b in folders if after.get(b) != folders[b]]) <= 4
     assert ids(t.final()) == expected_final(spark, base + batch)
-    assert {r["id"]: (r["change"], r["previous_raw_id"], r["_raw_id"]) for r in t.changes().collect()} == {
+    assert {r["id"]: (r["change"], r["previous_raw_id"], r["_raw_id"]) for r in t.changes(version).collect()} == {
         5: ("delete", "k005", None), 6: ("delete", "k006", None), 500: ("insert", None, "k005")}
     assert t.raw(1).count() == 100 and t.final(1).count() == 100
