@@ -25,7 +25,6 @@ from __future__ import annotations
 import json
 import re
 import sys
-import uuid
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -206,19 +205,22 @@ def keep_fields(data: Column, names: Sequence[str]) -> Column:
     return arrow_udf(keep, T.StringType())(data)
 
 
-def lenient_json(data: Column) -> Column:
-    """Standard JSON text of a leniently written payload, or NULL.
+# Kinds of JSON values, as reports name them.
+KIND_NAMES = {"s": "string", "n": "number", "b": "boolean", "o": "object", "a": "array", None: "null"}
 
-    Object keys may be bare and strings single-quoted.  The text is read as the
-    first element of an array whose second is a marker.  Only if both come back,
-    and nothing else, was the text one whole value with nothing after it.
-    """
-    marker = uuid.uuid4().hex  # no text can hold it
-    arr = F.from_json(
-        F.concat(F.lit("["), data, F.lit(f',"{marker}"]')),
-        "array<variant>",
-        {"allowUnquotedFieldNames": "true", "allowSingleQuotes": "true",
-         "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"},
-    )
-    return F.when(
-        (F.size(arr) == 2) & (F.to_json(F.get(arr, 1)) == f'"{marker}"'), F.to_json(F.get(arr, 0)))
+
+def all_fields(data: Column) -> Column:
+    """Every top-level field of each payload with its kind, declared or not: ``array<struct<field, kind>>`` in order of names.
+
+    Text that is no JSON object has no fields."""
+    def fields(texts: pa.Array) -> pa.Array:
+        decode, out = _decoder().decode, []
+        for text in texts.to_pylist():
+            try:
+                obj = decode(text)
+            except (TypeError, ValueError, RecursionError):
+                obj = None
+            out.append([{"field": k.encode("utf-8", "replace").decode(), "kind": KIND_NAMES[_kind(v)]} for k, v in sorted(obj.items())] if type(obj) is dict else [])
+        return pa.array(out, pa.list_(pa.struct([("field", pa.string()), ("kind", pa.string())])))
+
+    return arrow_udf(fields, "array<struct<field:string,kind:string>>")(data)

@@ -10,9 +10,11 @@ side of a skewed key across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelson.functions.casts import utc_date
+from keelson.functions.payload import all_fields
 from keelson.operators.dedupe import key_is_null, version_order
 from keelson.operators.typing import error_message
 from keelson.spec import StreamSpec
@@ -152,3 +154,70 @@ def key_version_report(typed: DataFrame, spec: StreamSpec) -> DataFrame:
         .select(*pk, "versions", "deletes", "first_extracted_at", "last_extracted_at",
                 F.col("w._raw_id").alias("winner_raw_id"), F.col("w._is_delete").alias("winner_is_delete"))
     )
+
+
+def schema_drift_report(raw: DataFrame, spec: StreamSpec) -> DataFrame:
+    """Which payload fields and kinds of values a source really sends, against its declared columns.
+
+    Records with the same fields are counted together, so what is shuffled is one narrow
+    row per record and not one per field.  Copies of a raw record count once: of its later
+    shapes only the fields that the earlier ones lack are counted.
+    """
+    shapes = (raw.select("_raw_id", "_extracted_at", all_fields(F.col("_data")).alias("fields")).groupBy("_raw_id", "fields")
+              .agg(F.min("_extracted_at").alias("first"), F.max("_extracted_at").alias("last")))
+    earlier = Window.partitionBy("_raw_id").orderBy("fields").rowsBetween(Window.unboundedPreceding, -1)
+    known = F.flatten(F.collect_list("fields").over(earlier))
+    counted = (shapes.withColumn("new", F.array_except("fields", known)).groupBy("fields", "new")
+               .agg(F.count("*").alias("n"), F.min("first").alias("first"), F.max("last").alias("last")))
+    fields = counted.withColumn("f", F.explode("fields")).groupBy("f").agg(
+        F.sum(F.when(F.array_contains("new", F.col("f")), F.col("n")).otherwise(0)).alias("records"),
+        F.min("first").alias("first_extracted_at"), F.max("last").alias("last_extracted_at"))
+    declared = F.create_map(*[F.lit(x) for c in spec.columns for x in (c.name, c.declared_type)])
+    role = (F.when(declared[F.col("f.field")].isNotNull(), "column")
+            .when(F.col("f.field") == spec.delete_marker, "delete_marker").otherwise("undeclared"))
+    return fields.select(
+        F.lit(spec.name).alias("stream_name"), F.col("f.field").alias("field_name"), F.col("f.kind").alias("json_kind"), role.alias("field_role"),
+        declared[F.col("f.field")].alias("declared_type"), "records", "first_extracted_at", "last_extracted_at")
+
+
+# Bits of a value that one pass of the median search settles; the passes together cover 64 bits.
+MEDIAN_BITS = (40, 26, 13, 0)
+
+
+def exact_medians(values: DataFrame, by: list[str], value: str) -> DataFrame:
+    """``by, median``: the exact middle of a long column in each group, or the mean of the two middle values.
+
+    Values are never gathered.  Each pass counts them in coarse steps, finds the step in
+    which the middle ranks fall, and counts only its values again in finer steps, so a group
+    is at most some thousands of counts however many rows it has.  ``values`` is read
+    once for each pass: give written or persisted rows.
+    """
+    sizes = values.groupBy(*by).agg(F.count("*").alias("n"))
+    wanted = sizes.select(*by, F.explode(F.array_distinct(F.array(F.floor((F.col("n") - 1) / 2), F.floor(F.col("n") / 2)))).alias("rank"), F.lit(0).cast("long").alias("step"))
+    above = None
+    for bits in MEDIAN_BITS:
+        step = F.shiftright(value, bits)
+        near = values.withColumn("at", step)
+        if above is not None:
+            near = near.withColumn("step", F.shiftright(value, above)).join(F.broadcast(wanted.select(*by, "step").distinct()), [*by, "step"], "left_semi")
+        else:
+            near = near.withColumn("step", F.lit(0).cast("long"))
+        counts = near.groupBy(*by, "step", "at").agg(F.count("*").alias("n"))
+        before = F.sum("n").over(Window.partitionBy(*by, "step").orderBy("at")) - F.col("n")
+        wanted = (counts.withColumn("before", before).join(wanted, [*by, "step"]).where("rank >= before and rank < before + n")
+                  .select(*by, (F.col("rank") - F.col("before")).alias("rank"), F.col("at").alias("step")))
+        above = bits
+    return wanted.groupBy(*by).agg(F.avg("step").alias("median"))
+
+
+def sync_latency_report(loads: DataFrame) -> DataFrame:
+    """Per stream and UTC day of load, how long records waited between extraction and load.
+
+    ``loads`` has ``stream_name, _extracted_at, _loaded_at`` and should be persisted."""
+    by = ["stream_name", "sync_day"]
+    waits = loads.select("stream_name", utc_date(F.col("_loaded_at")).alias("sync_day"), (F.unix_micros("_loaded_at") - F.unix_micros("_extracted_at")).alias("wait"))
+    seconds = lambda c: (c / 1_000_000).cast("double")
+    totals = waits.groupBy(*by).agg(F.count("*").alias("records"), seconds(F.min("wait")).alias("min_seconds"), seconds(F.avg("wait")).alias("avg_seconds"),
+                                    seconds(F.max("wait")).alias("max_seconds"))
+    return totals.join(exact_medians(waits, by, "wait"), by).select(
+        *by, "records", "min_seconds", seconds(F.col("median")).alias("median_seconds"), "avg_seconds", "max_seconds")

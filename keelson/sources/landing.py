@@ -13,7 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.functions.casts import cast_column, to_landed_timestamp
-from keelson.functions.payload import lenient_json, read_fields
+from keelson.functions.lenient import lenient_json
+from keelson.functions.payload import read_fields
+from keelson.plans.store import VersionedStore
+from keelson.sources.tables import RawAppends
 from keelson.spec import RAW_COLUMNS, StreamSpec
 
 CHECKS = "__checks"
@@ -79,3 +82,38 @@ def normalize_payloads(landing: DataFrame) -> DataFrame:
     """Standard JSON for leniently written payloads (bare keys, single quotes)."""
     norm = lenient_json(F.col("_data"))
     return landing.select("_raw_id", norm.alias("normalized"), norm.isNull().alias("parse_failed"))
+
+
+# The table of a store that holds quarantined lines, as landed.
+QUARANTINE = "quarantine"
+
+
+def set_aside(store: VersionedStore, landing: DataFrame, spec: StreamSpec) -> None:
+    """Put the rejected lines of a landed file in a quarantine table, whole, so that they can be repaired later."""
+    rejected = with_line_checks(landing, spec).where(~is_accepted()).select(*RAW_COLUMNS)
+    version = (store.latest_version() or 0) + 1
+    held = store.read(QUARANTINE)
+    store.commit(version, stream=spec.name, tables={QUARANTINE: store.write(QUARANTINE, version, rejected if held is None else held.unionByName(rejected))})
+
+
+def recover_quarantined(store: VersionedStore, raw: RawAppends, spec: StreamSpec) -> DataFrame | None:
+    """Move quarantined lines whose payload is only loosely written JSON to the raw table, as pending records.
+
+    The rows appended are returned, or None when no line can be repaired.  A line leaves
+    the quarantine in the same commit for good.  A run that stops before it appended the
+    same rows under the same batch name, which the next run replaces, so no line is
+    recovered twice or lost."""
+    held = store.read(QUARANTINE)
+    if held is None:
+        return None
+    # The payload as landed is kept aside: lines that stay do so unchanged.
+    repaired = with_line_checks(held.withColumns({"__landed": F.col("_data"), "_data": lenient_json(F.col("_data"))}), spec)
+    batch = f"recovered-{store.latest_version()}"
+    raw.append(accepted_rows(repaired), batch)
+    recovered = raw.read(batch)
+    if recovered.isEmpty():
+        return None
+    version = store.latest_version() + 1
+    left = repaired.where(~is_accepted()).withColumn("_data", F.col("__landed")).select(*RAW_COLUMNS)
+    store.commit(version, stream=spec.name, tables={QUARANTINE: store.write(QUARANTINE, version, left)})
+    return recovered

@@ -97,11 +97,13 @@ class RawAppends:
     def append(self, rows: DataFrame, batch: str) -> None:
         rows.select(*RAW_SCHEMA.names).write.mode("overwrite").parquet(f"{self.root}/batch={batch}")
 
-    def read(self) -> DataFrame:
+    def read(self, batch: str | None = None) -> DataFrame:
+        """All appended rows, or those of one batch."""
         if not table_exists(self.spark, self.root):
             return self.spark.createDataFrame([], RAW_SCHEMA)
         schema = T.StructType([*RAW_SCHEMA.fields, T.StructField("batch", T.StringType())])
-        return self.spark.read.schema(schema).parquet(self.root).drop("batch")
+        rows = self.spark.read.schema(schema).parquet(self.root)
+        return (rows if batch is None else rows.where(F.col("batch") == batch)).drop("batch")
 
 
 def write_partitioned(df: DataFrame, path: str, sort_by: list[str],

@@ -41,7 +41,8 @@ def export_raw_tsv(raw: DataFrame, path: str) -> None:
         F.date_format(F.to_utc_timestamp("_loaded_at", F.current_timezone()), ts.replace("XXX", "'Z'"))
         .alias("_loaded_at"),
     )
-    text.write.mode("overwrite").options(**TSV_OPTIONS).csv(path)
+    # Empty text is a pair of quotes, as an empty field is NULL.
+    text.write.mode("overwrite").options(**TSV_OPTIONS, emptyValue="||").csv(path)
 
 
 def read_raw_tsv_text(spark: SparkSession, path: str) -> DataFrame:
@@ -51,6 +52,9 @@ def read_raw_tsv_text(spark: SparkSession, path: str) -> DataFrame:
         .options(**TSV_OPTIONS)
         .option("mode", "PERMISSIVE")
         .option("multiLine", "true")
+        # Bare empty fields are NULL, quoted ones are empty text.
+        .option("emptyValue", "")
+        .option("nullValue", "\x00")
         .csv(path)
     )
 

@@ -13,12 +13,14 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.jobs import MEMBERSHIPS, USERS, run_stream_sync, stream
+from keelson.jobs import MEMBERSHIPS, USERS, copies_agree, run_stream_sync, stream, table
+from keelson.operators import reports
 from keelson.plans import replay
 from keelson.plans.store import DAY, VersionedStore
 from keelson.plans.sync import DEFAULT_SYNC_TIME, StreamTables, buckets_for
 from keelson.plans.workspace import new_workspace
-from keelson.sources.tables import create_namespace
+from keelson.sources import landing, lines
+from keelson.sources.tables import RawAppends, create_namespace
 from keelson.spec import RAW_COLUMNS
 
 T = TypeVar("T")
@@ -101,3 +103,45 @@ def users_scrub_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = run_stream_sync(spark, tables_dir, USERS, job="users_scrub_deletes")
     target.scrub_deletes()
     return target.raw().select(*RAW_COLUMNS)
+
+
+def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The payload fields and kinds of values that both sources send, against the catalog."""
+    return _all([reports.schema_drift_report(raw, spec) for spec, raw in (stream(spark, tables_dir, name) for name in (USERS, MEMBERSHIPS))])
+
+
+def sync_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long the records of both streams waited for their load, those included that a sync of all pending rows publishes."""
+    root = new_workspace(spark, "sync_latency_report")
+
+    def loads(name: str) -> DataFrame:
+        _, raw = stream(spark, tables_dir, name)
+        published = run_stream_sync(spark, tables_dir, name, job=f"sync_latency_report-{name}").raw()
+        times = ["_extracted_at", "_loaded_at"]
+        both = copies_agree(raw).where("_loaded_at is not null").select("_raw_id", *times).unionByName(published.select("_raw_id", *times))
+        return both.groupBy("_raw_id").agg(F.max(F.struct(*times)).alias("at")).select(F.lit(name).alias("stream_name"), "at.*")
+
+    _all(_each_stream(loads)).write.parquet(f"{root}/loads")
+    return reports.sync_latency_report(spark.read.parquet(f"{root}/loads"))
+
+
+def recover_quarantined_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined users lines with loosely written payloads, repaired and appended to the raw table as pending."""
+    spec, _ = stream(spark, tables_dir, USERS)
+    root = new_workspace(spark, "recover_quarantined_users")
+    held, raw = VersionedStore(spark, f"{root}/quarantine", new=True), RawAppends(spark, f"{root}/raw")
+    landing.set_aside(held, table(spark, tables_dir, "user_landing"), spec)
+    recovered = landing.recover_quarantined(held, raw, spec)
+    return raw.read() if recovered is None else recovered
+
+
+def migrate_raw_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both raw tables dumped as text files, one line per record, and restored from them alone."""
+    root = new_workspace(spark, "migrate_raw_tables")
+
+    def move(name: str) -> DataFrame:
+        _, raw = stream(spark, tables_dir, name)
+        lines.dump_lines(raw, f"{root}/{name}-dump")
+        return lines.restore_lines(spark, f"{root}/{name}-dump", RawAppends(spark, f"{root}/{name}")).select(F.lit(name).alias("stream_name"), "*")
+
+    return _all(_each_stream(move))

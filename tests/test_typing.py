@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from helpers import USERS, raw_df, record
 from keelson.functions import casts
-from keelson.functions.payload import lenient_json, read_fields_py
+from keelson.functions.lenient import lenient_json
+from keelson.functions.payload import read_fields_py
 from keelson.operators.typing import type_records
 
 
