@@ -6,12 +6,13 @@ contain a window, a document must contain all of them, so it is enough to look
 for one: the *prefix* of the window when its shingles are ordered by rarity.
 
 1. Occurrences of benchmark shingles in documents are found by a join on the
-   shingle; everything else drops out there.
+   shingle; everything else drops out there.  An occurrence keeps its few words.
 2. The occurrences give each shingle's frequency in the corpus, and each
    window joins the documents by its rarest shingle only.
 3. The shingle's position fixes where the window would start; starts before
    the first or past the last possible word are ruled out.
-4. The words at that place are compared with the window's words.
+4. The occurrences that cover this place are compared, word by word, with the
+   window, so no text is read or shuffled again.
 
 Everything runs as DataFrame expressions.  The benchmark's tables are written
 first, so Spark knows their size and broadcasts them only if they are small;
@@ -41,21 +42,18 @@ def _joined(words: Column, start: Column, length: Column) -> Column:
     return F.array_join(F.slice(words, start, length), " ")
 
 
-def _shingle(words: Column, start: Column, length: int) -> Column:
-    # Lower-casing every letter only widens the search; the words themselves
-    # are compared with A to Z lower-cased.
-    run = F.concat_ws(" ", *[F.get(words, start + (k - 1)) for k in range(length)])
-    return F.xxhash64(F.lower(run), F.lit(length))
-
-
 def _positions(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array().cast("array<int>"))
 
 
 def _shingles(words: Column, length: int) -> Column:
-    """``(at, shingle)`` for every run of ``length`` words."""
-    return F.transform(_positions(F.size(words) - (length - 1)),
-                       lambda i: F.struct(i.alias("at"), _shingle(words, i, length).alias("shingle")))
+    """``(at, shingle, run)`` for every run of ``length`` words: its place, hash and words."""
+    runs = F.transform(_positions(F.size(words) - (length - 1)),
+                       lambda i: F.concat_ws(" ", *[F.get(words, i + (k - 1)) for k in range(length)]))
+    # Lower-casing every letter only widens the search; the words themselves
+    # are compared with A to Z lower-cased.
+    return F.transform(runs, lambda run, i: F.struct(
+        (i + 1).alias("at"), F.xxhash64(F.lower(run), F.lit(length)).alias("shingle"), run.alias("run")))
 
 
 def benchmark_windows(benchmark: DataFrame, item_col: str, text_col: str) -> DataFrame:
@@ -79,54 +77,62 @@ def contamination(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_i
     ``n_hit`` counts the words inside any occurrence of a benchmark window and
     ``items`` lists, sorted as strings, the items whose windows occur.  An item
     of fewer than ``WINDOW_WORDS`` words is one window; one without words, or
-    without an id, is never found.  A NULL or empty text has no words.  Each
-    repeated row is judged on its own text, and a row without an id is never
-    contaminated.  Other columns are not read.
+    without an id, is never found.  A NULL or empty text has no words.  Repeated
+    rows, and rows without an id, are each judged on their own text.  Other
+    columns are not read.
     """
     work = Workspace(docs.sparkSession, "decontamination")
     windows = work.keep(benchmark_windows(benchmark, item_col, item_text_col), "windows")
     sized = F.least(F.lit(SHINGLE_WORDS), F.col("length"))
     lengths = sorted(r[0] for r in windows.select(sized).distinct().collect())
-    text = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    # Rows are told apart by two hashes, which stand for rows without an id as well.
+    own, content = F.col(id_col).cast("string"), F.col(text_col).cast("string")
+    row = ["key", "tag"]
+    text = docs.select(F.col(id_col).alias("id"), F.xxhash64(own, content).alias("key"), F.xxhash64(content, own).alias("tag"), content.alias("text"))
 
     if not lengths:
         return text.select(F.col("id").alias(id_col), F.size(words_of(F.col("text"))).cast("long").alias("n_words"),
                            F.lit(0).cast("long").alias("n_hit"), F.array().cast("array<string>").alias("items"))
 
     parts = F.split("window", " ")
-    by_length = F.when(F.lit(False), F.array().cast("array<struct<at:int,shingle:bigint>>"))
+    by_length = F.when(F.lit(False), F.array().cast("array<struct<at:int,shingle:bigint,run:string>>"))
     for n in lengths:
         by_length = by_length.when(sized == n, _shingles(parts, n))
     pieces = work.keep(windows.select("window", F.inline(by_length)), "pieces")
 
-    counted = text.where("id is not null").select("id", words_of(F.col("text")).alias("words"))
-    found = (counted.select("id", F.size("words").alias("n_words"),
+    counted = text.where("text is not null").select(*row, words_of(F.col("text")).alias("words"))
+    found = (counted.select(*row, F.size("words").alias("n_words"),
                             F.inline(F.concat(*[_shingles(F.col("words"), n) for n in lengths])))
              .join(work.keep(pieces.select("shingle").distinct(), "vocabulary"), "shingle", "left_semi"))
-    found = work.keep(found, "occurrences")
+    found = work.keep(found.distinct(), "occurrences")
 
     frequency = work.keep(found.groupBy("shingle").agg(F.count("*").alias("n")), "frequency")
     prefix = work.keep(
         pieces.join(frequency, "shingle").groupBy("window")
         .agg(F.min(F.struct("n", "shingle", F.col("at").alias("offset"))).alias("rarest"))
-        .join(windows, "window").select("window", "length", "items", "rarest.shingle", "rarest.offset"), "prefix")
+        .join(windows, "window").select("window", "length", "rarest.shingle", "rarest.offset"), "prefix")
     start = F.col("at") - F.col("offset") + 1
-    candidates = work.keep(
-        found.join(prefix, "shingle").select("id", "n_words", start.alias("start"), "length", "window", "items")
-        .where("start >= 1 and start + length - 1 <= n_words")
-        .groupBy("id").agg(F.collect_set(F.struct("start", "length", "window", "items")).alias("candidates")), "candidates")
-
-    words = F.col("words")
-    same = F.filter("candidates", lambda c: F.translate(
-        _joined(words, c["start"], c["length"]), _UPPER, _LOWER) == c["window"])
-    hit = F.array_distinct(F.flatten(F.transform(
-        "hits", lambda c: F.sequence(c["start"], c["start"] + c["length"] - 1))))
-    return (text.join(candidates, "id", "left")
-            .select("id", words_of(F.col("text")).alias("words"), "candidates")
-            .select("id", F.size("words").cast("long").alias("n_words"),
-                    F.coalesce(same, F.array().cast("array<struct<start:int,length:int,window:string,items:array<string>>>")).alias("hits"))
-            .select(F.col("id").alias(id_col), "n_words", F.size(hit).cast("long").alias("n_hit"),
-                    F.array_sort(F.array_distinct(F.flatten(F.transform("hits", lambda c: c["items"])))).alias("items")))
+    candidates = (found.join(prefix, "shingle").select(*row, "n_words", start.alias("start"), "length", "window")
+                  .where("start >= 1 and start + length - 1 <= n_words").distinct())
+
+    # Shingles side by side, and the last one, cover a window.
+    last = F.col("length") - sized + 1
+    cover = work.keep(pieces.join(windows, "window").where(((F.col("at") - 1) % SHINGLE_WORDS == 0) | (F.col("at") == last))
+                      .select("window", F.col("at").alias("offset"), F.col("run").alias("wanted")), "cover")
+    needed = cover.groupBy("window").agg(F.count("*").alias("needed"))
+    places = candidates.join(cover, "window").select(*row, "window", "start", "length", "wanted", (F.col("start") + F.col("offset") - 1).alias("at"))
+    same = F.translate("run", _UPPER, _LOWER) == F.col("wanted")
+    held = (places.join(found.select(*row, "at", "run"), [*row, "at"]).where(same)
+            .groupBy(*row, "window", "start", "length").agg(F.count("*").alias("n"))
+            .join(needed, "window").where("n = needed").join(windows.select("window", "items"), "window"))
+    hits = work.keep(held.groupBy(*row).agg(F.collect_set(F.struct("start", "length")).alias("hits"),
+                                            F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")), "hits")
+
+    hit = F.array_distinct(F.flatten(F.transform("hits", lambda c: F.sequence(c["start"], c["start"] + c["length"] - 1))))
+    sizes = text.select("id", *row, F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
+    return (sizes.join(hits.select(*row, F.size(hit).cast("long").alias("n_hit"), "items"), row, "left")
+            .select(F.col("id").alias(id_col), "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
+                    F.coalesce("items", F.array().cast("array<string>")).alias("items")))
 
 
 def contamination_report(spark: SparkSession, sf_dir: str) -> DataFrame:
