@@ -6,13 +6,13 @@ contain a window, a document must contain all of them, so it is enough to look
 for one: the *prefix* of the window when its shingles are ordered by rarity.
 
 1. Occurrences of benchmark shingles in documents are found by a join on the
-   shingle; everything else drops out there.  An occurrence keeps its few words.
+   shingle; everything else drops out there.
 2. The occurrences give each shingle's frequency in the corpus, and each
    window joins the documents by its rarest shingle only.
 3. The shingle's position fixes where the window would start; starts before
    the first or past the last possible word are ruled out.
-4. The occurrences that cover this place are compared, word by word, with the
-   window, so no text is read or shuffled again.
+4. The window is there if its shingles, side by side, all occur at their places.
+   Occurrences tell this, so no text is read or shuffled again.
 
 Everything runs as DataFrame expressions.  The benchmark's tables are written
 first, so Spark knows their size and broadcasts them only if they are small;
@@ -38,6 +38,11 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text.cast("string"), F.lit("")), SEPARATORS), "")
 
 
+def _lower(text: Column) -> Column:
+    """``text`` with A to Z lower-cased, and no other letters."""
+    return F.translate(text, _UPPER, _LOWER)
+
+
 def _joined(words: Column, start: Column, length: Column) -> Column:
     return F.array_join(F.slice(words, start, length), " ")
 
@@ -47,13 +52,9 @@ def _positions(count: Column) -> Column:
 
 
 def _shingles(words: Column, length: int) -> Column:
-    """``(at, shingle, run)`` for every run of ``length`` words: its place, hash and words."""
-    runs = F.transform(_positions(F.size(words) - (length - 1)),
-                       lambda i: F.concat_ws(" ", *[F.get(words, i + (k - 1)) for k in range(length)]))
-    # Lower-casing every letter only widens the search; the words themselves
-    # are compared with A to Z lower-cased.
-    return F.transform(runs, lambda run, i: F.struct(
-        (i + 1).alias("at"), F.xxhash64(F.lower(run), F.lit(length)).alias("shingle"), run.alias("run")))
+    """``(at, shingle)`` for every run of ``length`` words: its place and hash."""
+    return F.transform(_positions(F.size(words) - (length - 1)), lambda i: F.struct(i.alias("at"), F.xxhash64(
+        F.concat_ws(" ", *[F.get(words, i + (k - 1)) for k in range(length)]), F.lit(length)).alias("shingle")))
 
 
 def benchmark_windows(benchmark: DataFrame, item_col: str, text_col: str) -> DataFrame:
@@ -63,7 +64,7 @@ def benchmark_windows(benchmark: DataFrame, item_col: str, text_col: str) -> Dat
     length = F.least(F.lit(WINDOW_WORDS), size)
     return (benchmark.where(F.col(item_col).isNotNull())
             .select(F.col(item_col).cast("string").alias("item"),
-                    words_of(F.translate(F.col(text_col).cast("string"), _UPPER, _LOWER)).alias("words"))
+                    words_of(_lower(F.col(text_col).cast("string"))).alias("words"))
             .where(size > 0)
             .select("item", length.alias("length"), F.explode(
                 F.transform(F.sequence(F.lit(1), size - length + 1), lambda i: _joined(words, i, length))).alias("window"))
@@ -95,12 +96,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_i
                            F.lit(0).cast("long").alias("n_hit"), F.array().cast("array<string>").alias("items"))
 
     parts = F.split("window", " ")
-    by_length = F.when(F.lit(False), F.array().cast("array<struct<at:int,shingle:bigint,run:string>>"))
+    by_length = F.when(F.lit(False), F.array().cast("array<struct<at:int,shingle:bigint>>"))
     for n in lengths:
         by_length = by_length.when(sized == n, _shingles(parts, n))
     pieces = work.keep(windows.select("window", F.inline(by_length)), "pieces")
 
-    counted = text.where("text is not null").select(*row, words_of(F.col("text")).alias("words"))
+    counted = text.where("text is not null").select(*row, words_of(_lower(F.col("text"))).alias("words"))
     found = (counted.select(*row, F.size("words").alias("n_words"),
                             F.inline(F.concat(*[_shingles(F.col("words"), n) for n in lengths])))
              .join(work.keep(pieces.select("shingle").distinct(), "vocabulary"), "shingle", "left_semi"))
@@ -118,11 +119,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_i
     # Shingles side by side, and the last one, cover a window.
     last = F.col("length") - sized + 1
     cover = work.keep(pieces.join(windows, "window").where(((F.col("at") - 1) % SHINGLE_WORDS == 0) | (F.col("at") == last))
-                      .select("window", F.col("at").alias("offset"), F.col("run").alias("wanted")), "cover")
+                      .select("window", F.col("at").alias("offset"), "shingle"), "cover")
     needed = cover.groupBy("window").agg(F.count("*").alias("needed"))
-    places = candidates.join(cover, "window").select(*row, "window", "start", "length", "wanted", (F.col("start") + F.col("offset") - 1).alias("at"))
-    same = F.translate("run", _UPPER, _LOWER) == F.col("wanted")
-    held = (places.join(found.select(*row, "at", "run"), [*row, "at"]).where(same)
+    places = candidates.join(cover, "window").select(*row, "window", "start", "length", "shingle", (F.col("start") + F.col("offset") - 1).alias("at"))
+    held = (places.join(found.select(*row, "at", "shingle"), [*row, "at", "shingle"])
             .groupBy(*row, "window", "start", "length").agg(F.count("*").alias("n"))
             .join(needed, "window").where("n = needed").join(windows.select("window", "items"), "window"))
     hits = work.keep(held.groupBy(*row).agg(F.collect_set(F.struct("start", "length")).alias("hits"),
