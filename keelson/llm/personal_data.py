@@ -115,7 +115,10 @@ def revealing_terms(docs: DataFrame, work: Workspace, *, id_col: str, text_col:
     evidence = work.keep(texts.select("key", "text").mapInArrow(_evidence, "key long, held array<string>, words array<string>")
                          .dropDuplicates(["key"]), "evidence")
     holders = evidence.select("key", F.explode("held").alias("value"))
-    values = work.keep(holders.groupBy("value").agg(F.count("*").alias("with_value")).where(F.col("with_value") >= MIN_TEXTS), "values")
+    # Values that stand in the same texts, as those of a directory do, are revealed alike: one stands for all.
+    same_texts = [F.expr(f"bit_xor(xxhash64(key, {k}))").alias(f"mixed_{k}") for k in (1, 2)]
+    values = work.keep(holders.groupBy("value").agg(F.count("*").alias("with_value"), *same_texts).where(F.col("with_value") >= MIN_TEXTS)
+                       .groupBy("with_value", "mixed_1", "mixed_2").agg(F.min("value").alias("value")).select("value", "with_value"), "values")
     if values.isEmpty():
         return None
     held = holders.join(values, "value", "left_semi").groupBy("key").agg(F.collect_list("value").alias("held"))
@@ -127,24 +130,30 @@ def revealing_terms(docs: DataFrame, work: Workspace, *, id_col: str, text_col:
         .select("term", "class", F.explode("held").alias("value")).groupBy("value", "term")
         .agg(F.count("*").alias("together"), F.countDistinct("class").alias("classes"))
         .where(F.col("classes") >= MIN_TEXTS).drop("classes"), "pairs")
-    terms = work.keep(pairs.select("term").distinct(), "terms")
-    considered = terms.count()
+    considered = pairs.select("term").distinct().count()
     if not considered:
         return None
+    n = F.lit(float(texts.select("key").distinct().count()))
+
+    def disclosure(with_term: str) -> Column:
+        return F.log(n * F.col("together") / (F.col(with_term) * F.col("with_value"))) / F.log((n + 1) / F.col("with_value"))
+
+    # The more texts hold a word, the less it reveals.  Most words are already too
+    # frequent among the texts with values, so only the others are looked up in all texts.
+    at_least = shared.select(F.explode("words").alias("term")).groupBy("term").agg(F.count("*").alias("at_least"))
+    pairs = work.keep(pairs.join(values, "value").join(at_least, "term").where(disclosure("at_least") >= GENERALISE_FROM), "rare-pairs")
+    terms = work.keep(pairs.select("term").distinct(), "terms")
     places = work.keep(
         texts.select("id", "key", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
         .join(terms, "term", "left_semi"), "places")
     with_term = places.select("term", "key").distinct().groupBy("term").agg(F.count("*").alias("with_term"))
-    n = F.lit(float(texts.select("key").distinct().count()))
-    disclosure = (F.log(n * F.col("together") / (F.col("with_term") * F.col("with_value")))
-                  / F.log((n + 1) / F.col("with_value")))
     # Chernoff's bound: of with_term texts, so many or more hold the value by accident.
     share, chance = F.col("together") / F.col("with_term"), F.col("with_value") / n
     apart = F.when((share < 1) & (chance < 1), (1 - share) * F.log((1 - share) / (1 - chance))).otherwise(0)
     accidents = considered * F.exp(-F.col("with_term") * (share * F.log(share / chance) + apart))
     revealing = work.keep(
-        pairs.join(values, "value").join(with_term, "term").where((share > chance) & (accidents < 1))
-        .groupBy("term").agg(F.max(disclosure).alias("disclosure"))
+        pairs.join(with_term, "term").where((share > chance) & (accidents < 1))
+        .groupBy("term").agg(F.max(disclosure("with_term")).alias("disclosure"))
         .where(F.col("disclosure") >= GENERALISE_FROM)
         .select("term", (F.col("disclosure") >= REMOVE_FROM).alias("remove")), "revealing")
     return work.keep(places.join(revealing, "term").groupBy("id").agg(F.collect_set(F.struct("term", "remove")).alias("terms")), "by-document")
