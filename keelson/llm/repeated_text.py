@@ -13,8 +13,10 @@ equal places, and about one place in fifty is an anchor.
    quicksort orders the suffixes by their first bytes, and blind tries order the
    groups whose common prefixes are longer.  The sorted suffixes show which
    classes share enough to the right, and their left sides how much to the left.
-4. Anchors with very many classes are not sorted in one task.  Their strings are
-   counted by hash instead, with the same result.
+4. An anchor with very many classes is too much for one task.  Its strings are
+   halved by how far before the anchor they start.  Strings of one half share more
+   bytes around the anchor, which split the classes into smaller groups, and reach
+   less far, which makes many classes equal.  Halving goes on until all are sorted.
 
 Equal texts are counted first: they repeat as a whole.
 """
@@ -24,6 +26,7 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +40,7 @@ LENGTH = 200
 ANCHOR = 96
 # Places in a string at which its anchor can start.
 PLACES = LENGTH - ANCHOR + 1
-# Depth to which quicksort compares, and the classes of one anchor sorted in one task.
+# Depth to which quicksort compares, and the classes of one group sorted in one task.
 SHALLOW = 12
 SORTED_CLASSES = 1000
 
@@ -223,40 +226,72 @@ def reach(left: list[bytes], right: list[bytes], known: int, length: int) -> tup
 
 
 def _reach_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reach of every class; the rows of an anchor come one after the other."""
+    """Reach of every class; the rows of a group come one after the other."""
     waiting: dict[int, list] = defaultdict(list)
-    names = ["anchor", "context", "to_left", "to_right"]
+    names = ["group", "part", "to_left", "to_right"]
 
     def settled(ready: list[int]) -> pa.RecordBatch:
         out = []
-        for anchor in ready:
-            rows = waiting.pop(anchor)
+        for group in ready:
+            rows = waiting.pop(group)
             far = reach([r[1] for r in rows], [r[2] for r in rows], ANCHOR, LENGTH)
-            out += [(anchor, r[0], a, b) for r, a, b in zip(rows, *far, strict=True) if a + b >= LENGTH]
+            out += [(group, r[0], a, b) for r, a, b in zip(rows, *far, strict=True) if a + b >= LENGTH]
         columns = zip(*out, strict=True) if out else ((),) * 4
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)
 
     for batch in batches:
-        anchor = None
-        for anchor, *row in zip(*[c.to_pylist() for c in batch.columns], strict=True):
-            waiting[anchor].append(row)
-        yield settled([a for a in waiting if a != anchor])
+        group = None
+        for group, *row in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+            waiting[group].append(row)
+        yield settled([g for g in waiting if g != group])
     yield settled(list(waiting))
 
 
-def _reach_by_hash(classes: DataFrame) -> DataFrame:
-    """Reach of classes by counting every string through their anchor: those that
-    occur in one class only are found by a plain aggregation, the others are the rest."""
-    # A string is told by how far before the anchor it starts.
-    distances = F.sequence(LENGTH - F.length("right"), F.length("left"))
-    code = lambda d: F.xxhash64(F.substring("left", F.lit(1), d), F.substring("right", F.lit(1), LENGTH - d))
-    long = classes.where(F.length("left") + F.length("right") >= LENGTH)
-    alone = (long.select("anchor", "context", F.inline(F.transform(distances, lambda d: F.struct(d.alias("distance"), code(d).alias("code")))))
-             .groupBy("anchor", "distance", "code").agg(F.count("*").alias("n"), F.min("context").alias("context")).where("n = 1")
-             .groupBy("anchor", "context").agg(F.collect_set("distance").alias("alone")))
-    shared = F.array_except(distances, F.coalesce("alone", F.array().cast("array<int>")))
-    return (long.join(alone, ["anchor", "context"], "left").select("anchor", "context", shared.alias("shared")).where(F.size("shared") > 0)
-            .select("anchor", "context", F.array_max("shared").cast("long").alias("to_left"), (LENGTH - F.array_min("shared")).cast("long").alias("to_right")))
+def _halves(crowded: DataFrame) -> DataFrame:
+    """Classes of crowded groups, dealt into groups for either half of their strings.
+
+    The strings of a group start ``low`` to ``high`` bytes before the anchor.  All
+    therefore hold the bytes from ``low`` before it to ``LENGTH - high`` after its
+    start, which name the group, and none leaves the bytes kept as context."""
+    middle = F.expr("(low + high) div 2").cast("int")
+    half = F.inline(F.array(F.struct(F.col("low"), middle.alias("high")), F.struct((middle + 1).alias("low"), F.col("high"))))
+    start = F.lit(1)
+    return (crowded.select("anchor", "context", "left", "right", half)
+            .where((F.length("left") >= F.col("low")) & (F.length("right") >= LENGTH - F.col("high")))
+            .withColumn("group", F.xxhash64("anchor", "low", "high", F.substring("left", start, F.col("low")), F.substring("right", start, LENGTH - F.col("high"))))
+            .withColumn("left", F.substring("left", start, F.col("high"))).withColumn("right", F.substring("right", start, LENGTH - F.col("low")))
+            .withColumn("part", F.xxhash64("left", F.lit(0), "right")))
+
+
+def _reach_in_groups(parts: DataFrame, crowds: DataFrame, sorted_classes: int) -> DataFrame:
+    """``group, part, to_left, to_right`` by sorting each group that is small enough for one task."""
+    return (parts.join(crowds.where(F.col("parts") <= sorted_classes), "group").select("group", "part", "left", "right")
+            .repartition("group").sortWithinPartitions("group")
+            .mapInArrow(_reach_rows, "group long, part long, to_left long, to_right long"))
+
+
+def _reach_of_classes(classes: DataFrame, work: Workspace, sorted_classes: int) -> DataFrame:
+    """``anchor, context, to_left, to_right`` of the classes that share strings with others of their anchor."""
+    def crowds_of(parts: DataFrame, level: int) -> DataFrame:
+        return work.keep(parts.groupBy("group").agg(F.count("*").alias("parts")).where("parts > 1"), f"crowds-{level}")
+
+    parts = classes.select(F.col("anchor").alias("group"), F.col("context").alias("part"), "left", "right")
+    crowds = crowds_of(parts, 0)
+    found = [_reach_in_groups(parts, crowds, sorted_classes).withColumnsRenamed({"group": "anchor", "part": "context"})]
+    rows = classes.select("anchor", "context", "left", "right", F.lit(0).alias("low"), F.lit(LENGTH - ANCHOR).alias("high"), F.col("anchor").alias("group"))
+    level = 0
+    # Ends when the strings of a group start at one distance: they are equal, so it has one part.
+    while not (crowded := crowds.where(F.col("parts") > sorted_classes)).isEmpty():
+        level += 1
+        rows = work.keep(_halves(rows.join(crowded, "group", "left_semi")), f"halves-{level}")
+        parts = work.keep(rows.groupBy("group", "part").agg(F.min("context").alias("first"), F.max("context").alias("last"),
+                                                            F.first("left").alias("left"), F.first("right").alias("right")), f"parts-{level}")
+        crowds = crowds_of(parts, level)
+        equal = parts.where("first <> last").select(
+            "group", "part", F.length("left").cast("long").alias("to_left"), F.length("right").cast("long").alias("to_right"))
+        far = equal.unionByName(_reach_in_groups(parts, crowds, sorted_classes)).where(F.col("to_left") + F.col("to_right") >= LENGTH)
+        found.append(rows.select("anchor", "context", "group", "part").join(far, ["group", "part"]).drop("group", "part"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def repeated_spans(texts: DataFrame, work: Workspace, sorted_classes: int = SORTED_CLASSES) -> DataFrame:
@@ -281,13 +316,7 @@ def repeated_spans(texts: DataFrame, work: Workspace, sorted_classes: int = SORT
                                                   F.first("left").alias("left"), F.first("right").alias("right")), "classes")
     whole = classes.where("low <> high").select(
         "anchor", "context", F.length("left").cast("long").alias("to_left"), F.length("right").cast("long").alias("to_right"))
-    crowds = work.keep(classes.groupBy("anchor").agg(F.count("*").alias("classes")).where("classes > 1"), "crowds")
-    crowded = classes.join(crowds, "anchor").select("anchor", "context", "left", "right", "classes")
-    sorted_ = (crowded.where(F.col("classes") <= sorted_classes).select("anchor", "context", "left", "right")
-               .repartition("anchor").sortWithinPartitions("anchor")
-               .mapInArrow(_reach_rows, "anchor long, context long, to_left long, to_right long"))
-    counted = _reach_by_hash(work.keep(crowded.where(F.col("classes") > sorted_classes), "crowded"))
-    far = work.keep(whole.unionByName(sorted_).unionByName(counted).groupBy("anchor", "context")
+    far = work.keep(whole.unionByName(_reach_of_classes(classes, work, sorted_classes)).groupBy("anchor", "context")
                     .agg(F.max("to_left").alias("to_left"), F.max("to_right").alias("to_right"))
                     .where(F.col("to_left") + F.col("to_right") >= LENGTH), "reach")
 

@@ -61,7 +61,7 @@ def test_near_duplicates_equal_all_pairs(docs, rows):
         i: (c, len(sets[i]), c == i) for i, c in component.items()}
 
 
-@pytest.mark.parametrize("sorted_classes", [1000, 1])
+@pytest.mark.parametrize("sorted_classes", [1000, 4, 1])
 def test_repeated_text_equals_counting_every_string(docs, rows, sorted_classes):
     octets = {i: (t or "").encode() for i, t, *_ in rows}
     seen = collections.Counter(b[k:k + 200] for b in octets.values() for k in range(len(b) - 199))
