@@ -7,18 +7,19 @@ one for one, two for one, or by a plain move, always so that the sum of the
 squared fills grows.  Growing squares gather the free room in few sequences
 until they are empty and can go.
 
-Pieces are dealt at random into groups that one task packs at a time.  A group
-has thousands of pieces whatever the size of the corpus, so each ends with one
-underfull sequence at most, a loss of well under a thousandth.
+Pieces are dealt at random into groups that one task packs at a time.  Underfull
+sequences of all groups are then packed again together, until one group is left
+or more than half of their pieces stay in underfull sequences.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from bisect import bisect_left, bisect_right, insort
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -26,15 +27,16 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from keelson.llm.tables import Workspace, read_table
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
-# Rounds of the local search over all underfull sequences.
-PASSES = 2
 # Pieces that one group holds on average.
 GROUP_PIECES = 5_000
+# Sequences with fewer tokens are underfull.
+FULL_FROM = SEQUENCE_TOKENS - 16
 
 # How a byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -47,6 +49,26 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+# A longer run of white space overflows the stack of the faster tokenizer.
+_LONG_SPACE = re.compile(r"(?<!\s)\s{10000}")
+
+
+def token_encoder(vocabulary: str) -> Callable[[str], list[int]]:
+    """Token ids of a text by the tokenizer in ``vocabulary``, a JSON file.
+
+    Its ranks lie beside it, in a file that ends in ``.tiktoken``.  They give the same
+    ids several times faster, but for texts with special tokens or very long white space."""
+    exact, fast = Tokenizer.from_file(vocabulary), load_tokenizer(os.path.splitext(vocabulary)[0] + ".tiktoken")
+    special = [t.content for t in exact.get_added_tokens_decoder().values()]
+
+    def encode(text: str) -> list[int]:
+        if any(s in text for s in special) or len(text) >= 10_000 and _LONG_SPACE.search(text):
+            return exact.encode(text, add_special_tokens=False).ids
+        return fast.encode_ordinary(text)
+
+    return encode
+
+
 def _pieces_of(ids: bytes) -> Iterator[tuple[int, int, int, int]]:
     """``piece, start, length, crc32`` of a run of ids; the first piece takes the remainder."""
     n = len(ids) // 4
@@ -120,7 +142,9 @@ def pack(lengths: np.ndarray, capacity: int = SEQUENCE_TOKENS) -> list[list[int]
     found.index()
     # Gather the free room in ever fewer sequences, as long as it could empty one.
     room = sum(found.free)
-    for _ in range(PASSES):
+    emptied = True
+    while emptied and room >= capacity:
+        emptied = False
         for source in sorted((b for b, x in enumerate(found.items) if x and found.free[b]), key=lambda b: -found.free[b]):
             if room < capacity:
                 break
@@ -131,6 +155,7 @@ def pack(lengths: np.ndarray, capacity: int = SEQUENCE_TOKENS) -> list[list[int]
                 found.enter(source)
             else:
                 room -= capacity
+                emptied = True
     return [sorted(x) for x in found.items if x]
 
 
@@ -167,9 +192,9 @@ def tokenised_pieces(docs: DataFrame, vocabulary: str, *, id_col: str, text_col:
     closing = np.array([END_ID], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = load_tokenizer(vocabulary)
+        encode = token_encoder(vocabulary)
         for batch in batches:
-            rows = [(i, *p) for i, t in enumerate(batch.column(1).to_pylist()) for p in _pieces_of(np.array(tokens.encode_ordinary(t or ""), "<u4").tobytes() + closing)]
+            rows = [(i, *p) for i, t in enumerate(batch.column(1).to_pylist()) for p in _pieces_of(np.array(encode(t or ""), "<u4").tobytes() + closing)]
             where, *columns = zip(*rows, strict=True) if rows else ((),) * 5
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(where, pa.int64())), *[pa.array(c, pa.int64()) for c in columns]],
@@ -182,34 +207,41 @@ def tokenised_pieces(docs: DataFrame, vocabulary: str, *, id_col: str, text_col:
 def _pack_groups(key: tuple, table: pa.Table) -> pa.Table:
     lengths = table["length"].to_numpy()
     sequence, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
+    underfull = np.zeros(len(lengths), bool)
     for k, items in enumerate(pack(lengths)):
         sequence[items] = k
         offset[items] = np.cumsum(lengths[items]) - lengths[items]
-    base = key[0].as_py() << 32
+        underfull[items] = lengths[items].sum() < FULL_FROM
+    base = key[0].as_py() << 24
     return (table.drop_columns(["group"]).append_column("sequence_id", pa.array(sequence + base))
-            .append_column("offset", pa.array(offset)))
+            .append_column("offset", pa.array(offset)).append_column("underfull", pa.array(underfull)))
 
 
 def pack_documents(docs: DataFrame, vocabulary: str | None = None, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, piece, start, length, ids_crc32, sequence_id, offset`` for every piece.
 
-    ``vocabulary`` is the rank file of a byte-level tokenizer; by default
-    ``byte_bpe_50k.tiktoken`` in the folder that ``TOKENIZER_DIR`` names.  A NULL
+    ``vocabulary`` is the file of a byte-level tokenizer (see ``token_encoder``); by
+    default ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.  A NULL
     or empty text is one piece with the end marker only.  Repeated rows, and
     rows without an id, are packed like all others.  Other columns are not read."""
-    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     work = Workspace(docs.sparkSession, "packing")
     pieces = work.keep(tokenised_pieces(docs, vocabulary, id_col=id_col, text_col=text_col), "pieces")
     full = pieces.where(F.col("length") == SEQUENCE_TOKENS)
     rest = pieces.where(F.col("length") < SEQUENCE_TOKENS)
-    groups = max(1, round(rest.count() / GROUP_PIECES))
-    # Dealt by place in the written table: the same on a retry, and even for rows without ids.
-    dealt = rest.withColumn("group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
-    id_type = dict(pieces.dtypes)["id"]
-    packed = dealt.groupBy("group").applyInArrow(
-        _pack_groups, f"id {id_type}, piece long, start long, length long, ids_crc32 long, sequence_id long, offset long")
-    alone = full.select("*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
-    return packed.unionByName(alone).withColumnRenamed("id", id_col)
+    columns = f"id {dict(pieces.dtypes)['id']}, piece long, start long, length long, ids_crc32 long, sequence_id long, offset long"
+    packed = full.select("*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    loose, level, again = rest.count(), 0, True
+    while again:
+        groups = max(1, round(loose / GROUP_PIECES))
+        # Dealt by place in the written table: the same on a retry, and even for rows without ids.
+        group = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)) + F.lit(level << 34)
+        done = work.keep(rest.withColumn("group", group).groupBy("group").applyInArrow(_pack_groups, columns + ", underfull boolean"), f"packed-{level}")
+        still_loose = done.where("underfull").count() if groups > 1 else 0
+        again = 0 < still_loose <= loose / 2
+        packed = packed.unionByName((done.where("not underfull") if again else done).drop("underfull"))
+        rest, loose, level = done.where("underfull").select(pieces.columns), still_loose, level + 1
+    return packed.withColumnRenamed("id", id_col)
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

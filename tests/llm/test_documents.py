@@ -129,6 +129,28 @@ def test_packing_is_gapless_complete_and_tight(docs, rows):
     assert len(sequences) <= -(-total // 1024) + 1
 
 
+def test_special_tokens_and_long_white_space_keep_their_ids():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encode, tokenizer = packing.token_encoder(path), Tokenizer.from_file(path)
+    for text in ("a<|endoftext|> b", "x" + " " * 1_000_000 + "y", " \n\t" * 5000, "", "plain  text "):
+        assert encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_underfull_sequences_of_all_groups_are_packed_again(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 40)
+    rows = [(i, "word " * (i * 37 % 900)) for i in range(400)]
+    got = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    fills = collections.Counter()
+    for r in got:
+        fills[r.sequence_id] += r.length
+    assert sorted(r.doc_id for r in got if not r.piece) == list(range(400)) and max(fills.values()) <= 1024
+    # Groups of 40 pieces packed apart take 8 % more sequences than all pieces in one group.
+    at_best = len(packing.pack(np.array([r.length for r in got])))
+    assert len(fills) <= 1.03 * at_best
+
+
 def test_local_search_saves_a_sequence():
     # Best fit alone needs three sequences here.
     assert sorted(map(len, packing.pack(np.array([5, 4, 4, 3, 2, 2]), 10))) == [3, 3]
