@@ -140,7 +140,7 @@ def revealing_terms(docs: DataFrame, work: Workspace, *, id_col: str, text_col:
 
     # The more texts hold a word, the less it reveals.  Most words are already too
     # frequent among the texts with values, so only the others are looked up in all texts.
-    at_least = shared.select(F.explode("words").alias("term")).groupBy("term").agg(F.count("*").alias("at_least"))
+    at_least = evidence.select(F.explode("words").alias("term")).groupBy("term").agg(F.count("*").alias("at_least"))
     pairs = work.keep(pairs.join(values, "value").join(at_least, "term").where(disclosure("at_least") >= GENERALISE_FROM), "rare-pairs")
     terms = work.keep(pairs.select("term").distinct(), "terms")
     places = work.keep(
