@@ -205,6 +205,38 @@ def keep_fields(data: Column, names: Sequence[str]) -> Column:
     return arrow_udf(keep, T.StringType())(data)
 
 
+_NUMERAL = re.compile(r"(-?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]{1,18}))?")
+
+
+def _value(number: str) -> _Number:
+    """A numeral by its value alone: ``1.50`` and ``15e-1`` become one text."""
+    found = _NUMERAL.fullmatch(number)
+    if not found:
+        return _Number(number)
+    sign, whole, part, power = found.groups("")
+    digits = (whole + part).lstrip("0")
+    kept = digits.rstrip("0")
+    return _Number(f"{sign}{kept}e{int(power or 0) - len(part) + len(digits) - len(kept)}" if kept else "0")
+
+
+def canonical_json(data: Column) -> Column:
+    """JSON text by which equal values are equal texts: keys in order, numbers by value.
+
+    Text that is not JSON, or is nested too deeply to read, stays as it is."""
+    def canonical(texts: pa.Array) -> pa.Array:
+        ordered = lambda pairs: dict(sorted(dict(pairs).items()))
+        decode = json.JSONDecoder(parse_float=_value, parse_int=_value, parse_constant=_reject_constant, object_pairs_hook=ordered).decode
+        out = []
+        for text in texts.to_pylist():
+            try:
+                out.append(_dump(decode(text)))
+            except (TypeError, ValueError, RecursionError):
+                out.append(text)
+        return _strings(out)
+
+    return arrow_udf(canonical, T.StringType())(data)
+
+
 # Kinds of JSON values, as reports name them.
 KIND_NAMES = {"s": "string", "n": "number", "b": "boolean", "o": "object", "a": "array", None: "null"}
 

@@ -9,11 +9,11 @@ them under ``spark.checkpoint.dir`` and return what a reader then sees.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.casts import cast_column, to_timestamp
-from keelson.operators import dedupe, raw as rawops, reports, typing, validate
+from keelson.operators import dedupe, history, raw as rawops, reports, typing, validate
 from keelson.plans import replay
 from keelson.plans.store import VersionedStore
 from keelson.plans.sync import DEFAULT_SYNC_TIME, StreamTables, buckets_for, type_and_dedupe
@@ -588,28 +588,41 @@ def orphan_memberships(spark, tables_dir):
                     F.when(F.col("_is_delete"), "deleted").otherwise("unknown").alias("user_state"), "user_deleted_at"))
 
 
-def users_version_history(spark, tables_dir):
-    """Every version of every users key, with the period in which it was valid.
+def _history_records(spark, tables_dir, name, **options):
+    """A stream's spec and its typed records, without differing copies of a raw id."""
+    spec, raw = stream(spark, tables_dir, name)
+    return spec, typing.type_records(copies_agree(raw), spec, **options)
 
-    The version after one is looked up within its month, and for the last of a
-    month among the first ones of the key's later months, so the versions of a
-    hot key are spread over many tasks."""
-    spec, raw = stream(spark, tables_dir, USERS)
-    typed = typing.type_records(copies_agree(raw), spec).where(~dedupe.key_is_null(spec))
-    pk, cursor = list(spec.primary_key), F.col(spec.cursor)
-    rest = [c for c in typed.columns if c not in (*pk, spec.cursor)]
-    versions = (typed.groupBy(*pk, spec.cursor).agg(F.max_by(F.struct(*rest), dedupe.version_order(spec)).alias("version"))
-                .withColumn("month", F.date_trunc("month", cursor)))
-    months = versions.groupBy(*pk, "month").agg(F.min(cursor).alias("first"))
-    months = months.select(*pk, F.col("month").alias("of_month"), F.lead("first").over(
-        Window.partitionBy(*pk).orderBy(F.asc_nulls_first("month"))).alias("later"))
-    within = F.lead(cursor).over(Window.partitionBy(*pk, "month").orderBy(spec.cursor))
-    joined = versions.withColumn("next", within).join(months.withColumnsRenamed({k: f"of_{k}" for k in pk}), [
-        *[F.col(k) == F.col(f"of_{k}") for k in pk], F.col("month").eqNullSafe(F.col("of_month"))])
-    return joined.where(~F.col("version._is_delete")).select(
-        *[c if c in pk else F.col(f"version.{c}").alias(c) for c in spec.column_names if c != spec.cursor],
-        cursor.alias("valid_from"), F.coalesce("next", "later").alias("valid_to"),
-        *[F.col(f"version.{c}").alias(c) for c in ("_meta", "_raw_id", "_extracted_at")])
+
+def users_version_history(spark, tables_dir):
+    """Every version of every users key, with the period in which it was valid."""
+    spec, typed = _history_records(spark, tables_dir, USERS)
+    return history.live_versions(typed, spec)
+
+
+def users_field_changes(spark, tables_dir):
+    """Audit trail of the users stream: which field of which account changed when, from what to what."""
+    spec, typed = _history_records(spark, tables_dir, USERS, keep_text=True)
+    return history.field_changes(typed, spec)
+
+
+def memberships_point_in_time(spark, tables_dir):
+    """Every membership change with its user's data as it was at that moment, free of later values."""
+    users, accounts = _history_records(spark, tables_dir, USERS)
+    _, changes = _history_records(spark, tables_dir, MEMBERSHIPS)
+    changes = one_per_raw_id(changes.where(~F.col("_is_delete")).select("_raw_id", "user_id", "group_code", "role", "updated_at"))
+    columns = ["first_name", "age", "ltv"]
+    accounts = accounts.select("id", "updated_at", "_is_delete", "_extracted_at", "_raw_id", *columns)
+    found = history.as_of(changes, "updated_at", {"user_id": "id"}, history.versions(accounts, users), "version")
+    known = lambda c: F.when(~F.col("version._is_delete"), F.col(f"version.{c}"))
+    return found.select("_raw_id", "user_id", "group_code", "role", "updated_at",
+                        known("_raw_id").alias("user_version_id"), *[known(c).alias(c) for c in columns])
+
+
+def group_size_history(spark, tables_dir):
+    """How many members each group gained, lost and had on each day, late records counted on their own day."""
+    spec, typed = _history_records(spark, tables_dir, MEMBERSHIPS)
+    return history.group_sizes(typed, spec, "group_code")
 
 
 def sync_all_streams(spark, tables_dir):
