@@ -473,18 +473,23 @@ def validate_landing_keys(spark, tables_dir):
     return landing.validate_landing_keys(landed, spec)
 
 
-def users_bulk_load_and_sync(spark, tables_dir):
-    """Load the landed file into the users raw table, then run the full sync."""
+def load_and_sync_users(spark, tables_dir, *, job: str) -> StreamTables:
+    """The users tables after the landed file was loaded and everything pending synced."""
     spec, landed = _landing(spark, tables_dir)
     raw = table(spark, tables_dir, spec.raw_table)
-    root = new_workspace(spark, "users_bulk_load_and_sync")
+    root = new_workspace(spark, job)
     accepted, rejected = landing.bulk_load(landed, spec)
     rejected.write.mode("overwrite").parquet(f"{root}/quarantine")
     appends = tables.RawAppends(spark, f"{root}/appends")
     appends.append(accepted, "user_landing")
     target = StreamTables(VersionedStore(spark, f"{root}/users", new=True), spec, raw, buckets_for(raw))
     target.sync({"user_landing": appends.read()}, loaded_at=DEFAULT_SYNC_TIME)
-    return target.final()
+    return target
+
+
+def users_bulk_load_and_sync(spark, tables_dir):
+    """Load the landed file into the users raw table, then run the full sync."""
+    return load_and_sync_users(spark, tables_dir, job="users_bulk_load_and_sync").final()
 
 
 # Extraction time given to payloads appended by ``append_raw``.

@@ -29,6 +29,7 @@ Plan of one sync over new records:
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 from dataclasses import dataclass
 
@@ -45,6 +46,7 @@ from keelson.operators.dedupe import (
     compact_raw,
     dedupe_latest,
     drop_repeated_deliveries,
+    has_conflicting_copies,
     key_is_null,
     rank_latest,
 )
@@ -112,6 +114,14 @@ def key_bucket(spec: StreamSpec, buckets: int) -> Column:
     return F.pmod(F.xxhash64(*spec.primary_key), F.lit(buckets)).cast("int")
 
 
+def extracted_within(periods: list[list[int]]) -> Column:
+    """Whether a record was extracted in one of the periods, given in microseconds from start to end."""
+    found = F.lit(False)
+    for start, end in periods:
+        found |= (F.col("_extracted_at") >= F.timestamp_micros(F.lit(start))) & (F.col("_extracted_at") < F.timestamp_micros(F.lit(end)))
+    return found
+
+
 def buckets_for(raw: DataFrame, days: int = 1) -> int:
     """In how many buckets to keep a table, or each of its ``days``, by the size of its files."""
     size = int(str(raw._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -237,7 +247,7 @@ class StreamTables:
 
     def _cells_of_keys(self, keys: DataFrame) -> set[str]:
         """The cells in which kept rows of these keys lie, found by the keys' columns alone."""
-        buckets = {c.split("/")[-1] for c in self._cells_of(keys)}
+        buckets = {str(r[0]) for r in keys.select(key_bucket(self.spec, self.buckets)).distinct().collect()}
         cells = [c for c in self.store.parts("raw")["folders"] if c.split("/")[-1] in buckets]
         if not self.by_day:
             return set(cells)
@@ -286,7 +296,7 @@ class StreamTables:
         if before_commit is not None:
             before_commit(version)
         sizes = {f"{name}_rows": sum(tables[name]["rows"].values()) for name in ("raw", "final")}
-        store.commit(version, stream=spec.name, tables=tables, info={**(info or {}), **sizes}, **commit)
+        store.commit(version, stream=spec.name, tables=tables, info={"withdrawn": self.withdrawn(), **(info or {}), **sizes}, **commit)
         return version
 
     def sync(self, batches: dict[str, DataFrame] | None = None, *, loaded_at=DEFAULT_SYNC_TIME,
@@ -317,6 +327,7 @@ class StreamTables:
         raw = new[0]
         for p in new[1:]:
             raw = raw.unionByName(p)
+        raw = raw.where(~extracted_within(self.withdrawn()))
         again, ids = set(), raw.select("_raw_id")
         if state is not None:
             self._take_layout()
@@ -341,7 +352,86 @@ class StreamTables:
         finally:
             ranked.unpersist()
 
+    def refresh(self, extract: DataFrame, name: str, *, loaded_at=DEFAULT_SYNC_TIME) -> int | None:
+        """Sync a complete extract of the source, the input ``name``, and remove the keys that it no longer has.
+
+        A key vanished when no record of the extract has it and its current record was
+        extracted before the extract began; a later one may be too new for the extract.
+        Each removal is kept in raw as a delete with the cursor of the record it ends and
+        the time of the extract, so older records stay beaten and newer ones bring the key
+        back.  An empty extract removes nothing.  All of it is one commit."""
+        if name in self.store.consumed_inputs():
+            return None
+        if self.store.latest_version() is None:
+            self.sync(None, loaded_at=loaded_at)
+        extract = extract.select(*RAW_COLUMNS)
+        began = extract.agg(F.min(F.unix_micros("_extracted_at"))).first()[0]
+        state = self.store.read("raw")
+        if began is not None and state is not None and has_typed_state(state, self.spec):
+            extract = extract.unionByName(self._removals(state, extract, began))
+        return self.sync({name: extract}, loaded_at=loaded_at)
+
+    def _removals(self, state: DataFrame, extract: DataFrame, began: int) -> DataFrame:
+        """A delete for every live key that a complete extract, begun at ``began`` (microseconds), should have and has not."""
+        spec, pk = self.spec, list(self.spec.primary_key)
+        at = F.timestamp_micros(F.lit(began))
+        sent = type_records(extract, spec).select(*pk)
+        gone = state.where(~F.col("_is_delete") & (F.col("_extracted_at") < at)).join(sent, pk, "left_anti")
+        gone = gone.withColumn("_data", keep_fields(F.col("_data"), [*pk, spec.cursor]))
+        time = dt.datetime.fromtimestamp(began / 1e6, dt.timezone.utc).isoformat()
+        marker = json.dumps({spec.delete_marker: time}, ensure_ascii=False)[1:]
+        return gone.select(F.concat(F.lit("removed-"), "_raw_id").alias("_raw_id"),
+                           F.concat(F.col("_data").substr(F.lit(1), F.length("_data") - 1), F.lit("," + marker)).alias("_data"),
+                           at.alias("_extracted_at"), F.lit(None).cast("timestamp").alias("_loaded_at"))
+
+    def winners_of(self, keys: DataFrame) -> DataFrame:
+        """The key, ``_raw_id``, ``_extracted_at`` and ``_is_delete`` of the current record of each of ``keys``.
+
+        Published raw tables keep the typed key beside every raw id, in cells by key, so
+        only the cells of these keys are read, and of them only these columns."""
+        pk = list(self.spec.primary_key)
+        self._take_layout()
+        held = self.store.read("raw", cells=self._cells_of_keys(keys)).select(*pk, "_raw_id", "_extracted_at", "_is_delete")
+        return held.join(keys.select(*pk), pk, "left_semi")
+
     # -- changes to what is kept ---------------------------------------------
+    def withdrawn(self) -> list[list[int]]:
+        """The periods of extraction, in microseconds from start to end, whose records were withdrawn."""
+        latest = self.store.latest()
+        return [] if latest is None else json.loads(latest["info"] or "{}").get("withdrawn", [])
+
+    def withdraw(self, start: dt.datetime, end: dt.datetime, archive: DataFrame, *, loaded_at=DEFAULT_SYNC_TIME) -> int | None:
+        """Take back all records extracted from ``start`` until before ``end``, as if they had never arrived.
+
+        Syncs drop the records that lost, so what a withdrawn record had beaten comes from
+        ``archive``: raw rows with every record received so far.  Only keys whose current
+        record is withdrawn are ranked again, and keys of records that share a raw id with a
+        withdrawn one.  Later syncs skip records of the period.  Withdrawing it again changes
+        nothing and returns None."""
+        period = [round(t.timestamp() * 1e6) for t in (start, end)]
+        periods = self.withdrawn()
+        state = self.store.read("raw")
+        if period in periods or state is None:
+            return None
+        spec, pk = self.spec, list(self.spec.primary_key)
+        periods = [*periods, period]
+        self._take_layout()
+        archive = archive.select(*RAW_COLUMNS)
+        left = archive.where(~extracted_within(periods))
+        copies = left.join(archive.where(extracted_within([period])).select("_raw_id"), "_raw_id", "left_semi")
+        keys = state.where(extracted_within([period])).select(*pk).unionByName(type_records(copies, spec).where(~key_is_null(spec)).select(*pk)).distinct()
+        if has_conflicting_copies(left):
+            left = drop_repeated_deliveries(left)
+        keys = keys.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            restored = dedupe_latest(type_records(left, spec, keep_raw=True).join(keys, pk, "left_semi"), spec)
+            restored = mark_loaded(restored, loaded_at).select(*typed_state_columns(spec))
+            touched = self._cells_of_keys(keys) | (self._cells_of(restored) if self.by_day else set())
+            others = self.store.read("raw", cells=touched).join(keys, pk, "left_anti").select(*typed_state_columns(spec))
+            return self._publish(others.unionByName(restored), touched, info={"withdrawn": periods})
+        finally:
+            keys.unpersist()
+
     def redeclare(self, spec: StreamSpec) -> int | None:
         """Publish the tables with other declared columns, typed from the kept raw records.
 

@@ -6,6 +6,7 @@ tables, works under ``spark.checkpoint.dir`` and returns a DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -13,8 +14,9 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.jobs import MEMBERSHIPS, USERS, copies_agree, run_stream_sync, stream, table
+from keelson.jobs import MEMBERSHIPS, USERS, copies_agree, load_and_sync_users, run_stream_sync, stream, table
 from keelson.operators import reports
+from keelson.operators.typing import type_records
 from keelson.plans import replay
 from keelson.plans.store import DAY, VersionedStore
 from keelson.plans.sync import DEFAULT_SYNC_TIME, StreamTables, buckets_for
@@ -31,6 +33,8 @@ LIVE_NAMESPACE = "keelson_live"
 DAYS = 365
 # Versions that stay readable after old ones expire.
 KEPT_VERSIONS = 3
+# The UTC day whose users records are taken back.
+FAULTY_DAY = dt.datetime(2025, 6, 28, tzinfo=dt.timezone.utc)
 
 
 def _each_stream(job: Callable[[str], T]) -> list[T]:
@@ -145,3 +149,43 @@ def migrate_raw_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
         return lines.restore_lines(spark, f"{root}/{name}-dump", RawAppends(spark, f"{root}/{name}")).select(F.lit(name).alias("stream_name"), "*")
 
     return _all(_each_stream(move))
+
+
+def users_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The users table after the landed file arrived as a complete extract: accounts that it lacks are removed."""
+    target = run_stream_sync(spark, tables_dir, USERS, job="users_full_refresh")
+    root = new_workspace(spark, "users_full_refresh-extract")
+    accepted, rejected = landing.bulk_load(table(spark, tables_dir, "user_landing"), target.spec)
+    rejected.write.parquet(f"{root}/quarantine")
+    accepted.write.parquet(f"{root}/accepted")
+    target.refresh(spark.read.parquet(f"{root}/accepted"), "user_landing", loaded_at=DEFAULT_SYNC_TIME)
+    return target.final()
+
+
+def users_withdraw_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The users table after daily syncs, with all records extracted on ``FAULTY_DAY`` taken back."""
+    _, raw = stream(spark, tables_dir, USERS)
+    target = _daily(spark, tables_dir, USERS, "users_withdraw_day")
+    target.withdraw(FAULTY_DAY, FAULTY_DAY + dt.timedelta(days=1), raw)
+    return target.final()
+
+
+def trace_lines(landed: DataFrame, target: StreamTables) -> DataFrame:
+    """What became of each landed line: ``_raw_id``, its key, ``outcome``, ``winner_raw_id, winner_extracted_at``.
+
+    A line was ``rejected``, or its record is ``current``, was ``superseded`` by the
+    current record of its key, or is the delete that removed it (``deleted``).  Current
+    records are looked up by the lines' keys, so stored tables are read only in part."""
+    spec, pk = target.spec, list(target.spec.primary_key)
+    accepted, rejected = landing.bulk_load(landed, spec)
+    sent = type_records(accepted, spec).select("_raw_id", *pk)
+    winners = target.winners_of(sent.select(*pk).distinct())
+    winners = winners.select(*pk, F.col("_raw_id").alias("winner_raw_id"), F.col("_extracted_at").alias("winner_extracted_at"), "_is_delete")
+    outcome = F.when(~F.col("_raw_id").eqNullSafe(F.col("winner_raw_id")), "superseded").when(F.col("_is_delete"), "deleted").otherwise("current")
+    traced = sent.join(winners, pk, "left").select("_raw_id", *pk, outcome.alias("outcome"), "winner_raw_id", "winner_extracted_at")
+    return traced.unionByName(rejected.select("_raw_id", F.lit("rejected").alias("outcome")), allowMissingColumns=True)
+
+
+def users_trace_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of each line of the landed users file once it was loaded and synced."""
+    return trace_lines(table(spark, tables_dir, "user_landing"), load_and_sync_users(spark, tables_dir, job="users_trace_load"))
