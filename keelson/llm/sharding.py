@@ -1,14 +1,15 @@
 """Even shards that keep equal documents together, by balanced label propagation.
 
 Documents with equal texts are linked.  Every document starts in a shard by its
-place in a random order.  A group of linked documents then moves as one to the
-shard that holds most of it and has room; groups that find theirs full go where
-room is left.  Unlinked documents cut no links wherever they are: they fill the
-rest, so all shards end with equal counts, at most one apart.
+place in a random order.  Then linked documents move in rounds.  In each, a group
+asks for the shard that holds most of its members and has room for all, or for one
+with room where its own are full; a shard takes groups up to its quota, and those
+it refuses ask again in the next round, until none is left.  Unlinked documents cut
+no links wherever they are: they fill the rest, so all shards end with equal
+counts, at most one apart.
 
-Large groups are settled first, the largest before the others.  One that fits no
-shard fills the emptiest shards one after the other, so it is spread over no more
-of them than it needs.
+Larger groups move in earlier rounds.  One that fits no shard asks for the emptiest
+ones as a whole, as many as it fills, so it is spread over few of them.
 
 Only counts by group and shard are compared, never pairs of documents, so a
 group with a third of all rows costs no more than its rows.  Positions within a
@@ -88,57 +89,63 @@ def _along(rows: DataFrame, turn: str, free: list[int]) -> DataFrame:
     return rows.join(room, (F.col(turn) >= F.col("from")) & (F.col(turn) < F.col("from") + F.col("free")))
 
 
-def _shares(groups: dict[str, int], held: dict[tuple[str, int], int], free: list[int]) -> list[tuple[str, int, int, int]]:
-    """``link, first, end, shard``: which members of each group go where; takes their room from ``free``.
+def _wishes(waiting: DataFrame, votes: DataFrame, free: list[int], turn: int) -> DataFrame:
+    """``link, first, left, shard, free, takes``: the shards that groups ask for, and for how many members."""
+    line = [(s, n) for s, n in enumerate(free) if n]
+    room = F.broadcast(waiting.sparkSession.createDataFrame(line, "shard int, free long"))
+    near = waiting.join(votes, "link").join(room, "shard").select("link", "first", "left", "shard", "free", "count")
+    rooms = F.array(*[F.struct(F.lit(s).alias("shard"), F.lit(n).cast("long").alias("free")) for s, n in line])
+    fitting = F.filter(rooms, lambda r: r.free >= F.col("left"))
+    chance = F.pmod(F.xxhash64("link", F.lit(turn)), F.size("fitting")).cast("int")
+    far = waiting.withColumn("fitting", fitting).select(
+        "link", "first", "left", F.inline(F.when(F.size("fitting") > 0, F.array(F.get("fitting", chance))).otherwise(rooms)), F.lit(0).cast("long").alias("count"))
+    offers = near.unionByName(far).groupBy("link", "first", "left", "shard", "free").agg(F.max("count").alias("count"))
 
-    What is left of a group goes to the tightest shard that holds it all, of equal
-    ones to that with most of its members; without one, it fills the emptiest."""
-    shares = []
-    for link, members in sorted(groups.items(), key=lambda g: (-g[1], g[0])):
-        first = 0
-        while first < members:
-            fits = [s for s, n in enumerate(free) if n >= members - first]
-            here = lambda s, link=link: held.get((link, s), 0)
-            shard = min(fits, key=lambda s: (free[s], -here(s))) if fits else max(range(len(free)), key=lambda s: (free[s], here(s)))
-            end = min(members, first + free[shard])
-            shares.append((link, first, end, shard))
-            free[shard] -= end - first
-            first = end
-    return shares
+    fits = F.col("free") >= F.col("left")
+    best = Window.partitionBy("link").orderBy(
+        fits.desc(), F.when(fits, F.col("count")).otherwise(F.col("free")).desc(), F.desc("count"), F.xxhash64("link", "shard", F.lit(turn)))
+    ranked = offers.withColumns({"place": F.row_number().over(best), "whole": F.first(fits).over(best),
+                                 "filled": F.sum("free").over(best.rowsBetween(Window.unboundedPreceding, 0))})
+    wanted = F.when(F.col("whole"), F.col("place") == 1).otherwise(F.col("filled") <= F.col("left"))
+    return ranked.where(wanted).select("link", "first", "left", "shard", "free", F.least("left", "free").alias("takes"))
 
 
 def _gathered(linked: DataFrame, free: list[int], total: int, parts: int, work: Workspace) -> DataFrame:
-    """``linked`` with the shards that its groups move to; takes their room from ``free``."""
-    def settle(groups: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-        """The groups that fit their shard, whose room they take, and the others."""
-        groups = work.keep(groups, name)
-        for r in groups.where("fits").groupBy("shard").agg(F.sum("members").alias("n")).collect():
+    """``linked`` with the shards that its groups move to; takes their room from ``free``.
+
+    Every round places at least the first group in line at each shard asked for, so the rounds end."""
+    votes = work.keep(linked.groupBy("link", "members", "shard").count(), "votes")
+    waiting = work.keep(votes.select("link", F.lit(0).cast("long").alias("first"), F.col("members").alias("left")).distinct(), "waiting")
+    sizes = waiting.select("link", F.col("left").alias("members"))
+    votes, moved, turn = votes.drop("members"), [], 0
+    while (largest := waiting.agg(F.max("left")).first()[0]) is not None:
+        least = largest / 2 if largest > LARGE_PART * (total // len(free)) else 0
+        now = F.col("left") >= max(least, max(free) + 1 if largest > max(free) else 0)
+        wishes = work.keep(_wishes(waiting.where(now), votes, free, turn), "wishes")
+        taken = numbered(wishes, ["shard"], "turn", parts, work, key="link", size="takes").where(F.col("turn") + F.col("takes") <= F.col("free"))
+        end = F.col("first") + F.sum("takes").over(Window.partitionBy("link").orderBy("shard").rowsBetween(Window.unboundedPreceding, 0))
+        taken = work.keep(taken.select("link", (end - F.col("takes")).alias("first"), end.alias("end"), "shard"), "taken")
+        for r in taken.groupBy("shard").agg(F.sum(F.col("end") - F.col("first")).alias("n")).collect():
             free[r.shard] -= r.n
-        return groups.where("fits").select("link", "shard"), groups.where("not fits").select("link", "members")
-
-    held = work.keep(linked.groupBy("link", "members", "shard").count(), "held")
-    large = F.col("members") > LARGE_PART * (total // len(free))
-    of_large = held.where(large).collect()
-    shares = _shares({r.link: r.members for r in of_large}, {(r.link, r.shard): r["count"] for r in of_large}, free)
-
-    room = F.broadcast(linked.sparkSession.createDataFrame(list(enumerate(free)), "shard int, free long"))
-    wanted = work.keep(
-        held.where(~large).join(room, "shard").groupBy("link", "members")
-        .agg(F.max(F.struct(F.col("free") >= F.col("members"), "count", F.xxhash64("link", "shard"), "shard", "free")).alias("top"))
-        .select("link", "members", "top.shard", "top.free"), "wanted")
-    at_home, others = settle(numbered(wanted, ["shard"], "turn", parts, work, key="link", size="members")
-                             .withColumn("fits", F.col("turn") + F.col("members") <= F.col("free")), "at-home")
-    queue = numbered(others.withColumn("all", F.lit(0)), ["all"], "turn", parts * len(free), work, key="link", size="members")
-    moved, between = settle(_along(queue, "turn", free)
-                            .withColumn("fits", F.col("turn") + F.col("members") <= F.col("from") + F.col("free")), "moved")
-    # At most one group lies across each border between two shards.
-    shares += _shares({r.link: r.members for r in between.collect()}, {}, free)
+        after = waiting.join(taken.groupBy("link").agg(F.max("end").alias("end")), "link", "left")
+        after = after.select("link", F.coalesce("end", "first").alias("first"), (F.col("left") + F.col("first") - F.coalesce("end", "first")).alias("left"))
+        waiting = work.keep(after.where("left > 0"), "waiting")
+        moved.append(taken)
+        turn += 1
 
     linked = linked.drop("shard")
-    whole = linked.where(~large).join(at_home.unionByName(moved), "link")
-    shared = F.broadcast(linked.sparkSession.createDataFrame(shares, "link string, first long, end long, shard int"))
-    members = numbered(linked.join(shared.select("link").distinct(), "link", "left_semi"), ["link"], "turn", parts * len(free), work)
-    dealt = members.join(shared, "link").where((F.col("turn") >= F.col("first")) & (F.col("turn") < F.col("end")))
+    if not moved:
+        return linked.withColumn("shard", F.lit(0))
+    shares = moved[0]
+    for more in moved[1:]:
+        shares = shares.unionByName(more)
+    shares = work.keep(shares.join(sizes, "link"), "shares")
+    in_one = (F.col("end") - F.col("first")) == F.col("members")
+    whole = linked.join(shares.where(in_one).select("link", "shard"), "link")
+    # A group is split only where a part of it fills a shard, so there are at most two parts for each shard.
+    split = F.broadcast(shares.where(~in_one).select("link", "first", "end", "shard"))
+    members = numbered(linked.join(F.broadcast(shares.where(~in_one).select("link").distinct()), "link", "left_semi"), ["link"], "turn", parts * len(free), work)
+    dealt = members.join(split, "link").where((F.col("turn") >= F.col("first")) & (F.col("turn") < F.col("end")))
     return whole.unionByName(dealt.select(*whole.columns))
 
 
