@@ -289,6 +289,22 @@ def test_quality_ranks_held_out_documents(spark):
     assert len(held) > 40 and all((r.score >= 0.3) == bool(r.doc_id % 3) for r in held)
 
 
+def test_quality_is_fitted_on_all_pairs_of_labelled_documents(spark):
+    rng = random.Random(8)
+    # Good and bad texts overlap, so no model tells them apart without fault.
+    rows = [(i, " ".join(rng.choice(["plain", "words", "LOUD", "1234", "!!"][:3 + 2 * (rng.random() < 0.3 + 0.4 * (i % 4 == 0))]) for _ in range(30)), int(i % 4 > 0))
+            for i in range(600)]
+    model = quality.fit_quality(spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string"),
+                                spark.createDataFrame([r[::2] for r in rows], "doc_id long, quality int"))
+    used = [r for r in rows if zlib.crc32(str(r[0]).encode()) % 5]
+    x = np.clip((np.array([quality.text_features(r[1]) for r in used]) - model.mean) / model.scale, -8, 8)
+    good, strengths = np.array([r[2] for r in used]) == 1, x @ model.weights
+    upset = 1 / (1 + np.exp(strengths[good][:, None] - strengths[~good]))
+    slope = (upset.sum(0) @ x[~good] - upset.sum(1) @ x[good]) / upset.size + quality.RIDGE * model.weights
+    assert np.abs(slope).max() < 5e-4
+    assert (strengths < model.cut).sum() == (~good).sum()
+
+
 OPERATORS = {
     "near duplicates": near_duplicates.near_duplicates,
     "repeated text": repeated_text.remove_repeated_text,
