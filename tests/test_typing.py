@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import USERS, raw_df, record
-from keelson.functions import casts
+from keelson.functions import casts, payload
 from keelson.functions.lenient import lenient_json
 from keelson.functions.payload import read_fields_py
 from keelson.operators.typing import type_records
@@ -130,3 +130,8 @@ def test_string_column_keeps_everything(spark):
             record("e", {"id": 5, "first_name": long_name}, 5)]
     typed = {r["id"]: r["first_name"] for r in type_records(raw_df(spark, rows), USERS).collect()}
     assert typed == {1: " \tMiXed ", 2: "1517", 3: '{"z":1,"a":2}', 4: "", 5: long_name}
+
+
+def test_read_values_are_text_without_attributes():
+    _, values, _ = payload.read_batch(['{"id": 1.50, "address": {"zip": 7, "city": "x", "more": null}}'], [("id", False), ("address", True)])
+    assert values == [["1.50"], ['{"zip":7,"city":"x","more":null}']] and not any(hasattr(v[0], "__dict__") for v in values)
