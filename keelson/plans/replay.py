@@ -16,12 +16,15 @@ from keelson.operators.dedupe import (
 )
 from keelson.operators.raw import select_loaded, select_pending
 from keelson.operators.typing import type_records
+from keelson.plans.store import DAY
 from keelson.plans.sync import StreamTables
 from keelson.spec import RAW_COLUMNS, StreamSpec
 
 
 # How the input of a day's sync is named in its commit, before the day.
 DAY_INPUT = "day="
+# Where a replay keeps the pending rows of each day until it ends.
+SPLIT = "pending"
 
 
 def day_of(inputs: list[str]) -> dt.date | None:
@@ -42,19 +45,28 @@ def daily_syncs(tables: StreamTables, raw: DataFrame, days: list[dt.date] | None
     day's pending rows together with the winners kept so far, deletes
     included, stamps them at the end of that day and publishes.  Each sync
     reads the previous one's published raw table, so lineage never grows.
+
+    Records of a day may lie in all files of the raw table.  So the pending rows are
+    first split by day, in one pass, and each sync reads those of its day alone.
     """
     if tables.store.latest_version() is None and tables.base_raw is None:
         tables.base_raw = select_loaded(raw).select(*RAW_COLUMNS)
-    pending = select_pending(raw)
-    versions = []
-    for day in (pending_days(raw) if days is None else days):
-        start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
-        stamp = start + dt.timedelta(days=1)
-        # A range of times reaches the scan, so other days' files and row groups are skipped.
-        batch = pending.where((F.col("_extracted_at") >= F.lit(start)) & (F.col("_extracted_at") < F.lit(stamp)))
-        v = tables.sync({f"{DAY_INPUT}{day.isoformat()}": batch}, loaded_at=stamp)
-        if v is not None:
-            versions.append(v)
+    pending = select_pending(raw).select(*RAW_COLUMNS).withColumn(DAY, utc_date(F.col("_extracted_at")))
+    if days is not None:
+        pending = pending.where(F.col(DAY).isin(days))
+    store, versions = tables.store, []
+    try:
+        split = store.write(SPLIT, (store.latest_version() or 0) + 1, pending)
+        for day in (sorted(map(dt.date.fromisoformat, split["rows"])) if days is None else days):
+            start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+            stamp = start + dt.timedelta(days=1)
+            batch = store.read_parts(split, [day.isoformat()])
+            batch = batch.where((F.col("_extracted_at") >= F.lit(start)) & (F.col("_extracted_at") < F.lit(stamp)))
+            v = tables.sync({f"{DAY_INPUT}{day.isoformat()}": batch}, loaded_at=stamp)
+            if v is not None:
+                versions.append(v)
+    finally:
+        store.discard(SPLIT)
     return versions
 
 

@@ -62,3 +62,15 @@ def test_a_replayed_day_is_a_range_of_times_in_the_scan(spark, scratch, monkeypa
     t = StreamTables(VersionedStore(spark, f"{scratch}/t"), USERS)
     daily_syncs(t, spark.read.parquet(f"{scratch}/raw"), [dt.date(2020, 1, 1)])
     assert "GreaterThanOrEqual(_extracted_at" in plans[0] and "LessThan(_extracted_at" in plans[0]
+
+
+def test_a_replayed_day_reads_no_records_of_other_days(spark, scratch, monkeypatch):
+    rows = [record("a", {"id": 1}, 1), record("b", {"id": 2}, 90_000), record("c", {"id": 3}, 2), record("d", {"id": 4}, 3, loaded=True)]
+    raw_df(spark, rows).coalesce(1).write.parquet(f"{scratch}/raw")
+    read = []
+    monkeypatch.setattr(StreamTables, "sync", lambda self, batches, **kw: read.extend(
+        sorted(r["_raw_id"] for r in spark.read.parquet(*b.inputFiles()).collect()) for b in batches.values()))
+    t = StreamTables(VersionedStore(spark, f"{scratch}/t"), USERS)
+    daily_syncs(t, spark.read.parquet(f"{scratch}/raw"))
+    assert read == [["a", "c"], ["b"]]
+    assert t.store.unused() == []
