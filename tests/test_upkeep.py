@@ -85,6 +85,16 @@ def test_a_small_batch_reads_no_ids_but_its_own(spark, new_tables):
     assert t.with_raw_ids(t.state(), many).count() == LOOKUP_VALUES + 5
 
 
+def test_hashes_tell_whether_ids_come_again(spark, new_tables):
+    t, n = new_tables(buckets=2), LOOKUP_VALUES + 5
+    t.sync({"base": raw_df(spark, [user(i, 0) for i in range(n)])})
+    stored, ids = t.store.read_stored(t.store.parts("raw")), raw_df(spark, [user(i, 0) for i in range(n)]).select("_raw_id")
+    found, cells = t._delivered_again(stored, ids, n)
+    assert found.count() == n and cells == {"0", "1"}
+    found, cells = t._delivered_again(stored, ids.selectExpr("'new-' || _raw_id AS _raw_id"), n)
+    assert found.count() == 0 and cells == set()
+
+
 def stored_text(root: str) -> str:
     """All text in the data files below a folder, read without any commit."""
     import pyarrow.parquet as pq
