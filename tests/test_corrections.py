@@ -8,6 +8,7 @@ import datetime as dt
 from conftest import data_dir
 from helpers import BASE, USERS, by_key, raw_df, record
 from keelson import jobs, upkeep
+from keelson.plans import sync
 from keelson.plans.store import VersionedStore
 from keelson.plans.sync import StreamTables, type_and_dedupe
 from keelson.spec import read_catalog
@@ -71,6 +72,15 @@ def test_withdrawing_a_delete_brings_its_key_back(spark, scratch):
     assert names(target) == {1: "beaten", 3: "newer"}
 
 
+def test_records_are_found_by_their_keys_alone(spark, scratch):
+    rows = [record("a", user(1, "one", 1), 1), record("b", user(2, "two", 1), 2), record("c", {"id": 1}, 3), record("d", "no object", 4)]
+    target = StreamTables(VersionedStore(spark, scratch), USERS)
+    for sent in (2, sync.SENT_KEYS + 1):
+        found = target._records_of(raw_df(spark, rows), spark.createDataFrame([(1,), (7,)], "id long"), sent)
+        assert sorted(found.collect()) == sorted(raw_df(spark, [rows[0], rows[2]]).collect())
+    assert "first_name" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_each_landed_line_has_one_outcome(spark):
     tables = f"{data_dir()}/sf0.001"
     landed = jobs.table(spark, tables, "user_landing")
