@@ -3,12 +3,14 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import MEMBERSHIPS, USERS, raw_df, record
 from keelson import session
 from keelson.plans import sync
 from keelson.plans.store import VersionedStore
 from keelson.plans.sync import StreamTables
+from keelson.streaming.stream_sync import read_raw_stream, stream_sync
 from test_publish import expected_final, ids
 
 
@@ -81,3 +83,43 @@ def test_rows_are_added_by_two_field_keys(spark, scratch, large):
     assert t.store.parts("raw")["added"]
     expected = sync.type_and_dedupe(raw_df(spark, so_far), MEMBERSHIPS).final
     assert {r["_raw_id"] for r in t.final().collect()} == {r["_raw_id"] for r in expected.collect()}
+
+
+def test_large_batches_are_joined_with_kept_rows_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sync, "JOINED_RECORDS", 1)
+    plans, merge = [], sync.merge_winners
+
+    def merged(*args):
+        out = merge(*args)
+        plans.append(out._jdf.queryExecution().optimizedPlan().toString())
+        return out
+
+    monkeypatch.setattr(sync, "merge_winners", merged)
+    t, so_far = StreamTables(VersionedStore(spark, f"{scratch}/t"), USERS, buckets=2), []
+    for day, rows in enumerate(batches(5)):
+        t.sync({f"day={day}": raw_df(spark, rows)})
+        so_far += rows
+        assert ids(t.final()) == expected_final(spark, so_far)
+    assert [p.count("Join ") for p in plans] == [1] * 4
+
+
+def test_a_micro_batch_of_one_file_is_typed_by_many_tasks(spark, scratch, monkeypatch):
+    rows = batches(1)[0]
+    raw_df(spark, rows).coalesce(1).write.parquet(f"{scratch}/landed")
+    tasks, type_records = [], sync.type_records
+
+    def typed(raw, *args, **options):
+        tasks.append(raw.select(F.spark_partition_id()).distinct().count())
+        return type_records(raw, *args, **options)
+
+    monkeypatch.setattr(sync, "type_records", typed)
+    smallest = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    spark.conf.set(smallest, "1b")
+    try:
+        t = StreamTables(VersionedStore(spark, f"{scratch}/t"), USERS)
+        stream_sync(read_raw_stream(spark, f"{scratch}/landed"), t, f"{scratch}/checkpoint").awaitTermination()
+    finally:
+        spark.conf.unset(smallest)
+    t.store.refresh()
+    assert ids(t.final()) == expected_final(spark, rows)
+    assert tasks[0] > 1
